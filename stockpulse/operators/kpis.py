@@ -7,7 +7,9 @@ join only sees one row per aggregated group instead of one per sale. Catalyst
 does not push aggregates below joins by itself.
 
 Sums of money stay decimal; means and ratios are doubles. Distinct customer
-counts are HyperLogLog++ estimates by default (``exact=True`` counts exactly).
+counts are exact by default: Spark de-duplicates (group, customer) pairs on
+the map side before shuffling, which also spreads one busy group over many
+tasks. ``exact=False`` switches to HyperLogLog++ estimates (5% relative error).
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ STORE_ATTRS = ("store_key", "store_name", "region", "square_footage")
 
 
 def daily_sales_kpis(sales: DataFrame, products: DataFrame, stores: DataFrame,
-                     exact: bool = False) -> DataFrame:
+                     exact: bool = True) -> DataFrame:
     """Daily sales KPIs per (day, store, region, product, category, brand).
 
     ``sales`` must already hold one row per sale. Stores and products are
@@ -85,7 +87,7 @@ def inventory_kpis(latest: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def product_ranking(sales: DataFrame, products: DataFrame, customer_base: int = 1000,
-                    exact: bool = False) -> DataFrame:
+                    exact: bool = True) -> DataFrame:
     """All-time product ranking by revenue and units with a combined score."""
     agg = (sales.groupBy("product_key")
            .agg(F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
@@ -113,7 +115,7 @@ def product_ranking(sales: DataFrame, products: DataFrame, customer_base: int =
     )
 
 
-def store_ranking(sales: DataFrame, stores: DataFrame, exact: bool = False) -> DataFrame:
+def store_ranking(sales: DataFrame, stores: DataFrame, exact: bool = True) -> DataFrame:
     """All-time store ranking by revenue and revenue per square foot."""
     agg = (sales.groupBy("store_key")
            .agg(F.sum("revenue").alias("total_revenue"),

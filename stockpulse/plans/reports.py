@@ -14,7 +14,7 @@ from stockpulse.operators import views as V
 from stockpulse.sources.warehouse import Warehouse
 
 
-def daily_sales_kpis(spark: SparkSession, root: str, exact: bool = False) -> DataFrame:
+def daily_sales_kpis(spark: SparkSession, root: str, exact: bool = True) -> DataFrame:
     w = Warehouse(spark, root)
     return K.daily_sales_kpis(w.sales, w.products, w.stores, exact=exact)
 
@@ -28,12 +28,12 @@ def inventory_kpis(spark: SparkSession, root: str) -> DataFrame:
     return K.inventory_kpis(K.latest_inventory(w.inventory_stored), w.products)
 
 
-def product_ranking(spark: SparkSession, root: str, exact: bool = False) -> DataFrame:
+def product_ranking(spark: SparkSession, root: str, exact: bool = True) -> DataFrame:
     w = Warehouse(spark, root)
     return K.product_ranking(w.sales, w.products, exact=exact)
 
 
-def store_ranking(spark: SparkSession, root: str, exact: bool = False) -> DataFrame:
+def store_ranking(spark: SparkSession, root: str, exact: bool = True) -> DataFrame:
     w = Warehouse(spark, root)
     return K.store_ranking(w.sales, w.stores, exact=exact)
 
@@ -52,7 +52,7 @@ def batch_result_record(spark: SparkSession, root: str, period: str = "DAILY_REP
 
 
 def daily_sales_summary(spark: SparkSession, root: str) -> DataFrame:
-    return V.daily_sales_summary(Warehouse(spark, root).sales_stored)
+    return V.daily_sales_summary(Warehouse(spark, root).sales)
 
 
 def current_inventory(spark: SparkSession, root: str) -> DataFrame:
