@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from stockpulse.functions.common import (DEFAULT_AS_OF, as_date, as_timestamp, avg_double,
                                          non_empty, ratio, start_of_day)
 
-HOUR = F.expr("INTERVAL 1 HOUR")
-DAY = F.expr("INTERVAL 1 DAY")
 
 
 def top_sellers_today(sales: DataFrame, products: DataFrame, as_of="2026-03-31 23:59:59",
@@ -167,7 +165,7 @@ def stock_exceptions(stock_metrics: DataFrame, k: int = 10) -> DataFrame:
 
 def hourly_store_sales(metrics: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per store over the last hour of sales windows, highest revenue first."""
-    recent = metrics.where(F.col("window_start") >= as_timestamp(as_of) - HOUR)
+    recent = metrics.where(F.col("window_start") >= as_timestamp(as_of) - F.expr("INTERVAL 1 HOUR"))
     return (recent.groupBy("store_id")
             .agg(F.sum("total_revenue").alias("hourly_revenue"),
                  F.sum("transaction_count").cast("bigint").alias("hourly_transactions"),
@@ -177,7 +175,7 @@ def hourly_store_sales(metrics: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def store_stock_status(stock_metrics: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per store over the last hour of stock windows."""
-    recent = stock_metrics.where(F.col("window_start") >= as_timestamp(as_of) - HOUR)
+    recent = stock_metrics.where(F.col("window_start") >= as_timestamp(as_of) - F.expr("INTERVAL 1 HOUR"))
     s = F.col("stock_status")
     return (recent.groupBy("store_id")
             .agg(F.count(F.lit(1)).alias("products"),
@@ -198,7 +196,7 @@ def top_products_with_stock(sales_metrics: DataFrame, stock_metrics: DataFrame,
     are picked with a distributed top-k before the join.
     """
     keys = ["store_id", "product_id"]
-    recent = (sales_metrics.where(F.col("window_start") >= as_timestamp(as_of) - DAY)
+    recent = (sales_metrics.where(F.col("window_start") >= as_timestamp(as_of) - F.expr("INTERVAL 1 DAY"))
               .select(*keys, F.col("window_start").alias("sales_window_start"),
                       "total_revenue", "transaction_count"))
     sku = products.select(F.col("sku").alias("product_id"), "product_name", "category")
@@ -254,7 +252,7 @@ def realtime_sales_by_name(dashboard: DataFrame, stores: DataFrame,
 def hourly_business_report(sales: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row for the last hour of raw sales, stamped with the hour of ``as_of``."""
     t = as_timestamp(as_of)
-    recent = sales.where(F.col("sale_timestamp") >= t - HOUR)
+    recent = sales.where(F.col("sale_timestamp") >= t - F.expr("INTERVAL 1 HOUR"))
     return recent.agg(
         F.count(F.lit(1)).alias("hourly_transactions"),
         F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("hourly_revenue"),
@@ -267,7 +265,7 @@ def hourly_business_report(sales: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 def streaming_dashboard(sales_metrics: DataFrame, stock_metrics: DataFrame,
                         as_of=DEFAULT_AS_OF) -> DataFrame:
     """Last hour of sales and stock window metrics in one feed."""
-    since = as_timestamp(as_of) - HOUR
+    since = as_timestamp(as_of) - F.expr("INTERVAL 1 HOUR")
     s = sales_metrics.where(F.col("window_start") >= since).select(
         F.lit("SALES").alias("metric_type"), "window_start", "window_end", "store_id",
         "product_id", F.col("total_quantity").cast("bigint").alias("total_quantity"),

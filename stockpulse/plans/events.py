@@ -19,7 +19,6 @@ from stockpulse.operators import quality as Q
 from stockpulse.operators import windows as W
 from stockpulse.sources.warehouse import Warehouse
 
-HOUR = F.expr("INTERVAL 1 HOUR")
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +145,7 @@ def realtime_sales_by_name(spark, root):
 
 
 def _named_alerts(alerts: DataFrame, stores: DataFrame, products: DataFrame, as_of):
-    recent = alerts.where(F.col("alert_timestamp") >= as_timestamp(as_of) - HOUR)
+    recent = alerts.where(F.col("alert_timestamp") >= as_timestamp(as_of) - F.expr("INTERVAL 1 HOUR"))
     return (recent.join(stores.select("store_id", "store_name"), "store_id")
             .join(products.select(F.col("sku").alias("product_id"), "product_name"),
                   "product_id"))
