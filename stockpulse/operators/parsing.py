@@ -5,9 +5,13 @@ offset, timestamp, timestampType``) as a batch or streaming DataFrame. The
 payload is parsed once per message into a variant; fields are read by exact
 name with their JSON type checked (see ``functions.jsonfields``).
 
-Redelivered copies share (topic, partition, offset). They are removed after
-the payload has been projected to typed columns, so the shuffle that removes
-them carries narrow rows rather than raw payloads.
+Each function makes one projection that reads the typed fields and a keep flag
+(is the payload an object, does it carry the required id). Redelivered copies
+share (topic, partition, offset) and are removed on these narrow typed rows,
+not on raw payloads, and the keep flag is applied after that de-duplication:
+a filter on an aggregate's result stays above the aggregate, so the optimizer
+cannot copy the JSON parse into a filter below the projection, and every
+payload is parsed exactly once.
 """
 
 from __future__ import annotations
@@ -37,6 +41,7 @@ MOVEMENT_REASONS = ("sale", "receipt", "adjustment", "damage", "theft", "return"
 
 _V = "_payload"
 _TEXT = "_text"
+_KEEP = "_keep"
 
 
 def dedupe_messages(df: DataFrame) -> DataFrame:
@@ -74,6 +79,36 @@ def _envelope_cols() -> list[Column]:
     return [F.col("topic"), F.col("partition"), F.col("offset")]
 
 
+def _broker_time() -> Column:
+    return F.col("timestamp").alias("broker_timestamp")
+
+
+def select_objects(messages: DataFrame, topics, columns: list[Column],
+                   keep: Column | None = None, objects_only: bool = True) -> DataFrame:
+    """One row per distinct message of ``topics``: ``columns`` computed from the
+    parsed payload, keeping rows whose payload is an object (when
+    ``objects_only``) and where ``keep`` holds."""
+    df = with_payload(messages, topics)
+    cond = J.is_json_object(F.col(_TEXT), _v()) if objects_only else F.lit(True)
+    if keep is not None:
+        cond = cond & keep
+    out = df.select(*columns, F.coalesce(cond, F.lit(False)).alias(_KEEP))
+    return dedupe_messages(out).where(F.col(_KEEP)).drop(_KEEP)
+
+
+def _sale_fields(id_field: str, time_field: str) -> list[Column]:
+    v = _v()
+    return [J.text(v, id_field).alias("sale_id"),
+            J.text(v, "store_id").alias("store_id"),
+            J.text(v, "product_id").alias("product_id"),
+            J.text(v, "customer_id").alias("customer_id"),
+            J.whole(v, "quantity").alias("quantity"),
+            J.number(v, "unit_price").alias("unit_price"),
+            J.number(v, "total_amount").alias("total_amount"),
+            J.timestamp(v, time_field).alias("sale_timestamp"),
+            J.text(v, "payment_method").alias("payment_method")]
+
+
 def normalize_sales(messages: DataFrame) -> DataFrame:
     """Producer-form sales as typed rows named ``sale_id`` and ``sale_timestamp``.
 
@@ -82,23 +117,10 @@ def normalize_sales(messages: DataFrame) -> DataFrame:
     the amounts from any number; anything else is NULL. Text is kept as sent.
     """
     v = _v()
-    df = json_objects(messages, SALES_TOPIC).where(J.is_present(v, "transaction_id"))
-    out = df.select(
-        *_envelope_cols(),
-        J.text(v, "transaction_id").alias("sale_id"),
-        J.text(v, "store_id").alias("store_id"),
-        J.text(v, "product_id").alias("product_id"),
-        J.text(v, "customer_id").alias("customer_id"),
-        J.whole(v, "quantity").alias("quantity"),
-        J.number(v, "unit_price").alias("unit_price"),
-        J.number(v, "total_amount").alias("total_amount"),
-        J.timestamp(v, "timestamp").alias("sale_timestamp"),
-        J.text(v, "payment_method").alias("payment_method"),
-        J.text(v, "store_region").alias("store_region"),
-        J.text(v, "product_category").alias("product_category"),
-        F.col("timestamp").alias("broker_timestamp"),
-    )
-    return dedupe_messages(out)
+    cols = [*_envelope_cols(), *_sale_fields("transaction_id", "timestamp"),
+            J.text(v, "store_region").alias("store_region"),
+            J.text(v, "product_category").alias("product_category"), _broker_time()]
+    return select_objects(messages, SALES_TOPIC, cols, J.is_present(v, "transaction_id"))
 
 
 def normalize_movements(messages: DataFrame) -> DataFrame:
@@ -109,95 +131,64 @@ def normalize_movements(messages: DataFrame) -> DataFrame:
     fields they lack as NULL.
     """
     v = _v()
-    df = json_objects(messages, INVENTORY_TOPIC).where(J.is_present(v, "inventory_id"))
-    out = df.select(
-        *_envelope_cols(),
-        J.text(v, "inventory_id").alias("inventory_id"),
-        J.text(v, "store_id").alias("store_id"),
-        J.text(v, "product_id").alias("product_id"),
-        J.whole(v, "quantity_change").alias("quantity_change"),
-        J.whole(v, "new_quantity").alias("current_stock"),
-        J.whole(v, "previous_quantity").alias("previous_quantity"),
-        J.text(v, "reason").alias("reason"),
-        J.timestamp(v, "timestamp").alias("update_timestamp"),
-        F.col("timestamp").alias("broker_timestamp"),
-    )
-    return dedupe_messages(out)
+    cols = [*_envelope_cols(),
+            J.text(v, "inventory_id").alias("inventory_id"),
+            J.text(v, "store_id").alias("store_id"),
+            J.text(v, "product_id").alias("product_id"),
+            J.whole(v, "quantity_change").alias("quantity_change"),
+            J.whole(v, "new_quantity").alias("current_stock"),
+            J.whole(v, "previous_quantity").alias("previous_quantity"),
+            J.text(v, "reason").alias("reason"),
+            J.timestamp(v, "timestamp").alias("update_timestamp"),
+            _broker_time()]
+    return select_objects(messages, INVENTORY_TOPIC, cols, J.is_present(v, "inventory_id"))
+
+
+def _snapshot_sale_cols() -> list[Column]:
+    return [*_envelope_cols(), *_sale_fields("sale_id", "sale_timestamp"),
+            J.text(_v(), "promotion_id").alias("promotion_id"), _broker_time()]
 
 
 def parse_sale_snapshots(messages: DataFrame) -> DataFrame:
     """Sales-topic objects read with the snapshot schema; rows need a ``sale_id``."""
-    v = _v()
-    df = json_objects(messages, SALES_TOPIC).where(J.is_present(v, "sale_id"))
-    out = df.select(
-        *_envelope_cols(),
-        J.text(v, "sale_id").alias("sale_id"),
-        J.text(v, "store_id").alias("store_id"),
-        J.text(v, "product_id").alias("product_id"),
-        J.text(v, "customer_id").alias("customer_id"),
-        J.whole(v, "quantity").alias("quantity"),
-        J.number(v, "unit_price").alias("unit_price"),
-        J.number(v, "total_amount").alias("total_amount"),
-        J.timestamp(v, "sale_timestamp").alias("sale_timestamp"),
-        J.text(v, "payment_method").alias("payment_method"),
-        J.text(v, "promotion_id").alias("promotion_id"),
-        F.col("timestamp").alias("broker_timestamp"),
-    )
-    return dedupe_messages(out)
+    return select_objects(messages, SALES_TOPIC, _snapshot_sale_cols(),
+                          J.is_present(_v(), "sale_id"))
 
 
 def snapshot_sales(messages: DataFrame) -> DataFrame:
     """Snapshot-form sales only: a ``sale_id`` and a ``sale_timestamp`` key."""
     v = _v()
-    df = (json_objects(messages, SALES_TOPIC)
-          .where(J.is_present(v, "sale_id") & J.has_key(v, "sale_timestamp")))
-    out = df.select(
-        *_envelope_cols(),
-        J.text(v, "sale_id").alias("sale_id"),
-        J.text(v, "store_id").alias("store_id"),
-        J.text(v, "product_id").alias("product_id"),
-        J.text(v, "customer_id").alias("customer_id"),
-        J.whole(v, "quantity").alias("quantity"),
-        J.number(v, "unit_price").alias("unit_price"),
-        J.number(v, "total_amount").alias("total_amount"),
-        J.timestamp(v, "sale_timestamp").alias("sale_timestamp"),
-        J.text(v, "payment_method").alias("payment_method"),
-        J.text(v, "promotion_id").alias("promotion_id"),
-        F.col("timestamp").alias("broker_timestamp"),
-    )
-    return dedupe_messages(out)
-
-
-def _stock_snapshot_select(df: DataFrame) -> DataFrame:
+    return select_objects(messages, SALES_TOPIC, _snapshot_sale_cols(),
+                          J.is_present(v, "sale_id") & J.has_key(v, "sale_timestamp"))
+
+
+def _stock_snapshot_cols() -> list[Column]:
     v = _v()
-    return df.select(
-        *_envelope_cols(),
-        J.text(v, "inventory_id").alias("inventory_id"),
-        J.text(v, "store_id").alias("store_id"),
-        J.text(v, "product_id").alias("product_id"),
-        J.whole(v, "current_stock").alias("current_stock"),
-        J.whole(v, "minimum_stock").alias("minimum_stock"),
-        J.whole(v, "maximum_stock").alias("maximum_stock"),
-        J.whole(v, "reorder_point").alias("reorder_point"),
-        J.timestamp(v, "last_restock_date").alias("last_restock_date"),
-        J.timestamp(v, "next_restock_date").alias("next_restock_date"),
-        J.timestamp(v, "update_timestamp").alias("update_timestamp"),
-        F.col("timestamp").alias("broker_timestamp"),
-    )
+    return [*_envelope_cols(),
+            J.text(v, "inventory_id").alias("inventory_id"),
+            J.text(v, "store_id").alias("store_id"),
+            J.text(v, "product_id").alias("product_id"),
+            J.whole(v, "current_stock").alias("current_stock"),
+            J.whole(v, "minimum_stock").alias("minimum_stock"),
+            J.whole(v, "maximum_stock").alias("maximum_stock"),
+            J.whole(v, "reorder_point").alias("reorder_point"),
+            J.timestamp(v, "last_restock_date").alias("last_restock_date"),
+            J.timestamp(v, "next_restock_date").alias("next_restock_date"),
+            J.timestamp(v, "update_timestamp").alias("update_timestamp"),
+            _broker_time()]
 
 
 def parse_stock_snapshots(messages: DataFrame) -> DataFrame:
     """Inventory-topic objects read with the stock-level snapshot schema."""
-    df = json_objects(messages, INVENTORY_TOPIC).where(J.is_present(_v(), "inventory_id"))
-    return dedupe_messages(_stock_snapshot_select(df))
+    return select_objects(messages, INVENTORY_TOPIC, _stock_snapshot_cols(),
+                          J.is_present(_v(), "inventory_id"))
 
 
 def stock_snapshots(messages: DataFrame) -> DataFrame:
     """Level snapshots only: an ``inventory_id`` and an ``update_timestamp`` key."""
     v = _v()
-    df = (json_objects(messages, INVENTORY_TOPIC)
-          .where(J.is_present(v, "inventory_id") & J.has_key(v, "update_timestamp")))
-    return dedupe_messages(_stock_snapshot_select(df))
+    return select_objects(messages, INVENTORY_TOPIC, _stock_snapshot_cols(),
+                          J.is_present(v, "inventory_id") & J.has_key(v, "update_timestamp"))
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
@@ -205,16 +196,16 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 
     Together with ``json_objects`` they partition the main-topic messages.
     """
-    df = with_payload(messages, MAIN_TOPICS)
     text = F.col(_TEXT)
     reason = (F.when(F.col("value").isNull(), F.lit("null value"))
               .when(F.length(F.trim(text)) == 0, F.lit("empty value"))
-              .when(F.col(_V).isNull(), F.lit("invalid JSON"))
+              .when(_v().isNull(), F.lit("invalid JSON"))
               .otherwise(F.lit("JSON value is not an object")))
-    out = (df.where(~J.is_json_object(text, F.col(_V)))
-           .select(*_envelope_cols(), text.alias("raw_value"), reason.alias("parse_error"),
-                   F.col("timestamp").alias("broker_timestamp")))
-    return dedupe_messages(out).drop("broker_timestamp")
+    cols = [*_envelope_cols(), text.alias("raw_value"), reason.alias("parse_error"),
+            _broker_time()]
+    not_object = ~F.coalesce(J.is_json_object(text, _v()), F.lit(False))
+    return (select_objects(messages, MAIN_TOPICS, cols, not_object, objects_only=False)
+            .drop("broker_timestamp"))
 
 
 def required_field_filter(messages: DataFrame) -> DataFrame:
@@ -229,9 +220,8 @@ def required_field_filter(messages: DataFrame) -> DataFrame:
     ok = (F.when(F.col("topic") == SALES_TOPIC, sales_ok)
           .when(F.col("topic") == INVENTORY_TOPIC, moves_ok)
           .otherwise(F.lit(False)))
-    out = (json_objects(messages, MAIN_TOPICS).where(ok)
-           .select(*_envelope_cols(), F.col(_TEXT).alias("value")))
-    return dedupe_messages(out)
+    return select_objects(messages, MAIN_TOPICS,
+                          [*_envelope_cols(), F.col(_TEXT).alias("value")], ok)
 
 
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
@@ -269,9 +259,8 @@ def validate_sales(messages: DataFrame) -> DataFrame:
         (F.abs(t - q * p) > 0.01, "total_mismatch"),
     ]
     err = _first_failure(checks)
-    out = json_objects(messages, SALES_TOPIC).select(
-        *_envelope_cols(), err.isNull().alias("is_valid"), err.alias("error"))
-    return dedupe_messages(out)
+    cols = [*_envelope_cols(), err.isNull().alias("is_valid"), err.alias("error")]
+    return select_objects(messages, SALES_TOPIC, cols)
 
 
 def validate_movements(messages: DataFrame) -> DataFrame:
@@ -287,29 +276,25 @@ def validate_movements(messages: DataFrame) -> DataFrame:
     err = _first_failure(checks)
     reason = J.text(v, "reason")
     unusual = err.isNull() & ~F.coalesce(reason.isin(*MOVEMENT_REASONS), F.lit(False))
-    out = json_objects(messages, INVENTORY_TOPIC).select(
-        *_envelope_cols(), err.isNull().alias("is_valid"), err.alias("error"),
-        unusual.alias("unusual_reason"))
-    return dedupe_messages(out)
+    cols = [*_envelope_cols(), err.isNull().alias("is_valid"), err.alias("error"),
+            unusual.alias("unusual_reason")]
+    return select_objects(messages, INVENTORY_TOPIC, cols)
 
 
 def topic_replay(messages: DataFrame) -> DataFrame:
     """Compact-form fields of every main-topic object, as text, with broker metadata."""
     v = _v()
     is_sales = F.col("topic") == SALES_TOPIC
-    out = json_objects(messages, MAIN_TOPICS).select(
-        *_envelope_cols(),
-        F.col("timestamp").alias("broker_timestamp"),
-        J.payload_text(F.col("key")).alias("message_key"),
-        F.when(is_sales, J.number_text(v, "sale_id"))
-         .otherwise(J.number_text(v, "inventory_id")).alias("sale_or_inventory_id"),
-        J.number_text(v, "product_id").alias("product_id"),
-        J.number_text(v, "store_id").alias("store_id"),
-        J.number_text(v, "quantity").alias("quantity"),
-        F.when(is_sales, J.number_text(v, "price")).alias("price"),
-        J.number_text(v, "timestamp").alias("event_time"),
-    )
-    return dedupe_messages(out)
+    cols = [*_envelope_cols(), _broker_time(),
+            J.payload_text(F.col("key")).alias("message_key"),
+            F.when(is_sales, J.number_text(v, "sale_id"))
+            .otherwise(J.number_text(v, "inventory_id")).alias("sale_or_inventory_id"),
+            J.number_text(v, "product_id").alias("product_id"),
+            J.number_text(v, "store_id").alias("store_id"),
+            J.number_text(v, "quantity").alias("quantity"),
+            F.when(is_sales, J.number_text(v, "price")).alias("price"),
+            J.number_text(v, "timestamp").alias("event_time")]
+    return select_objects(messages, MAIN_TOPICS, cols)
 
 
 def compact_sale_facts(messages: DataFrame) -> DataFrame:
@@ -319,26 +304,23 @@ def compact_sale_facts(messages: DataFrame) -> DataFrame:
     the price, cost is 0, the customer is '' and payment is 'cash'.
     """
     v = _v()
-    df = (json_objects(messages, SALES_TOPIC)
-          .where(J.is_present(v, "sale_id") & J.has_key(v, "price")))
     price = F.round(J.decimal(v, "price"), 2).cast("decimal(10,2)")
     ts = J.timestamp(v, "timestamp")
-    out = df.select(
-        *_envelope_cols(),
-        J.text(v, "sale_id").alias("sale_id"),
-        F.to_date(ts).alias("date_key"),
-        J.text(v, "product_id").alias("product_key"),
-        J.text(v, "store_id").alias("store_key"),
-        J.whole(v, "quantity").alias("quantity"),
-        price.alias("revenue"),
-        F.lit(0).cast("decimal(10,2)").alias("cost"),
-        price.alias("profit"),
-        ts.alias("transaction_time"),
-        F.lit("").alias("customer_id"),
-        F.lit("cash").alias("payment_method"),
-        F.col("timestamp").alias("broker_timestamp"),
-    )
-    return dedupe_messages(out)
+    cols = [*_envelope_cols(),
+            J.text(v, "sale_id").alias("sale_id"),
+            F.to_date(ts).alias("date_key"),
+            J.text(v, "product_id").alias("product_key"),
+            J.text(v, "store_id").alias("store_key"),
+            J.whole(v, "quantity").alias("quantity"),
+            price.alias("revenue"),
+            F.lit(0).cast("decimal(10,2)").alias("cost"),
+            price.alias("profit"),
+            ts.alias("transaction_time"),
+            F.lit("").alias("customer_id"),
+            F.lit("cash").alias("payment_method"),
+            _broker_time()]
+    return select_objects(messages, SALES_TOPIC, cols,
+                          J.is_present(v, "sale_id") & J.has_key(v, "price"))
 
 
 def compact_stock_facts(messages: DataFrame, reorder_point: int = 10,
@@ -346,53 +328,44 @@ def compact_stock_facts(messages: DataFrame, reorder_point: int = 10,
     """Compact-form stock messages (an ``inventory_id`` and a ``quantity`` key)
     as stock fact rows with constant thresholds."""
     v = _v()
-    df = (json_objects(messages, INVENTORY_TOPIC)
-          .where(J.is_present(v, "inventory_id") & J.has_key(v, "quantity")))
     ts = J.timestamp(v, "timestamp")
-    out = df.select(
-        *_envelope_cols(),
-        J.text(v, "inventory_id").alias("inventory_id"),
-        F.to_date(ts).alias("date_key"),
-        J.text(v, "product_id").alias("product_key"),
-        J.text(v, "store_id").alias("store_key"),
-        J.whole(v, "quantity").alias("quantity_on_hand"),
-        F.lit(reorder_point).alias("reorder_point"),
-        F.lit(safety_stock).alias("safety_stock"),
-        ts.alias("last_updated"),
-        F.col("timestamp").alias("broker_timestamp"),
-    )
-    return dedupe_messages(out)
+    cols = [*_envelope_cols(),
+            J.text(v, "inventory_id").alias("inventory_id"),
+            F.to_date(ts).alias("date_key"),
+            J.text(v, "product_id").alias("product_key"),
+            J.text(v, "store_id").alias("store_key"),
+            J.whole(v, "quantity").alias("quantity_on_hand"),
+            F.lit(reorder_point).alias("reorder_point"),
+            F.lit(safety_stock).alias("safety_stock"),
+            ts.alias("last_updated"),
+            _broker_time()]
+    return select_objects(messages, INVENTORY_TOPIC, cols,
+                          J.is_present(v, "inventory_id") & J.has_key(v, "quantity"))
 
 
 def price_changes(messages: DataFrame) -> DataFrame:
     """Price-change objects with a text product id, a numeric percent and a time."""
     v = _v()
-    out = json_objects(messages, PRICE_TOPIC).select(
-        *_envelope_cols(),
-        J.text(v, "price_change_id").alias("price_change_id"),
-        J.text(v, "product_id").alias("product_id"),
-        J.decimal(v, "change_pct").alias("change_pct"),
-        J.timestamp(v, "timestamp").alias("change_timestamp"),
-        F.col("timestamp").alias("broker_timestamp"),
-    ).where(F.col("product_id").isNotNull() & F.col("change_pct").isNotNull()
-            & F.col("change_timestamp").isNotNull())
-    return dedupe_messages(out)
+    pid, pct, ts = J.text(v, "product_id"), J.decimal(v, "change_pct"), J.timestamp(v, "timestamp")
+    cols = [*_envelope_cols(),
+            J.text(v, "price_change_id").alias("price_change_id"),
+            pid.alias("product_id"), pct.alias("change_pct"), ts.alias("change_timestamp"),
+            _broker_time()]
+    return select_objects(messages, PRICE_TOPIC, cols,
+                          pid.isNotNull() & pct.isNotNull() & ts.isNotNull())
 
 
 def movement_events(messages: DataFrame) -> DataFrame:
     """Stock movements: inventory objects with an ``inventory_id`` and a
     ``quantity_change`` key."""
     v = _v()
-    df = (json_objects(messages, INVENTORY_TOPIC)
-          .where(J.is_present(v, "inventory_id") & J.has_key(v, "quantity_change")))
-    out = df.select(
-        *_envelope_cols(),
-        J.text(v, "inventory_id").alias("inventory_id"),
-        J.text(v, "store_id").alias("store_id"),
-        J.text(v, "product_id").alias("product_id"),
-        J.whole(v, "quantity_change").alias("quantity_change"),
-        J.whole(v, "previous_quantity").alias("previous_quantity"),
-        J.timestamp(v, "timestamp").alias("event_time"),
-        F.col("timestamp").alias("broker_timestamp"),
-    )
-    return dedupe_messages(out)
+    cols = [*_envelope_cols(),
+            J.text(v, "inventory_id").alias("inventory_id"),
+            J.text(v, "store_id").alias("store_id"),
+            J.text(v, "product_id").alias("product_id"),
+            J.whole(v, "quantity_change").alias("quantity_change"),
+            J.whole(v, "previous_quantity").alias("previous_quantity"),
+            J.timestamp(v, "timestamp").alias("event_time"),
+            _broker_time()]
+    return select_objects(messages, INVENTORY_TOPIC, cols,
+                          J.is_present(v, "inventory_id") & J.has_key(v, "quantity_change"))

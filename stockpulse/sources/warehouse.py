@@ -94,4 +94,19 @@ class Warehouse:
 
     @property
     def messages(self) -> DataFrame:
-        return self.table("broker_messages")
+        """The message envelopes, spread over the session's task slots.
+
+        Parsing payloads is the heaviest per-row work. A large message table
+        scans as many tasks (one or more per file and row group) and is used
+        as is; only a scan with fewer partitions than the session's
+        parallelism is spread by a round-robin repartition first.
+        """
+        return spread(self.table("broker_messages"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a scan that yields fewer partitions than the task slots."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
