@@ -53,8 +53,10 @@ def demand_pipeline() -> Pipeline:
                         outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(DEMAND_NUMERIC),
                           outputCol="features", handleInvalid="keep")
+    # Leaves need at least 10 rows: daily demand is noisy and the smallest
+    # stores and products have few sale days, so single-row leaves overfit.
     rf = RandomForestRegressor(featuresCol="features", labelCol="daily_demand", numTrees=100,
-                               maxDepth=10, seed=SEED)
+                               maxDepth=10, minInstancesPerNode=10, seed=SEED)
     return Pipeline(stages=[*idx, ohe, vec, rf])
 
 
@@ -75,9 +77,21 @@ def _feature_names(model: PipelineModel, sample: DataFrame) -> list:
     return [names.get(i, f"f{i}") for i in range(size)]
 
 
+def split_by_key(data: DataFrame, keys: list, test_share: float = 0.2, seed: int = SEED):
+    """A seeded random split on a hash of each row's key.
+
+    ``randomSplit`` draws per partition, so its result changes with the
+    partitioning of the input; hashing the key gives the same rows to the
+    same side however the data is partitioned or retried.
+    """
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]), F.lit(10_000))
+    cut = int(round(test_share * 10_000))
+    return data.where(bucket >= cut), data.where(bucket < cut)
+
+
 def _fit(data: DataFrame, label: str, pipeline: Pipeline, model_type: str, keys: list
          ) -> TrainedModel:
-    train, test = data.randomSplit([0.8, 0.2], seed=SEED)
+    train, test = split_by_key(data, keys)
     train = train.persist()
     started = time.time()
     model = pipeline.fit(train)
