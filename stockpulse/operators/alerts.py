@@ -175,13 +175,12 @@ def apply_price_changes(changes: DataFrame, products: DataFrame) -> DataFrame:
     return out.where(F.col("new_price") != F.col("old_price"))
 
 
-def stock_ledger(movements: DataFrame, sales: DataFrame,
-                 bucket_seconds: int = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Running, never-negative stock level per (store, product).
+def ledger_events(movements: DataFrame, sales: DataFrame) -> DataFrame:
+    """Movements and sales as signed stock changes in one event table.
 
-    Movements apply their ``quantity_change``; a sale is a movement of
-    ``-quantity``. The opening level is the ``previous_quantity`` of the key's
-    first row when that row is a movement, else 0.
+    Movements apply their ``quantity_change`` (and carry ``previous_quantity``
+    for the opening level); a sale is a movement of ``-quantity``. Rows without
+    a time, change or quantity are left out.
     """
     moves = movements.where(F.col("event_time").isNotNull()
                             & F.col("quantity_change").isNotNull()).select(
@@ -192,7 +191,18 @@ def stock_ledger(movements: DataFrame, sales: DataFrame,
         *MSG_COLS, F.col("sale_id").alias("event_id"), *KEYS,
         F.col("sale_timestamp").alias("event_time"), (-F.col("quantity")).alias("change"),
         F.lit(None).cast("int").alias("previous_quantity"))
-    events = moves.unionByName(sold)
+    return moves.unionByName(sold)
+
+
+def stock_ledger(movements: DataFrame, sales: DataFrame,
+                 bucket_seconds: int = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Running, never-negative stock level per (store, product).
+
+    The opening level is the ``previous_quantity`` of the key's first row when
+    that row is a movement, else 0; each row then applies
+    ``level = max(0, level + change)`` in event order.
+    """
+    events = ledger_events(movements, sales)
     order = ["event_time", "event_id", "topic", "partition", "offset"]
     out = sequence.clamped_running_level(events, KEYS, order, "event_time", "change",
                                          "previous_quantity", "level", bucket_seconds)

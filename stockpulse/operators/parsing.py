@@ -355,6 +355,76 @@ def price_changes(messages: DataFrame) -> DataFrame:
                           pid.isNotNull() & pct.isNotNull() & ts.isNotNull())
 
 
+SALE_COLUMNS = ["topic", "partition", "offset", "sale_id", "store_id", "product_id",
+                "customer_id", "quantity", "unit_price", "total_amount", "sale_timestamp",
+                "payment_method", "store_region", "product_category", "broker_timestamp"]
+MOVEMENT_COLUMNS = ["topic", "partition", "offset", "inventory_id", "store_id", "product_id",
+                    "quantity_change", "current_stock", "previous_quantity", "reason",
+                    "update_timestamp", "broker_timestamp"]
+DEAD_LETTER_COLUMNS = ["topic", "partition", "offset", "raw_value", "parse_error"]
+
+
+def route_main_topics(messages: DataFrame) -> DataFrame:
+    """Both main topics parsed in one pass into one wide row per message.
+
+    ``kind`` is SALE (producer-form sale), MOVEMENT (inventory object with an
+    id), DEAD (not a JSON object) or NONE (an object of neither form); the
+    fields of the other kinds are NULL. ``sales_of``, ``movements_of`` and
+    ``dead_letters_of`` select each side, so a stream that needs all three
+    reads and parses every message once.
+    """
+    v, text = _v(), F.col(_TEXT)
+    is_obj = F.coalesce(J.is_json_object(text, v), F.lit(False))
+    is_sales = F.col("topic") == SALES_TOPIC
+    kind = (F.when(~is_obj, F.lit("DEAD"))
+            .when(is_sales & J.is_present(v, "transaction_id"), F.lit("SALE"))
+            .when(~is_sales & J.is_present(v, "inventory_id"), F.lit("MOVEMENT"))
+            .otherwise(F.lit("NONE")))
+    reason = (F.when(F.col("value").isNull(), F.lit("null value"))
+              .when(F.length(F.trim(text)) == 0, F.lit("empty value"))
+              .when(v.isNull(), F.lit("invalid JSON"))
+              .otherwise(F.lit("JSON value is not an object")))
+    cols = [*_envelope_cols(), kind.alias("kind"), _broker_time(),
+            J.text(v, "transaction_id").alias("sale_id"),
+            J.text(v, "store_id").alias("store_id"),
+            J.text(v, "product_id").alias("product_id"),
+            J.text(v, "customer_id").alias("customer_id"),
+            J.whole(v, "quantity").alias("quantity"),
+            J.number(v, "unit_price").alias("unit_price"),
+            J.number(v, "total_amount").alias("total_amount"),
+            J.timestamp(v, "timestamp").alias("event_time"),
+            J.text(v, "payment_method").alias("payment_method"),
+            J.text(v, "store_region").alias("store_region"),
+            J.text(v, "product_category").alias("product_category"),
+            J.text(v, "inventory_id").alias("inventory_id"),
+            J.whole(v, "quantity_change").alias("quantity_change"),
+            J.has_key(v, "quantity_change").alias("has_quantity_change"),
+            J.whole(v, "new_quantity").alias("current_stock"),
+            J.whole(v, "previous_quantity").alias("previous_quantity"),
+            J.text(v, "reason").alias("reason"),
+            F.when(~is_obj, text).alias("raw_value"),
+            F.when(~is_obj, reason).alias("parse_error")]
+    df = with_payload(messages, MAIN_TOPICS).select(*cols)
+    return dedupe_messages(df)
+
+
+def sales_of(routed: DataFrame) -> DataFrame:
+    """Producer-form sale rows of a routed message table (as ``normalize_sales``)."""
+    return (routed.where(F.col("kind") == "SALE")
+            .withColumnRenamed("event_time", "sale_timestamp").select(*SALE_COLUMNS))
+
+
+def movements_of(routed: DataFrame) -> DataFrame:
+    """Movement rows of a routed message table (as ``normalize_movements``)."""
+    return (routed.where(F.col("kind") == "MOVEMENT")
+            .withColumnRenamed("event_time", "update_timestamp").select(*MOVEMENT_COLUMNS))
+
+
+def dead_letters_of(routed: DataFrame) -> DataFrame:
+    """Dead letters of a routed message table (as ``dead_letters``)."""
+    return routed.where(F.col("kind") == "DEAD").select(*DEAD_LETTER_COLUMNS)
+
+
 def movement_events(messages: DataFrame) -> DataFrame:
     """Stock movements: inventory objects with an ``inventory_id`` and a
     ``quantity_change`` key."""

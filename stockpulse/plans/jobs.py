@@ -112,10 +112,9 @@ def data_quality_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, max_la
 
 
 def stock_ledger_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Running never-negative stock level per store and product (batch form of
-    the ledger; the level of every movement and sale in event order)."""
-    m = Warehouse(spark, root).messages
-    return A.stock_ledger(P.movement_events(m), P.normalize_sales(m))
+    """Running never-negative stock level per store and product, kept by a
+    stream with per-key level state across micro-batches."""
+    return S.stock_ledger_stream(spark, root, run_dir(spark, "stock_ledger_stream"))
 
 
 def event_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

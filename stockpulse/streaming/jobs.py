@@ -1,9 +1,14 @@
-"""The streaming jobs: unified, sales, inventory and warehouse ingest.
+"""The streaming jobs: unified, sales, inventory, stock ledger and warehouse ingest.
 
 Each job reads message envelopes as a stream, writes all of its outputs under
-one run folder with a checkpoint per output, and returns its main table. Runs
-use ``availableNow`` triggers, so a job processes what is available and stops;
-started again on the same folder it resumes from its checkpoints.
+one run folder with a checkpoint per query, and returns its main table. A job
+has one parse query (each message is parsed once and de-duplicated), one query
+per windowed aggregation (update mode into a keyed revision log), and one
+append query that computes every per-batch output (alerts, audit rows, dead
+letters, stateful scores) from a single read of the micro-batch.
+
+Runs use ``availableNow`` triggers: a run processes what is available and
+stops; started again on the same folder it resumes from its checkpoints.
 """
 
 from __future__ import annotations
@@ -14,11 +19,13 @@ from pyspark.sql import functions as F
 from stockpulse.operators import alerts as A
 from stockpulse.operators import events as E
 from stockpulse.operators import parsing as P
+from stockpulse.operators import sequence
 from stockpulse.operators import windows as W
 from stockpulse.sources.sinks import latest_revisions
 from stockpulse.streaming.pipeline import PipelineRun, envelope_stream
 
 WINDOW_KEYS = ["window_start", "store_id", "product_id"]
+KEYS = ["store_id", "product_id"]
 
 
 class KeyedTail:
@@ -43,24 +50,32 @@ class KeyedTail:
         return prior.join(last, prior.batch_id == last.b).select(*like.columns)
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
+        # row_number() <= keep lets Spark cut each key to its tail before the
+        # shuffle, so a busy key does not move its whole batch.
         w = Window.partitionBy(*self.keys).orderBy(*[F.col(c).desc() for c in self.order])
         tail = rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= self.keep)
         tail.drop("_r").write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
 
-def _scored_batches(run: PipelineRun, name: str, keys, order, keep, score):
-    """A foreachBatch transform scoring each batch with the keyed tails."""
-    state = KeyedTail(run.path("state", name), keys, order, keep)
+class ScoredBatches:
+    """Scores each micro-batch once against the keyed tails of earlier batches,
+    and serves the scored rows to several outputs of the same batch."""
 
-    def transform(batch: DataFrame, batch_id: int) -> DataFrame:
-        spark = batch.sparkSession
-        prev = state.previous(spark, batch_id, batch).withColumn("_new", F.lit(False))
-        both = prev.unionByName(batch.withColumn("_new", F.lit(True)))
-        scored = score(both).where(F.col("_new")).drop("_new")
-        state.save(both.drop("_new"), batch_id)
-        return scored
+    def __init__(self, state: KeyedTail, score):
+        self.state, self.score = state, score
+        self._batch_id, self._scored = None, None
 
-    return transform
+    def get(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        if self._batch_id != batch_id:
+            if self._scored is not None:
+                self._scored.unpersist()
+            prev = self.state.previous(batch.sparkSession, batch_id, batch)
+            both = (prev.withColumn("_new", F.lit(False))
+                    .unionByName(batch.withColumn("_new", F.lit(True))))
+            self._scored = self.score(both).where(F.col("_new")).drop("_new").persist()
+            self.state.save(both.drop("_new"), batch_id)
+            self._batch_id = batch_id
+        return self._scored
 
 
 def _finish(run: PipelineRun, table: str, columns: list[str]) -> DataFrame:
@@ -76,39 +91,42 @@ def unified_stream_job(spark: SparkSession, source: str, run_root: str) -> DataF
     """Both main topics as one stream: producer-form sales and movements into
     window metrics, one alert feed, a tagged audit log and dead letters."""
     run = PipelineRun(spark, run_root, "unified_stream_job")
-    env = envelope_stream(spark, source)
-    sales, moves = P.normalize_sales(env), P.normalize_movements(env)
-    run.append_table(sales, "sales")
-    run.append_table(moves, "movements")
-    run.append_table(P.dead_letters(env), "dead_letters")
-    s = run.read_stream("sales", sales.schema)
-    m = run.read_stream("movements", moves.schema)
-    run.upsert_windows(W.sales_window_metrics(s), "sales_window_metrics")
-    run.upsert_windows(W.movement_window_metrics(m), "movement_window_metrics")
-    run.append_batches(A.unified_alerts(s, m), "alerts")
-    run.append_batches(E.audit_log(s, m), "audit_log")
+    routed = P.route_main_topics(envelope_stream(spark, source))
+    run.append_table(routed, "routed")
+    r = run.read_stream("routed", routed.schema)
+    sales, moves = P.sales_of(r), P.movements_of(r)
+    run.upsert_windows(W.sales_window_metrics(sales), "sales_window_metrics")
+    run.upsert_windows(W.movement_window_metrics(moves), "movement_window_metrics")
+    run.append_outputs(r, "appends", {
+        "alerts": lambda b, _: A.unified_alerts(P.sales_of(b), P.movements_of(b)),
+        "audit_log": lambda b, _: E.audit_log(P.sales_of(b), P.movements_of(b)),
+        "dead_letters": lambda b, _: P.dead_letters_of(b),
+    })
     return _finish(run, "sales_window_metrics", SALES_WINDOW_COLUMNS)
 
 
 def sales_stream_job(spark: SparkSession, source: str, run_root: str, z: float = 3.0
                      ) -> DataFrame:
-    """Snapshot-form sales into window metrics, anomaly alerts and an audit log."""
+    """Snapshot-form sales into window metrics, anomaly scores and spike alerts
+    (last ten amounts per key kept across micro-batches) and an audit log."""
     run = PipelineRun(spark, run_root, "sales_stream_job")
-    env = envelope_stream(spark, source)
-    sales = P.snapshot_sales(env)
+    sales = P.snapshot_sales(envelope_stream(spark, source))
     run.append_table(sales, "sales")
     s = run.read_stream("sales", sales.schema)
     run.upsert_windows(W.sales_window_metrics(s), "sales_window_metrics")
-    order = ["sale_timestamp", "sale_id", "partition", "offset"]
     keep = 10
-    scorer = _scored_batches(
-        run, "anomaly", ["store_id", "product_id"], order, keep,
-        lambda df: A.sales_anomaly_scores(df, keep, z))
-    dated = s.where(F.col("sale_timestamp").isNotNull())
-    run.append_batches(dated, "anomaly_scores", scorer)
-    scores = run.read_stream("anomaly_scores", run.read("anomaly_scores").schema)
-    run.append_batches(A.sales_spike_alerts(scores.drop("processing_batch")), "alerts")
-    run.append_batches(E._audit_rows(s, "SALES", "sale_id", "sale_timestamp"), "audit_log")
+    order = ["sale_timestamp", "sale_id", "partition", "offset"]
+    scores = ScoredBatches(KeyedTail(run.path("state", "anomaly"), KEYS, order, keep),
+                           lambda df: A.sales_anomaly_scores(df, keep, z))
+
+    def dated(b):
+        return b.where(F.col("sale_timestamp").isNotNull())
+
+    run.append_outputs(s, "appends", {
+        "anomaly_scores": lambda b, i: scores.get(dated(b), i),
+        "alerts": lambda b, i: A.sales_spike_alerts(scores.get(dated(b), i)),
+        "audit_log": lambda b, _: E.sales_audit_rows(b),
+    })
     return _finish(run, "sales_window_metrics", SALES_WINDOW_COLUMNS)
 
 
@@ -119,27 +137,110 @@ STOCK_WINDOW_COLUMNS = ["window_start", "window_end", "store_id", "product_id",
 
 
 def inventory_stream_job(spark: SparkSession, source: str, run_root: str) -> DataFrame:
-    """Stock level snapshots into window metrics, stock alerts, turnover windows
-    and an audit log."""
+    """Stock level snapshots into window metrics, stock alerts (previous level
+    per key kept across micro-batches), turnover windows and an audit log."""
     run = PipelineRun(spark, run_root, "inventory_stream_job")
-    env = envelope_stream(spark, source)
-    levels = P.stock_snapshots(env)
+    levels = P.stock_snapshots(envelope_stream(spark, source))
     run.append_table(levels, "levels")
     lv = run.read_stream("levels", levels.schema)
     run.upsert_windows(W.stock_window_metrics(lv), "stock_window_metrics")
     run.upsert_windows(W.turnover_window_metrics(lv), "turnover_windows")
     order = ["update_timestamp", "inventory_id", "partition", "offset"]
-    scorer = _scored_batches(run, "stock_alerts", ["store_id", "product_id"], order, 1,
-                             lambda df: A.stock_level_alerts(df))
-    dated = lv.where(F.col("update_timestamp").isNotNull() & F.col("current_stock").isNotNull())
-    run.append_batches(dated, "stock_alerts", scorer)
-    run.append_batches(E._audit_rows(lv.drop("minimum_stock", "maximum_stock",
-                                             "last_restock_date", "next_restock_date"),
-                                     "INVENTORY", "inventory_id", "update_timestamp"),
-                       "audit_log")
+    alerts = ScoredBatches(KeyedTail(run.path("state", "stock_alerts"), KEYS, order, 1),
+                           A.stock_level_alerts)
+
+    def dated(b):
+        return b.where(F.col("update_timestamp").isNotNull() & F.col("current_stock").isNotNull())
+
+    run.append_outputs(lv, "appends", {
+        "stock_alerts": lambda b, i: alerts.get(dated(b), i),
+        "audit_log": lambda b, _: E.level_audit_rows(b),
+    })
     return _finish(run, "stock_window_metrics", STOCK_WINDOW_COLUMNS)
 
 
+LEDGER_COLUMNS = ["event_id", "store_id", "product_id", "event_time", "change", "level"]
+
+
+class LedgerState:
+    """Newest level per (store, product), stored per batch id.
+
+    Each micro-batch continues every key from its stored level; a key seen for
+    the first time opens at its first movement's previous quantity. Rows whose
+    event time is more than ``delay`` behind the newest time of earlier batches
+    are set aside and counted instead of being applied out of order.
+    """
+
+    def __init__(self, path: str, delay_seconds: int = 300):
+        self.path, self.delay = path, delay_seconds
+
+    def previous(self, spark: SparkSession, batch_id: int):
+        try:
+            stored = spark.read.parquet(self.path)
+        except Exception:  # no state yet: the first batch
+            return None
+        prior = stored.where(F.col("batch_id") < batch_id)
+        last = prior.agg(F.max("batch_id").alias("b"))
+        return prior.join(last, prior.batch_id == last.b).drop("batch_id", "b")
+
+    def apply(self, events: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        spark = events.sparkSession
+        prev = self.previous(spark, batch_id)
+        order = ["_seq", "event_time", "event_id", "topic", "partition", "offset"]
+        rows = events.withColumn("_seq", F.lit(1))
+        late = rows.limit(0)
+        if prev is not None:
+            watermark = prev.agg(F.max("last_time").alias("wm"))
+            cut = F.col("wm") - F.expr(f"INTERVAL {self.delay} SECONDS")
+            tagged = rows.crossJoin(F.broadcast(watermark))
+            late = tagged.where(F.col("event_time") < cut).drop("wm")
+            rows = tagged.where(F.col("wm").isNull() | (F.col("event_time") >= cut)).drop("wm")
+            # The stored level enters each key as an opening row placed first.
+            opening = prev.select(
+                F.lit("state").alias("topic"), F.lit(-1).alias("partition"),
+                F.lit(-1).cast("bigint").alias("offset"), F.lit("").alias("event_id"),
+                *KEYS, F.col("last_time").alias("event_time"), F.lit(0).alias("change"),
+                F.col("level").cast("int").alias("previous_quantity"), F.lit(0).alias("_seq"))
+            rows = opening.unionByName(rows.select(opening.columns))
+        out = sequence.clamped_running_level(rows, KEYS, order, "event_time", "change",
+                                             "previous_quantity", "level")
+        levels = out.where(F.col("_seq") == 1)
+        newest = out.groupBy(*KEYS).agg(
+            F.max_by(F.col("level"), F.struct(*order)).alias("level"),
+            F.max("event_time").alias("last_time"))
+        newest.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        return levels.select(*LEDGER_COLUMNS), late.select("event_id", *KEYS, "event_time")
+
+
+def stock_ledger_stream(spark: SparkSession, source: str, run_root: str) -> DataFrame:
+    """Running never-negative stock level per store and product from movements
+    and producer-form sales (a sale moves ``-quantity``), with the level state
+    kept per key across micro-batches and late rows counted."""
+    run = PipelineRun(spark, run_root, "stock_ledger_stream")
+    routed = P.route_main_topics(envelope_stream(spark, source))
+    run.append_table(routed, "routed")
+    r = run.read_stream("routed", routed.schema)
+    state = LedgerState(run.path("state", "ledger"))
+    cache = {}
+
+    def ledger(b, i):
+        if cache.get("id") != i:
+            for old in ("levels", "late"):
+                if old in cache:
+                    cache[old].unpersist()
+            moves = b.where((F.col("kind") == "MOVEMENT") & F.col("has_quantity_change"))
+            levels, late = state.apply(A.ledger_events(moves, P.sales_of(b)), i)
+            cache.update(id=i, levels=levels.persist(), late=late.persist())
+        return cache
+
+    run.append_outputs(r, "appends", {
+        "ledger": lambda b, i: ledger(b, i)["levels"],
+        "late_rows": lambda b, i: ledger(b, i)["late"],
+    })
+    run.write_status()
+    return run.read("ledger").select(*LEDGER_COLUMNS)
+
+
 SALES_FACT_COLUMNS = ["sale_id", "date_key", "product_key", "store_key", "quantity", "revenue",
                       "cost", "profit", "transaction_time", "customer_id", "payment_method"]
 

@@ -78,10 +78,10 @@ def test_sales_stream_restart_equals_batch(spark, split_source, tmp_path):
     # Anomaly scores carried per-key state across the two micro-batches.
     scores = spark.read.parquet(os.path.join(run_root, "tables", "anomaly_scores"))
     batch = A.sales_anomaly_scores(P.snapshot_sales(whole))
-    got = {r["offset"]: round(r["moving_avg"], 6) if r["moving_avg"] is not None else None
-           for r in scores.collect()}
-    exp = {r["offset"]: round(r["moving_avg"], 6) if r["moving_avg"] is not None else None
-           for r in batch.collect()}
+    got = {(r["partition"], r["offset"]): round(r["moving_avg"], 6)
+           if r["moving_avg"] is not None else None for r in scores.collect()}
+    exp = {(r["partition"], r["offset"]): round(r["moving_avg"], 6)
+           if r["moving_avg"] is not None else None for r in batch.collect()}
     assert got == exp and len(got) > 0
     # Audit rows: one per parsed sale, each with its batch id.
     audit = spark.read.parquet(os.path.join(run_root, "tables", "audit_log"))
@@ -110,6 +110,21 @@ def test_unified_stream_equals_batch(spark, split_source, tmp_path):
     assert status.where("status = 'COMPLETED'").count() == status.count() > 0
 
 
+def test_ledger_stream_keeps_levels_across_batches(spark, split_source, tmp_path):
+    src, _, _, whole = split_source
+    watch = str(tmp_path / "watch")
+    run_root = str(tmp_path / "run")
+    _stage(spark, src, watch, ["part1"])
+    S.stock_ledger_stream(spark, watch, run_root)
+    _stage(spark, src, watch, ["part2"])
+    result = S.stock_ledger_stream(spark, watch, run_root)
+    batch = A.stock_ledger(P.movement_events(whole), P.normalize_sales(whole))
+    cols = ["event_id", "event_time", "change", "level"]
+    late = spark.read.parquet(os.path.join(run_root, "tables", "late_rows")).count()
+    got, exp = _rows(result, cols), _rows(batch, cols)
+    assert late == 0 and got == exp and len(got) > 0
+
+
 def test_inventory_stream_alerts_equal_batch(spark, split_source, tmp_path):
     src, _, _, whole = split_source
     watch = str(tmp_path / "watch")
@@ -122,5 +137,5 @@ def test_inventory_stream_alerts_equal_batch(spark, split_source, tmp_path):
     assert _rows(result, cols) == _rows(W.stock_window_metrics(P.stock_snapshots(whole)), cols)
     alerts = spark.read.parquet(os.path.join(run_root, "tables", "stock_alerts"))
     batch = A.stock_level_alerts(P.stock_snapshots(whole))
-    acols = ["offset", "alert_type", "prev_stock"]
+    acols = ["partition", "offset", "alert_type", "prev_stock"]
     assert _rows(alerts, acols) == _rows(batch, acols)
