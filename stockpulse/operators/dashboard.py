@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions.common import (DEFAULT_AS_OF, as_date, as_timestamp, avg_double,
                                          non_empty, ratio, start_of_day)
+from stockpulse.sources.warehouse import unique_sales
 
 
 
 def top_sellers_today(sales: DataFrame, products: DataFrame, as_of="2026-03-31 23:59:59",
                       k: int = 10) -> DataFrame:
     """The k best-selling product names since midnight of ``as_of`` by revenue."""
-    today = sales.where(F.col("transaction_time") >= start_of_day(as_timestamp(as_of)))
+    # Filter stored sales first so the time predicate reaches the scan; copies
+    # are whole-row duplicates and are removed afterwards.
+    today = unique_sales(sales.where(F.col("transaction_time")
+                                     >= start_of_day(as_timestamp(as_of))))
     per_key = today.groupBy("product_key").agg(F.count(F.lit(1)).alias("n"),
                                                F.sum("revenue").alias("rev"))
     named = per_key.join(products.select("product_key", "product_name"), "product_key")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions.common import (avg_double, dense_rank_desc, distinct_count,
                                          non_empty, ratio, ratio_or_zero)
+from stockpulse.session import cut_lineage
 
 PRODUCT_ATTRS = ("product_key", "product_name", "category", "brand")
 STORE_ATTRS = ("store_key", "store_name", "region", "square_footage")
@@ -98,7 +99,9 @@ def product_ranking(sales: DataFrame, products: DataFrame, customer_base: int =
                 avg_double("unit_price").alias("avg_selling_price"),
                 F.to_date(F.min("transaction_time")).alias("first_sale_date"),
                 F.to_date(F.max("transaction_time")).alias("last_sale_date")))
-    df = agg.join(products.select(*PRODUCT_ATTRS), "product_key", "left")
+    # The per-product table is small; it is checkpointed once so the two rank
+    # passes (each reading it twice) do not rescan and re-aggregate the sales.
+    df = cut_lineage(agg.join(products.select(*PRODUCT_ATTRS), "product_key", "left"))
     df = dense_rank_desc(df, "total_revenue", "revenue_rank")
     df = dense_rank_desc(df, "total_quantity_sold", "quantity_rank")
     return df.select(
@@ -123,8 +126,8 @@ def store_ranking(sales: DataFrame, stores: DataFrame, exact: bool = True) -> Da
                 distinct_count(non_empty("customer_id"), exact).cast("bigint")
                 .alias("unique_customers"),
                 F.sum("quantity").cast("bigint").alias("total_quantity_sold")))
-    df = agg.join(stores.select(*STORE_ATTRS), "store_key", "left")
-    df = df.withColumn("revenue_per_sqft", ratio("total_revenue", "square_footage"))
+    df = cut_lineage(agg.join(stores.select(*STORE_ATTRS), "store_key", "left")
+                     .withColumn("revenue_per_sqft", ratio("total_revenue", "square_footage")))
     df = dense_rank_desc(df, "total_revenue", "revenue_rank")
     df = dense_rank_desc(df, "revenue_per_sqft", "efficiency_rank")
     return df.select(
@@ -183,7 +186,7 @@ def daily_report(sales: DataFrame, daily_kpis: DataFrame, inv_kpis: DataFrame,
 
 def _top_keys(sales: DataFrame, key: str, k: int, name: str) -> DataFrame:
     """Keys with dense revenue rank <= k, as one array ordered by revenue then key."""
-    per_key = sales.groupBy(key).agg(F.sum("revenue").alias("rev"))
+    per_key = cut_lineage(sales.groupBy(key).agg(F.sum("revenue").alias("rev")))
     ranked = dense_rank_desc(per_key, "rev", "_rank").where(F.col("_rank") <= k)
     ordered = F.array_sort(F.collect_list(F.struct((-F.col("rev")).alias("neg"), F.col(key))))
     return ranked.agg(F.transform(ordered, lambda s: s[key]).alias(name))

@@ -62,13 +62,13 @@ def current_inventory(spark: SparkSession, root: str) -> DataFrame:
 def product_performance(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE,
                         days: int = 30) -> DataFrame:
     w = Warehouse(spark, root)
-    return V.product_performance(w.sales, w.products, as_of, days)
+    return V.product_performance(w.sales_stored, w.products, as_of, days)
 
 
 def store_performance(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE,
                       days: int = 7) -> DataFrame:
     w = Warehouse(spark, root)
-    return V.store_performance(w.sales, w.stores, as_of, days)
+    return V.store_performance(w.sales_stored, w.stores, as_of, days)
 
 
 def low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -88,30 +88,31 @@ def model_performance(spark: SparkSession, root: str) -> DataFrame:
 def inventory_turnover_analysis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE,
                                 days: int = 30) -> DataFrame:
     w = Warehouse(spark, root)
-    return V.inventory_turnover_analysis(w.inventory, w.sales, w.stores, w.products, as_of, days)
+    return V.inventory_turnover_analysis(w.inventory_stored, w.sales_stored, w.stores, w.products,
+                                         as_of, days)
 
 
 def customer_behavior(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE,
                       days: int = 90) -> DataFrame:
-    return V.customer_behavior(Warehouse(spark, root).sales, as_of, days)
+    return V.customer_behavior(Warehouse(spark, root).sales_stored, as_of, days)
 
 
 def seasonal_sales_patterns(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE,
                             days: int = 365) -> DataFrame:
     w = Warehouse(spark, root)
-    return V.seasonal_sales_patterns(w.sales, w.products, w.stores, as_of, days)
+    return V.seasonal_sales_patterns(w.sales_stored, w.products, w.stores, as_of, days)
 
 
 def store_comparison(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE,
                      days: int = 30) -> DataFrame:
     w = Warehouse(spark, root)
-    return V.store_comparison(w.sales, w.stores, as_of, days)
+    return V.store_comparison(w.sales_stored, w.stores, as_of, days)
 
 
 def category_performance(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE,
                          days: int = 30) -> DataFrame:
     w = Warehouse(spark, root)
-    return V.category_performance(w.sales, w.products, as_of, days)
+    return V.category_performance(w.sales_stored, w.products, as_of, days)
 
 
 def job_status(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -125,7 +126,7 @@ def job_run_log(spark: SparkSession, root: str) -> DataFrame:
 def top_sellers_today(spark: SparkSession, root: str, as_of="2026-03-31 23:59:59",
                       k: int = 10) -> DataFrame:
     w = Warehouse(spark, root)
-    return B.top_sellers_today(w.sales, w.products, as_of, k)
+    return B.top_sellers_today(w.sales_stored, w.products, as_of, k)
 
 
 def sales_measures(spark: SparkSession, root: str, by=("date_key",)) -> DataFrame:
@@ -165,7 +166,7 @@ def inventory_health(spark: SparkSession, root: str) -> DataFrame:
 def customer_insights(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE,
                       min_spent: float = 100) -> DataFrame:
     w = Warehouse(spark, root)
-    return B.customer_insights(V.customer_behavior(w.sales, as_of, 90), min_spent)
+    return B.customer_insights(V.customer_behavior(w.sales_stored, as_of, 90), min_spent)
 
 
 def fact_profile(spark: SparkSession, root: str) -> DataFrame:
