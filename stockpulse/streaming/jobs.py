@@ -28,6 +28,25 @@ WINDOW_KEYS = ["window_start", "store_id", "product_id"]
 KEYS = ["store_id", "product_id"]
 
 
+def latest_state(spark: SparkSession, path: str, batch_id: int):
+    """The newest ``batch_id=<n>`` state folder under ``path`` written before
+    ``batch_id``, read alone (the folder names are listed, not the data), or
+    None when there is none. A replayed batch reads the same folder again."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return None
+    ids = []
+    for status in fs.listStatus(jvm_path):
+        name = status.getPath().getName()
+        if name.startswith("batch_id="):
+            ids.append(int(name.split("=", 1)[1]))
+    prior = [i for i in ids if i < batch_id]
+    if not prior:
+        return None
+    return spark.read.parquet(f"{path}/batch_id={max(prior)}")
+
+
 class KeyedTail:
     """Per-key state carried across micro-batches: the last ``keep`` rows of
     each key in event order, stored as a table per batch id.
@@ -41,13 +60,10 @@ class KeyedTail:
         self.path, self.keys, self.order, self.keep = path, keys, order, keep
 
     def previous(self, spark: SparkSession, batch_id: int, like: DataFrame) -> DataFrame:
-        try:
-            stored = spark.read.parquet(self.path)
-        except Exception:  # no state yet: the first batch
+        stored = latest_state(spark, self.path, batch_id)
+        if stored is None:
             return like.limit(0)
-        prior = stored.where(F.col("batch_id") < batch_id)
-        last = prior.agg(F.max("batch_id").alias("b"))
-        return prior.join(last, prior.batch_id == last.b).select(*like.columns)
+        return stored.select(*like.columns)
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
         # row_number() <= keep lets Spark cut each key to its tail before the
@@ -175,13 +191,7 @@ class LedgerState:
         self.path, self.delay = path, delay_seconds
 
     def previous(self, spark: SparkSession, batch_id: int):
-        try:
-            stored = spark.read.parquet(self.path)
-        except Exception:  # no state yet: the first batch
-            return None
-        prior = stored.where(F.col("batch_id") < batch_id)
-        last = prior.agg(F.max("batch_id").alias("b"))
-        return prior.join(last, prior.batch_id == last.b).drop("batch_id", "b")
+        return latest_state(spark, self.path, batch_id)
 
     def apply(self, events: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         spark = events.sparkSession
