@@ -41,21 +41,65 @@ def append_revisions(batch: DataFrame, batch_id: int, path: str) -> None:
      .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
 
 
+def _folder_ids(spark, path: str, prefix: str) -> list[int]:
+    """Numbers of the ``<prefix>=<n>`` folders directly under ``path``."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return []
+    return [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(jvm_path)
+            if s.getPath().getName().startswith(f"{prefix}=")]
+
+
 def latest_revisions(spark, path: str, keys: Sequence[str], schema=None) -> DataFrame:
     """The newest revision of every key in a revision log (keyed upsert view).
 
     A revised window replaces its earlier row: the row of the greatest batch id
-    per key wins. Keys may be NULL (a NULL id is a group of its own).
+    per key wins. Keys may be NULL (a NULL id is a group of its own). When a
+    compacted snapshot exists (see ``compact_revisions``), only the snapshot and
+    the batch folders after it are read: the batch-id filter prunes the older
+    folders, so the read stays bounded however long the stream has run.
     """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(path)
+    df = reader.parquet(path).drop("_batch_id")
+    snapshots = _folder_ids(spark, f"{path}_compacted", "upto")
+    if snapshots:
+        upto = max(snapshots)
+        snap = spark.read.parquet(f"{path}_compacted/upto={upto}")
+        df = df.where(F.col("batch_id") > upto).unionByName(
+            snap.withColumn("batch_id", F.lit(upto).cast(df.schema["batch_id"].dataType)))
     cols = [c for c in df.columns if c not in ("_batch_id", "batch_id")]
     newest = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
     return newest.select(*[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+def compact_revisions(spark, path: str, keys: Sequence[str]) -> int:
+    """Write the current newest revision per key as a snapshot covering every
+    batch folder so far; later reads start from it. Returns the batch id the
+    snapshot covers (-1 when the log is empty)."""
+    ids = _folder_ids(spark, path, "batch_id")
+    if not ids:
+        return -1
+    upto = max(ids)
+    log = spark.read.parquet(path).where(F.col("batch_id") <= upto).drop("_batch_id")
+    cols = [c for c in log.columns if c != "batch_id"]
+    snapshots = _folder_ids(spark, f"{path}_compacted", "upto")
+    base = None
+    if snapshots:
+        last = max(snapshots)
+        base = spark.read.parquet(f"{path}_compacted/upto={last}").withColumn(
+            "batch_id", F.lit(last).cast(log.schema["batch_id"].dataType))
+        log = log.where(F.col("batch_id") > last)
+    if base is not None:
+        log = log.select(*cols, "batch_id").unionByName(base.select(*cols, "batch_id"))
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
+    (newest.select(*[F.col(f"r.{c}").alias(c) for c in cols])
+     .write.mode("overwrite").parquet(f"{path}_compacted/upto={upto}"))
+    return upto
+
+
 def stamp_batch(df: DataFrame, prefix: str, batch_id: int | None) -> DataFrame:
     """Add ``processing_timestamp`` and ``spark_job_id = <prefix>_<batch id>``."""
     label = "live" if batch_id is None else str(batch_id)

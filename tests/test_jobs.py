@@ -112,6 +112,29 @@ def test_failover_writer_uses_standby(spark, scratch):
     assert writer.write(df.limit(0), "alerts", 4) == -1
 
 
+def test_revision_log_compaction_keeps_newest(spark, scratch):
+    from stockpulse.sources.sinks import append_revisions, compact_revisions, latest_revisions
+    log = os.path.join(scratch, "log")
+    schema = "window_start string, store_id string, product_id string, n int"
+    batches = [[("w1", "S1", "P1", 1), ("w1", None, "P1", 1)],
+               [("w1", "S1", "P1", 2), ("w2", "S1", "P1", 5)],
+               [("w2", "S1", "P1", 6)],
+               [("w1", None, "P1", 9), ("w3", "S2", None, 1)]]
+    keys = ["window_start", "store_id", "product_id"]
+    for i, rows in enumerate(batches[:3]):
+        append_revisions(spark.createDataFrame(rows, schema), i, log)
+    assert compact_revisions(spark, log, keys) == 2
+    append_revisions(spark.createDataFrame(batches[3], schema), 3, log)
+    got = sorted((r["window_start"], r["store_id"] or "", r["product_id"] or "", r["n"])
+                 for r in latest_revisions(spark, log, keys).collect())
+    assert got == [("w1", "", "P1", 9), ("w1", "S1", "P1", 2), ("w2", "S1", "P1", 6),
+                   ("w3", "S2", "", 1)]
+    assert compact_revisions(spark, log, keys) == 3
+    again = sorted((r["window_start"], r["store_id"] or "", r["product_id"] or "", r["n"])
+                   for r in latest_revisions(spark, log, keys).collect())
+    assert again == got
+
+
 def test_event_publish_round_trip(spark, sf_tiny, scratch):
     out = jobs.event_publish(spark, sf_tiny, out=scratch)
     rows = out.collect()
