@@ -17,6 +17,8 @@ from stockpulse.operators import events as E
 from stockpulse.operators import parsing as P
 from stockpulse.operators import quality as Q
 from stockpulse.operators import windows as W
+from stockpulse.session import run_dir
+from stockpulse.sources.sinks import append_run, write_json_report
 from stockpulse.sources.warehouse import Warehouse
 
 
@@ -49,12 +51,20 @@ def required_field_filter(spark, root):
     return P.required_field_filter(_messages(spark, root))
 
 
+def _checked(result: DataFrame, table: str) -> DataFrame:
+    """Store a validation result and keep the invalid messages aside with
+    their error in their own table; returns the stored result."""
+    stored = append_run(result, f"{table}_checks")
+    append_run(stored.where(~F.col("is_valid")), f"invalid_{table}")
+    return stored
+
+
 def validate_sale_messages(spark, root):
-    return P.validate_sales(_messages(spark, root))
+    return _checked(P.validate_sales(_messages(spark, root)), "sale_messages")
 
 
 def validate_movement_messages(spark, root):
-    return P.validate_movements(_messages(spark, root))
+    return _checked(P.validate_movements(_messages(spark, root)), "movement_messages")
 
 
 def topic_replay_batch(spark, root):
@@ -62,8 +72,12 @@ def topic_replay_batch(spark, root):
 
 
 def event_audit_log(spark, root):
+    """The audit log of one batch run, appended to the audit table with the
+    run's processing batch recorded on every row."""
     m = _messages(spark, root)
-    return E.audit_log(P.normalize_sales(m), P.normalize_movements(m))
+    audit = E.audit_log(P.normalize_sales(m), P.normalize_movements(m))
+    stored = append_run(audit.withColumn("processing_batch", F.lit("batch")), "audit_log")
+    return stored.drop("processing_batch")
 
 
 def enrich_sale_messages(spark, root):
@@ -100,8 +114,10 @@ def stock_threshold_alerts(spark, root):
 
 
 def unified_alert_feed(spark, root):
+    """The alert feed, appended to the shared alert table."""
     m = _messages(spark, root)
-    return A.unified_alerts(P.normalize_sales(m), P.normalize_movements(m))
+    return append_run(A.unified_alerts(P.normalize_sales(m), P.normalize_movements(m)),
+                      "alerts")
 
 
 def restock_alerts(spark, root, as_of=DEFAULT_AS_OF):
@@ -216,7 +232,9 @@ def top_products_with_stock(spark, root, as_of=DEFAULT_AS_OF, k: int = 20):
 
 
 def hourly_business_report(spark, root, as_of=DEFAULT_AS_OF):
-    return B.hourly_business_report(normalize_sales(spark, root), as_of)
+    """The hourly report, appended to the hourly report table."""
+    return append_run(B.hourly_business_report(normalize_sales(spark, root), as_of),
+                      "hourly_reports")
 
 
 def check_freshness(spark, root, as_of=DEFAULT_AS_OF):
@@ -232,8 +250,12 @@ def check_consistency(spark, root, as_of=DEFAULT_AS_OF):
     return Q.check_consistency(normalize_sales(spark, root), as_of)
 
 
-def quality_report(spark, root, as_of=DEFAULT_AS_OF):
-    return Q.quality_report(normalize_sales(spark, root), as_of)
+def quality_report(spark, root, as_of=DEFAULT_AS_OF, out: str | None = None):
+    """The last-hour profile, saved as a JSON report and returned."""
+    report = Q.quality_report(normalize_sales(spark, root), as_of)
+    path = out or f"{run_dir(spark, 'quality_report')}/report"
+    write_json_report(report, path)
+    return spark.read.schema(report.schema).json(path)
 
 
 def recent_activity(spark, root, as_of=DEFAULT_AS_OF, span: str = "1 hour"):

@@ -11,6 +11,7 @@ from stockpulse.operators import dashboard as B
 from stockpulse.operators import kpis as K
 from stockpulse.operators import quality as Q
 from stockpulse.operators import views as V
+from stockpulse.sources.sinks import append_run
 from stockpulse.sources.warehouse import Warehouse
 
 
@@ -47,8 +48,10 @@ def top_stores(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 
 def batch_result_record(spark: SparkSession, root: str, period: str = "DAILY_REPORT") -> DataFrame:
+    """The run record, appended to the batch results table."""
     w = Warehouse(spark, root)
-    return K.batch_result_record(w.sales, w.inventory_stored, period)
+    return append_run(K.batch_result_record(w.sales, w.inventory_stored, period),
+                      "batch_results")
 
 
 def daily_sales_summary(spark: SparkSession, root: str) -> DataFrame:

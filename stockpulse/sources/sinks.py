@@ -41,6 +41,24 @@ def append_revisions(batch: DataFrame, batch_id: int, path: str) -> None:
      .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
 
 
+def append_run(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
+    """Append ``df`` to a shared table as one run and return that run's rows.
+
+    Rows are tagged with a new ``run_id`` and the table is partitioned by it,
+    so the rows of this run are read back by partition pruning while earlier
+    runs stay in the table. The default table lives under the shared folder.
+    """
+    import uuid
+
+    from stockpulse.session import shared_dir
+    spark = df.sparkSession
+    target = path or f"{shared_dir(spark)}/tables/{table}"
+    run_id = uuid.uuid4().hex
+    (df.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id")
+     .parquet(target))
+    return spark.read.parquet(target).where(F.col("run_id") == run_id).drop("run_id")
+
+
 def _folder_ids(spark, path: str, prefix: str) -> list[int]:
     """Numbers of the ``<prefix>=<n>`` folders directly under ``path``."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
