@@ -18,7 +18,7 @@ from stockpulse.operators import parsing as P
 from stockpulse.operators import quality as Q
 from stockpulse.operators import windows as W
 from stockpulse.session import run_dir
-from stockpulse.sources.sinks import append_run, write_json_report
+from stockpulse.sources.sinks import append_run, read_json_report, write_json_report
 from stockpulse.sources.warehouse import Warehouse
 
 
@@ -255,7 +255,7 @@ def quality_report(spark, root, as_of=DEFAULT_AS_OF, out: str | None = None):
     report = Q.quality_report(normalize_sales(spark, root), as_of)
     path = out or f"{run_dir(spark, 'quality_report')}/report"
     write_json_report(report, path)
-    return spark.read.schema(report.schema).json(path)
+    return read_json_report(spark, path, report.schema)
 
 
 def recent_activity(spark, root, as_of=DEFAULT_AS_OF, span: str = "1 hour"):

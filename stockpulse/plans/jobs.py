@@ -13,8 +13,8 @@ from stockpulse.operators import kpis as K
 from stockpulse.operators import parsing as P
 from stockpulse.operators import quality as Q
 from stockpulse.session import run_dir
-from stockpulse.sources.sinks import (FailoverWriter, parquet_target, write_json_report,
-                                      write_table)
+from stockpulse.sources.sinks import (FailoverWriter, parquet_target, read_json_report,
+                                      write_json_report, write_table)
 from stockpulse.sources.warehouse import Warehouse
 from stockpulse.streaming import jobs as S
 
@@ -61,7 +61,7 @@ def daily_batch_kpi_job(spark: SparkSession, root: str, out: str | None = None,
                         f"{folder}/store_ranking")
     report = K.daily_report(sales, daily, inv, prod, store)
     write_json_report(report, f"{folder}/daily_report")
-    return spark.read.schema(report.schema).json(f"{folder}/daily_report")
+    return read_json_report(spark, f"{folder}/daily_report", report.schema)
 
 
 def raw_sales_retention(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 30,

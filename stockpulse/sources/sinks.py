@@ -177,9 +177,19 @@ def jdbc_target(url: str, properties: dict | None = None) -> Callable[[DataFrame
     return _append
 
 
+REPORT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_json_report(report: DataFrame, path: str) -> None:
-    """Save a small report (one or a few rows) as JSON lines in one file."""
-    report.coalesce(1).write.mode("overwrite").json(path)
+    """Save a small report (one or a few rows) as JSON lines in one file, with
+    times to the microsecond."""
+    (report.coalesce(1).write.mode("overwrite")
+     .option("timestampFormat", REPORT_TIME_FORMAT).json(path))
+
+
+def read_json_report(spark, path: str, schema) -> DataFrame:
+    """Read a report written by ``write_json_report``."""
+    return spark.read.schema(schema).option("timestampFormat", REPORT_TIME_FORMAT).json(path)
 
 
 def report_dict(row) -> str:
