@@ -184,3 +184,10 @@ def partition_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
     return Q.table_profile(spark, root)
+
+
+def date_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar rows for every date spanned by the sales fact."""
+    from stockpulse.operators.calendar import dates_spanned
+    return dates_spanned(Warehouse(spark, root).sales_stored)
+

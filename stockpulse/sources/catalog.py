@@ -35,3 +35,35 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 def read_store_catalog(spark: SparkSession, path: str) -> DataFrame:
     return read_json_array(spark, path, STORE_SCHEMA)
+
+
+# Reference catalogs kept as JSON arrays next to the stores.
+CATEGORY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in
+                                ("category_key", "category_name", "description", "created_date")])
+BRAND_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in
+                             ("brand_key", "brand_name", "category_key", "description",
+                              "created_date")])
+PRODUCT_SCHEMA = T.StructType([
+    T.StructField("product_key", T.StringType()),
+    T.StructField("sku", T.StringType()),
+    T.StructField("product_name", T.StringType()),
+    T.StructField("category_key", T.StringType()),
+    T.StructField("brand_key", T.StringType()),
+    T.StructField("unit_price", T.DoubleType()),
+    T.StructField("cost_price", T.DoubleType()),
+    T.StructField("shelf_life_days", T.IntegerType()),
+    T.StructField("supplier", T.StringType()),
+    T.StructField("created_date", T.StringType()),
+])
+
+
+def read_category_catalog(spark: SparkSession, path: str) -> DataFrame:
+    return read_json_array(spark, path, CATEGORY_SCHEMA)
+
+
+def read_brand_catalog(spark: SparkSession, path: str) -> DataFrame:
+    return read_json_array(spark, path, BRAND_SCHEMA)
+
+
+def read_product_catalog(spark: SparkSession, path: str) -> DataFrame:
+    return read_json_array(spark, path, PRODUCT_SCHEMA)
