@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from stockpulse.plans import events, ml, reports
+from stockpulse.plans import events, jobs, ml, reports
 from stockpulse.plans import sql as refsql
 
 # Output keys where a report has one; other reports are compared as multisets.
@@ -25,11 +25,12 @@ KEYS = {
     "parse_sale_snapshots": ["topic", "partition", "offset"],
 }
 # Ordered reports are compared row by row.
-ORDERED = {"top_sellers_today", "job_status"}
+ORDERED = {"top_sellers_today", "job_status", "stock_exceptions", "latest_sales_windows",
+           "hourly_store_sales", "store_stock_status"}
 
 
 def runner(name):
-    for module in (reports, events, ml):
+    for module in (reports, events, ml, jobs):
         fn = getattr(module, name, None)
         if fn is not None:
             return fn
