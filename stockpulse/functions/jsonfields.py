@@ -87,10 +87,24 @@ def number(v: Column, name: str) -> Column:
 
 
 def number_text(v: Column, name: str) -> Column:
-    """Any scalar field as its JSON text (numbers as written, strings unquoted)."""
+    """Any scalar field as text (strings unquoted; numbers in normalized form)."""
     return F.try_variant_get(v, f"$.{name}", "string")
 
 
+def literal_text(text_col: Column, v: Column, name: str) -> Column:
+    """A top-level field as text, numbers exactly as written in the payload.
+
+    The variant keeps a number's value, not its spelling (``7.0`` reads back as
+    ``7``), so a number's literal is taken from the raw text after its key.
+    """
+    t = json_type(v, name)
+    numeric = t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
+    literal = F.regexp_extract(text_col, f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return (F.when(t.isNull() | (t == "VOID"), F.lit(None).cast("string"))
+            .when(numeric, literal)
+            .otherwise(F.try_variant_get(v, f"$.{name}", "string")))
+
+
 def iso_time(text_col: Column) -> Column:
     """ISO-8601 date-time text without zone, read as UTC; NULL when unparseable."""
     return F.try_to_timestamp(text_col)

@@ -236,7 +236,11 @@ def realtime_dashboard(metrics: DataFrame, sales: DataFrame, exact: bool = False
         (F.count_distinct("customer_id") if exact else F.approx_count_distinct("customer_id"))
         .cast("bigint").alias("unique_customers"),
         F.avg("unit_price").alias("avg_unit_price"))
-    df = win.join(per_sale, keys, "left")
+    # A NULL store or product id is a group of its own, so match keys null-safely.
+    side = per_sale.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "unique_customers",
+                           "avg_unit_price")
+    cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]
+    df = win.join(side, cond, "left")
     return df.select(*keys, "total_quantity", "total_revenue", "transaction_count",
                      "unique_customers", "avg_unit_price", "last_window_start")
 

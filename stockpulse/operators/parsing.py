@@ -283,17 +283,21 @@ def validate_movements(messages: DataFrame) -> DataFrame:
 
 def topic_replay(messages: DataFrame) -> DataFrame:
     """Compact-form fields of every main-topic object, as text, with broker metadata."""
-    v = _v()
+    v, text = _v(), F.col(_TEXT)
     is_sales = F.col("topic") == SALES_TOPIC
+
+    def as_text(name):
+        return J.literal_text(text, v, name)
+
     cols = [*_envelope_cols(), _broker_time(),
             J.payload_text(F.col("key")).alias("message_key"),
-            F.when(is_sales, J.number_text(v, "sale_id"))
-            .otherwise(J.number_text(v, "inventory_id")).alias("sale_or_inventory_id"),
-            J.number_text(v, "product_id").alias("product_id"),
-            J.number_text(v, "store_id").alias("store_id"),
-            J.number_text(v, "quantity").alias("quantity"),
-            F.when(is_sales, J.number_text(v, "price")).alias("price"),
-            J.number_text(v, "timestamp").alias("event_time")]
+            F.when(is_sales, as_text("sale_id"))
+            .otherwise(as_text("inventory_id")).alias("sale_or_inventory_id"),
+            as_text("product_id").alias("product_id"),
+            as_text("store_id").alias("store_id"),
+            as_text("quantity").alias("quantity"),
+            F.when(is_sales, as_text("price")).alias("price"),
+            as_text("timestamp").alias("event_time")]
     return select_objects(messages, MAIN_TOPICS, cols)
 
 

@@ -30,8 +30,13 @@ def sales_window_metrics(sales: DataFrame, exact: bool = False, size: str = "5 m
                          slide: str = "1 minute", watermark: str = "1 minute") -> DataFrame:
     """Sliding sales metrics: units, revenue, mean price, sales, distinct customers."""
     dated = sales.where(F.col("sale_timestamp").isNotNull())
-    distinct = (F.size(F.collect_set("customer_id")) if exact
-                else F.approx_count_distinct("customer_id"))
+    if not exact:
+        distinct = F.approx_count_distinct("customer_id")
+    elif sales.isStreaming:
+        # Streams reject count(distinct); the set of one window's customers is small.
+        distinct = F.size(F.collect_set("customer_id"))
+    else:
+        distinct = F.count_distinct("customer_id")
     agg = _windowed(dated, "sale_timestamp", size, slide, watermark).agg(
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum("total_amount").alias("total_revenue"),

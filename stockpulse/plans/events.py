@@ -134,7 +134,7 @@ def stock_ledger(spark, root):
     return A.stock_ledger(P.movement_events(m), P.normalize_sales(m))
 
 
-def sales_window_metrics(spark, root, exact: bool = False):
+def sales_window_metrics(spark, root, exact: bool = True):
     return W.sales_window_metrics(normalize_sales(spark, root), exact=exact)
 
 
@@ -150,7 +150,7 @@ def stock_turnover_windows(spark, root):
     return W.turnover_window_metrics(parse_stock_snapshots(spark, root))
 
 
-def realtime_dashboard(spark, root, exact: bool = False):
+def realtime_dashboard(spark, root, exact: bool = True):
     sales = normalize_sales(spark, root)
     return B.realtime_dashboard(W.sales_window_metrics(sales, exact=exact), sales, exact=exact)
 
