@@ -209,3 +209,51 @@ def batch_result_record(sales: DataFrame, inventory: DataFrame,
             .select(F.lit(period).alias("period"), "total_revenue", "total_transactions",
                     "top_product_keys", "top_store_keys", "low_stock_items",
                     "out_of_stock_items"))
+
+
+def daily_stock_turnover(sales: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Units sold per (store, product, day) against that day's closing stock.
+
+    ``sales`` and ``inventory`` must already hold one row per sale and per
+    observation. Each side is reduced to one row per (store, product,
+    ``date_key``) before the two meet, so the join pairs one sales total with
+    one stock reading instead of every sale with every reading; both
+    aggregates hash-partition on the same keys, so the full outer join adds no
+    shuffle of its own. A store and product holding a large share of the rows
+    is split by day and reduced map-side first.
+
+    The closing stock is the reading with the greatest ``last_updated`` (then
+    ``inventory_id``) of the day. Days with sales but no reading keep a NULL
+    stock; days with a reading but no sales count zero units sold. The
+    sell-through rate is units sold over units sold plus closing stock (stock
+    below zero counts as zero); the cover is closing stock over units sold.
+    Either is NULL when its divisor is not positive.
+    """
+    keys = ["store_key", "product_key", "date_key"]
+    sold = (sales.groupBy(*keys)
+            .agg(F.sum("quantity").cast("bigint").alias("units_sold"),
+                 F.sum("revenue").alias("revenue"),
+                 F.count(F.lit(1)).alias("sale_lines")))
+    reading = F.struct("quantity_on_hand", "reorder_point")
+    stock = (inventory.groupBy(*keys)
+             .agg(F.max_by(reading, F.struct("last_updated", "inventory_id")).alias("r"),
+                  F.count(F.lit(1)).alias("stock_readings"))
+             .select(*keys, F.col("r.quantity_on_hand").alias("closing_stock"),
+                     F.col("r.reorder_point").alias("reorder_point"), "stock_readings"))
+    both = sold.join(stock, keys, "full")
+    units = F.coalesce(F.col("units_sold"), F.lit(0).cast("bigint"))
+    on_hand = F.greatest(F.col("closing_stock"), F.lit(0)).cast("double")
+    sold_d = units.cast("double")
+    return both.select(
+        *keys,
+        units.alias("units_sold"),
+        F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(20,2)")).alias("revenue"),
+        F.coalesce(F.col("sale_lines"), F.lit(0).cast("bigint")).alias("sale_lines"),
+        "closing_stock", "reorder_point",
+        F.coalesce(F.col("stock_readings"), F.lit(0).cast("bigint")).alias("stock_readings"),
+        F.try_divide(sold_d, F.when(sold_d + on_hand > 0, sold_d + on_hand))
+        .alias("sell_through_rate"),
+        F.try_divide(F.col("closing_stock").cast("double"), F.when(sold_d > 0, sold_d))
+        .alias("days_of_cover"),
+        (F.col("closing_stock") <= F.col("reorder_point")).alias("below_reorder_point"),
+    )

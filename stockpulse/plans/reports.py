@@ -191,3 +191,9 @@ def date_dimension(spark: SparkSession, root: str) -> DataFrame:
     from stockpulse.operators.calendar import dates_spanned
     return dates_spanned(Warehouse(spark, root).sales_stored)
 
+
+
+def store_product_stock_turnover_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily units sold per store and product against that day's closing stock."""
+    w = Warehouse(spark, root)
+    return K.daily_stock_turnover(w.sales, w.inventory)
