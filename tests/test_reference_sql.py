@@ -50,3 +50,17 @@ def test_matches_reference_sql(spark, sf_small, con, name):
     problems = oracle.compare(df, refsql.load(name), con, key=KEYS.get(name),
                               ordered=name in ORDERED)
     assert not problems, "\n".join(problems)
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return oracle.duck(odd_dir)
+
+
+@pytest.mark.parametrize("name", refsql.names())
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name):
+    """The same statements hold on tables with nulls, repeated rows and keys."""
+    df = runner(name)(spark, odd_dir)
+    problems = oracle.compare(df, refsql.load(name), odd_con, key=KEYS.get(name),
+                              ordered=name in ORDERED)
+    assert not problems, "\n".join(problems)
