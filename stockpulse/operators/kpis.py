@@ -14,7 +14,7 @@ tasks. ``exact=False`` switches to HyperLogLog++ estimates (5% relative error).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.common import (avg_double, dense_rank_desc, distinct_count,
@@ -257,3 +257,44 @@ def daily_stock_turnover(sales: DataFrame, inventory: DataFrame) -> DataFrame:
         .alias("days_of_cover"),
         (F.col("closing_stock") <= F.col("reorder_point")).alias("below_reorder_point"),
     )
+
+
+# Revenue share bounds of the ABC classes: A up to 80%, B up to 95%, C the rest.
+ABC_BOUNDS = (("A", 0.80), ("B", 0.95))
+
+
+def store_abc_classes(sales: DataFrame) -> DataFrame:
+    """ABC (Pareto) class of every product each store sells, by net revenue.
+
+    ``sales`` must already hold one row per sale. Products are ordered per store
+    by revenue (largest first, then ``product_key``); a product's class follows
+    from the share of store revenue taken by the products ranked before it:
+    below 80% is A, below 95% is B, the rest C. The class is NULL when the
+    store's net revenue is not positive.
+
+    Sales are reduced to one row per (store, product) with a map-side partial
+    aggregate before anything is ordered, so the per-store window sees at most
+    one row per product of the catalog, however many sale lines a busy store
+    holds; stores are spread over tasks by the window's partitioning.
+    """
+    per_pair = (sales.groupBy("store_key", "product_key")
+                .agg(F.sum("revenue").alias("revenue"),
+                     F.sum("quantity").cast("bigint").alias("units_sold")))
+    order = Window.partitionBy("store_key").orderBy(F.desc("revenue"), "product_key")
+    whole = Window.partitionBy("store_key")
+    ranked = per_pair.select(
+        "store_key", "product_key", "revenue", "units_sold",
+        F.row_number().over(order).alias("revenue_rank"),
+        F.sum("revenue").over(order.rowsBetween(Window.unboundedPreceding, 0))
+        .alias("_cum"),
+        F.sum("revenue").over(whole).alias("_total"))
+    total = F.when(F.col("_total") > 0, F.col("_total").cast("double"))
+    before = F.try_divide((F.col("_cum") - F.col("revenue")).cast("double"), total)
+    klass = F.when(total.isNull(), F.lit(None).cast("string"))
+    for name, bound in ABC_BOUNDS:
+        klass = klass.when(before < bound, F.lit(name))
+    return ranked.select(
+        "store_key", "product_key", "revenue", "units_sold", "revenue_rank",
+        F.try_divide(F.col("revenue").cast("double"), total).alias("revenue_share"),
+        F.try_divide(F.col("_cum").cast("double"), total).alias("cumulative_share"),
+        klass.otherwise(F.lit("C")).alias("abc_class"))

@@ -197,3 +197,8 @@ def store_product_stock_turnover_daily(spark: SparkSession, root: str) -> DataFr
     """Daily units sold per store and product against that day's closing stock."""
     w = Warehouse(spark, root)
     return K.daily_stock_turnover(w.sales, w.inventory)
+
+
+def store_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    """ABC class of every product per store, by share of the store's net revenue."""
+    return K.store_abc_classes(Warehouse(spark, root).sales)
