@@ -37,7 +37,7 @@ def read_store_catalog(spark: SparkSession, path: str) -> DataFrame:
     return read_json_array(spark, path, STORE_SCHEMA)
 
 
-# Reference catalogs kept as JSON arrays next to the stores.
+# Category and brand catalogs kept as JSON arrays next to the stores.
 CATEGORY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in
                                 ("category_key", "category_name", "description", "created_date")])
 BRAND_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in
