@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpulse.functions.common import (avg_double, dense_rank_desc, distinct_count,
-                                         non_empty, ratio, ratio_or_zero)
+from stockpulse.functions.common import (as_date, avg_double, dense_rank_desc,
+                                         distinct_count, non_empty, ratio, ratio_or_zero)
 from stockpulse.session import cut_lineage
 
 PRODUCT_ATTRS = ("product_key", "product_name", "category", "brand")
@@ -227,7 +227,7 @@ def daily_stock_turnover(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     stock; days with a reading but no sales count zero units sold. The
     sell-through rate is units sold over units sold plus closing stock (stock
     below zero counts as zero); the cover is closing stock over units sold.
-    Either is NULL when its divisor is not positive.
+    Either is NULL when its divisor is not positive or the day has no reading.
     """
     keys = ["store_key", "product_key", "date_key"]
     sold = (sales.groupBy(*keys)
@@ -242,7 +242,8 @@ def daily_stock_turnover(sales: DataFrame, inventory: DataFrame) -> DataFrame:
                      F.col("r.reorder_point").alias("reorder_point"), "stock_readings"))
     both = sold.join(stock, keys, "full")
     units = F.coalesce(F.col("units_sold"), F.lit(0).cast("bigint"))
-    on_hand = F.greatest(F.col("closing_stock"), F.lit(0)).cast("double")
+    on_hand = F.when(F.col("closing_stock").isNotNull(),
+                     F.greatest(F.col("closing_stock"), F.lit(0)).cast("double"))
     sold_d = units.cast("double")
     return both.select(
         *keys,
@@ -298,3 +299,45 @@ def store_abc_classes(sales: DataFrame) -> DataFrame:
         F.try_divide(F.col("revenue").cast("double"), total).alias("revenue_share"),
         F.try_divide(F.col("_cum").cast("double"), total).alias("cumulative_share"),
         klass.otherwise(F.lit("C")).alias("abc_class"))
+
+
+def sales_velocity(sales: DataFrame, latest: DataFrame, as_of: str = "2026-04-01",
+                   short_days: int = 7, long_days: int = 30) -> DataFrame:
+    """Recent daily sales rate and days of supply per (store, product).
+
+    ``sales`` must already hold one row per sale and ``latest`` one newest
+    stock observation per (store, product). Over the ``long_days`` days before
+    ``as_of`` (``date_key`` in ``[as_of - long_days, as_of)``), units sold are
+    summed for the whole span and for its last ``short_days`` days and divided
+    by the span lengths. Days of supply is the newest stock on hand (below zero
+    counts as zero) over the long-span rate; NULL when nothing sold or the
+    pair has no stock observation.
+
+    The date filter reaches the scan, sales are reduced to one row per key
+    with a map-side partial aggregate, and the stock side is already one row
+    per key, so the full outer join pairs one row with one row. Pairs with
+    stock but no recent sales keep zero rates.
+    """
+    keys = ["store_key", "product_key"]
+    end = as_date(as_of)
+    recent = sales.where((F.col("date_key") >= F.date_sub(end, long_days))
+                         & (F.col("date_key") < end))
+    short = F.col("date_key") >= F.date_sub(end, short_days)
+    sold = recent.groupBy(*keys).agg(
+        F.sum(F.when(short, F.col("quantity")).otherwise(0)).cast("bigint").alias("units_short"),
+        F.sum("quantity").cast("bigint").alias("units_long"),
+        F.max("date_key").alias("last_sale_date"))
+    stock = latest.select(*keys, F.col("quantity_on_hand").alias("stock_on_hand"),
+                          "reorder_point")
+    both = sold.join(stock, keys, "full")
+    units_short = F.coalesce(F.col("units_short"), F.lit(0).cast("bigint"))
+    units_long = F.coalesce(F.col("units_long"), F.lit(0).cast("bigint"))
+    rate_long = units_long.cast("double") / long_days
+    on_hand = F.when(F.col("stock_on_hand").isNotNull(),
+                     F.greatest(F.col("stock_on_hand"), F.lit(0)).cast("double"))
+    return both.select(
+        *keys, units_short.alias(f"units_{short_days}d"), units_long.alias(f"units_{long_days}d"),
+        (units_short.cast("double") / short_days).alias(f"daily_rate_{short_days}d"),
+        rate_long.alias(f"daily_rate_{long_days}d"),
+        "last_sale_date", "stock_on_hand", "reorder_point",
+        F.try_divide(on_hand, F.when(rate_long > 0, rate_long)).alias("days_of_supply"))

@@ -202,3 +202,9 @@ def store_product_stock_turnover_daily(spark: SparkSession, root: str) -> DataFr
 def store_abc_classes(spark: SparkSession, root: str) -> DataFrame:
     """ABC class of every product per store, by share of the store's net revenue."""
     return K.store_abc_classes(Warehouse(spark, root).sales)
+
+
+def sales_velocity(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE) -> DataFrame:
+    """Seven- and thirty-day sales rates and days of supply per store and product."""
+    w = Warehouse(spark, root)
+    return K.sales_velocity(w.sales, K.latest_inventory(w.inventory_stored), as_of)

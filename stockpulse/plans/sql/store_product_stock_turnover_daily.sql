@@ -32,7 +32,7 @@ WITH sales AS (
 )
 SELECT store_key, product_key, date_key, units_sold, revenue, sale_lines,
        closing_stock, reorder_point, stock_readings,
-       CASE WHEN units_sold + greatest(closing_stock, 0) > 0
+       CASE WHEN closing_stock IS NOT NULL AND units_sold + greatest(closing_stock, 0) > 0
             THEN units_sold::DOUBLE / (units_sold + greatest(closing_stock, 0)) END
            AS sell_through_rate,
        CASE WHEN units_sold > 0 THEN closing_stock::DOUBLE / units_sold END AS days_of_cover,

@@ -10,9 +10,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time (all payload times are UTC),
 # adaptive execution for runtime re-planning, skew-join splitting and
-# partition coalescing.
+# partition coalescing. Streaming status rows add up the progress of every
+# micro-batch of a run, so a query keeps the progress of up to 1,000 batches
+# (Spark keeps 100 by default).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.numRecentProgressUpdates": "1000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
