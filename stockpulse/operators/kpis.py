@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stockpulse.functions.common import (as_date, avg_double, dense_rank_desc,
                                          distinct_count, non_empty, ratio, ratio_or_zero)
 from stockpulse.session import cut_lineage
+from stockpulse.sources.warehouse import unique_sales
 
 PRODUCT_ATTRS = ("product_key", "product_name", "category", "brand")
 STORE_ATTRS = ("store_key", "store_name", "region", "square_footage")
@@ -301,12 +302,15 @@ def store_abc_classes(sales: DataFrame) -> DataFrame:
         klass.otherwise(F.lit("C")).alias("abc_class"))
 
 
-def sales_velocity(sales: DataFrame, latest: DataFrame, as_of: str = "2026-04-01",
+def sales_velocity(sales: DataFrame, inventory: DataFrame, as_of: str = "2026-04-01",
                    short_days: int = 7, long_days: int = 30) -> DataFrame:
     """Recent daily sales rate and days of supply per (store, product).
 
-    ``sales`` must already hold one row per sale and ``latest`` one newest
-    stock observation per (store, product). Over the ``long_days`` days before
+    ``sales`` are the stored sale lines (copies are removed here, after the
+    date filter, so the filter reaches the scan). The stock on hand is the
+    newest observation per (store, product) in ``inventory``: greatest
+    ``last_updated``, then greatest ``inventory_id``, reading only the columns
+    it needs. Over the ``long_days`` days before
     ``as_of`` (``date_key`` in ``[as_of - long_days, as_of)``), units sold are
     summed for the whole span and for its last ``short_days`` days and divided
     by the span lengths. Days of supply is the newest stock on hand (below zero
@@ -314,21 +318,24 @@ def sales_velocity(sales: DataFrame, latest: DataFrame, as_of: str = "2026-04-01
     pair has no stock observation.
 
     The date filter reaches the scan, sales are reduced to one row per key
-    with a map-side partial aggregate, and the stock side is already one row
-    per key, so the full outer join pairs one row with one row. Pairs with
+    with a map-side partial aggregate, as is the stock side, so the full
+    outer join pairs one row with one row on the aggregates' partitioning. Pairs with
     stock but no recent sales keep zero rates.
     """
     keys = ["store_key", "product_key"]
     end = as_date(as_of)
-    recent = sales.where((F.col("date_key") >= F.date_sub(end, long_days))
-                         & (F.col("date_key") < end))
+    recent = unique_sales(sales.where((F.col("date_key") >= F.date_sub(end, long_days))
+                                      & (F.col("date_key") < end)))
     short = F.col("date_key") >= F.date_sub(end, short_days)
     sold = recent.groupBy(*keys).agg(
         F.sum(F.when(short, F.col("quantity")).otherwise(0)).cast("bigint").alias("units_short"),
         F.sum("quantity").cast("bigint").alias("units_long"),
         F.max("date_key").alias("last_sale_date"))
-    stock = latest.select(*keys, F.col("quantity_on_hand").alias("stock_on_hand"),
-                          "reorder_point")
+    stock = (inventory.groupBy(*keys)
+             .agg(F.max_by(F.struct("quantity_on_hand", "reorder_point"),
+                           F.struct("last_updated", "inventory_id")).alias("r"))
+             .select(*keys, F.col("r.quantity_on_hand").alias("stock_on_hand"),
+                     F.col("r.reorder_point").alias("reorder_point")))
     both = sold.join(stock, keys, "full")
     units_short = F.coalesce(F.col("units_short"), F.lit(0).cast("bigint"))
     units_long = F.coalesce(F.col("units_long"), F.lit(0).cast("bigint"))

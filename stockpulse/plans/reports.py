@@ -207,4 +207,4 @@ def store_abc_classes(spark: SparkSession, root: str) -> DataFrame:
 def sales_velocity(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE) -> DataFrame:
     """Seven- and thirty-day sales rates and days of supply per store and product."""
     w = Warehouse(spark, root)
-    return K.sales_velocity(w.sales, K.latest_inventory(w.inventory_stored), as_of)
+    return K.sales_velocity(w.sales_stored, w.inventory_stored, as_of)
