@@ -87,10 +87,13 @@ def dense_rank_desc(df: DataFrame, value: str, name: str, partitions: int | None
     in the same partition), ranked locally, and each partition's local ranks are
     shifted by the number of distinct values in the partitions before it. The
     shift table has one row per partition, so its broadcast is bounded by the
-    partition count.
+    partition count. The rows ranked here are per-key aggregates, so by default
+    the partition count is the shuffle setting capped at the task slots: one
+    wave, however large the shuffle setting is for the fact tables.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                          max(1, spark.sparkContext.defaultParallelism))
     order = F.col(value).desc_nulls_last()
     ranged = df.repartitionByRange(n, order).withColumn("_rank_part", F.spark_partition_id())
     local = ranged.withColumn(

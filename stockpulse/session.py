@@ -42,6 +42,28 @@ def build_session(master: str | None = None, app_name: str = "stockpulse",
     return spark
 
 
+def sizing_conf(input_bytes: int, task_slots: int, shuffle_fraction: float = 0.3,
+                partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition sizes for a cluster reading ``input_bytes`` of Parquet.
+
+    Scan splits are ``partition_bytes`` each. The initial shuffle partition
+    count is sized so the shuffled share of the input (``shuffle_fraction``,
+    what remains after column pruning and map-side partial aggregation) comes to
+    about ``partition_bytes`` per partition, and never below two waves of task
+    slots; adaptive execution then coalesces small partitions toward the same
+    size and splits skewed join partitions. At 100 TB this gives scan tasks of
+    256 MiB and about 112,000 initial shuffle partitions.
+    """
+    shuffle_bytes = int(input_bytes * shuffle_fraction)
+    partitions = max(2 * task_slots, -(-shuffle_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Apply the settings that can change on a running session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -131,3 +131,12 @@ def test_abc_equals_plain_python(spark, seed):
     got = {(r.store_key, r.product_key): (r.revenue_rank, r.abc_class)
            for r in K.store_abc_classes(sales).collect()}
     assert got == _abc_plain([(r[3], r[2], r[5]) for r in rows])
+
+
+def test_sizing_for_large_inputs():
+    from stockpulse.session import sizing_conf
+    conf = sizing_conf(100 * 10**12, task_slots=8000)
+    assert conf["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
+    assert int(conf["spark.sql.shuffle.partitions"]) == -(-30 * 10**12 // (256 << 20))
+    small = sizing_conf(10**6, task_slots=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
