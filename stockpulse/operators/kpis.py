@@ -348,3 +348,30 @@ def sales_velocity(sales: DataFrame, inventory: DataFrame, as_of: str = "2026-04
         rate_long.alias(f"daily_rate_{long_days}d"),
         "last_sale_date", "stock_on_hand", "reorder_point",
         F.try_divide(on_hand, F.when(rate_long > 0, rate_long)).alias("days_of_supply"))
+
+
+def stock_availability(daily: DataFrame) -> DataFrame:
+    """In-stock rate per (store, product) over the days with a stock reading.
+
+    ``daily`` is the output of :func:`daily_stock_turnover`. A day counts as
+    out of stock when its closing stock is zero or below, and as low when it
+    is at or below the reorder point. Units sold on out-of-stock days are sales
+    recorded on a day that closed with no stock. Days without a reading are
+    left out of the day counts but their units count toward ``units_sold``.
+    The aggregate is keyed by a prefix of the daily table's keys and reduced
+    map-side before its shuffle.
+    """
+    read = F.col("closing_stock").isNotNull()
+    out = read & (F.col("closing_stock") <= 0)
+    low = read & (F.col("closing_stock") <= F.col("reorder_point"))
+    agg = daily.groupBy("store_key", "product_key").agg(
+        F.count_if(read).alias("days_observed"),
+        F.count_if(out).alias("out_of_stock_days"),
+        F.count_if(low).alias("low_stock_days"),
+        F.sum("units_sold").cast("bigint").alias("units_sold"),
+        F.sum(F.when(out, F.col("units_sold")).otherwise(0)).cast("bigint")
+        .alias("units_sold_out_of_stock"),
+        F.min(F.when(read, F.col("date_key"))).alias("first_reading_date"),
+        F.max(F.when(read, F.col("date_key"))).alias("last_reading_date"))
+    return agg.select(
+        "*", (F.lit(1.0) - ratio("out_of_stock_days", "days_observed")).alias("in_stock_rate"))

@@ -208,3 +208,9 @@ def sales_velocity(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE) ->
     """Seven- and thirty-day sales rates and days of supply per store and product."""
     w = Warehouse(spark, root)
     return K.sales_velocity(w.sales_stored, w.inventory_stored, as_of)
+
+
+def stock_availability(spark: SparkSession, root: str) -> DataFrame:
+    """In-stock rate, out-of-stock and low-stock days per store and product."""
+    w = Warehouse(spark, root)
+    return K.stock_availability(K.daily_stock_turnover(w.sales, w.inventory))

@@ -140,3 +140,17 @@ def test_sizing_for_large_inputs():
     assert int(conf["spark.sql.shuffle.partitions"]) == -(-30 * 10**12 // (256 << 20))
     small = sizing_conf(10**6, task_slots=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_stock_availability_edges(spark, tables):
+    sales, inventory = tables
+    from stockpulse.sources.warehouse import unique_inventory, unique_sales
+    daily = K.daily_stock_turnover(unique_sales(sales), unique_inventory(inventory))
+    rows = _by(K.stock_availability(daily).collect(), "store_key", "product_key")
+    p1 = rows[("S1", "P1")]
+    assert (p1.days_observed, p1.out_of_stock_days, p1.in_stock_rate) == (1, 0, 1.0)
+    p2 = rows[("S1", "P2")]
+    assert (p2.days_observed, p2.out_of_stock_days, p2.low_stock_days) == (1, 1, 1)
+    assert (p2.units_sold, p2.units_sold_out_of_stock, p2.in_stock_rate) == (12, 0, 0.0)
+    p3 = rows[("S1", "P3")]
+    assert (p3.days_observed, p3.units_sold, p3.in_stock_rate) == (0, 2, None)
