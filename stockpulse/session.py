@@ -12,10 +12,15 @@ from pyspark.sql import SparkSession
 # adaptive execution for runtime re-planning, skew-join splitting and
 # partition coalescing. Streaming status rows add up the progress of every
 # micro-batch of a run, so a query keeps the progress of up to 1,000 batches
-# (Spark keeps 100 by default).
+# (Spark keeps 100 by default). Streaming state (de-duplication keys for hours
+# of messages, window aggregates per store and product) lives in RocksDB rather
+# than on the executor heap, and each micro-batch checkpoints only its changes.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.numRecentProgressUpdates": "1000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
