@@ -1,5 +1,5 @@
 """The top sales windows paired with stock windows equal the plain all-pairs
-join, sort and limit on hand-made windows with a busy key."""
+join, sort and limit on windows made up for the test, with a busy key."""
 
 from __future__ import annotations
 

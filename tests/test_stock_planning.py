@@ -1,4 +1,4 @@
-"""Stock planning reports on small hand-made tables with edge cases, and the
+"""Stock planning reports on small tables made up for the tests, with edge cases, and the
 ABC classes against a plain Python computation on random data."""
 
 from __future__ import annotations
