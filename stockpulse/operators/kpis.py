@@ -375,3 +375,40 @@ def stock_availability(daily: DataFrame) -> DataFrame:
         F.max(F.when(read, F.col("date_key"))).alias("last_reading_date"))
     return agg.select(
         "*", (F.lit(1.0) - ratio("out_of_stock_days", "days_observed")).alias("in_stock_rate"))
+
+
+def restock_recency(inventory: DataFrame, as_of: str = "2026-04-01") -> DataFrame:
+    """Restocks and stock age per (store, product) from the stock observations.
+
+    ``inventory`` must already hold one row per observation. Observations are
+    ordered by ``last_updated`` then ``inventory_id`` within each store and
+    product (those without a time are left out); a restock is an observation
+    whose stock on hand is above the one before it. The result gives the
+    number of observations and restocks, the newest stock on hand, the times
+    of the newest observation and restock, and whole days from each to
+    ``as_of``.
+
+    The previous observation comes from the bucketed lag of
+    :func:`stockpulse.operators.sequence.framed`, so a store and product
+    holding a large share of the rows is spread over time buckets instead of
+    one ordered task; the per-key totals are reduced map-side.
+    """
+    from stockpulse.operators import sequence
+    keys = ["store_key", "product_key"]
+    order = ["last_updated", "inventory_id"]
+    timed = inventory.where(F.col("last_updated").isNotNull()).select(
+        *keys, "inventory_id", "last_updated", "quantity_on_hand")
+    seq = sequence.framed(timed, keys, order, "last_updated", 1,
+                          lambda w: {"_prev": F.lag("quantity_on_hand").over(w)})
+    restock = F.col("quantity_on_hand") > F.col("_prev")
+    agg = seq.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count_if(restock).alias("restocks"),
+        F.max_by(F.col("quantity_on_hand"), F.struct(*order)).alias("stock_on_hand"),
+        F.max("last_updated").alias("last_observation_time"),
+        F.max(F.when(restock, F.col("last_updated"))).alias("last_restock_time"))
+    day = as_date(as_of)
+    return agg.select(
+        "*",
+        F.datediff(day, F.to_date("last_observation_time")).alias("days_since_observation"),
+        F.datediff(day, F.to_date("last_restock_time")).alias("days_since_restock"))

@@ -214,3 +214,8 @@ def stock_availability(spark: SparkSession, root: str) -> DataFrame:
     """In-stock rate, out-of-stock and low-stock days per store and product."""
     w = Warehouse(spark, root)
     return K.stock_availability(K.daily_stock_turnover(w.sales, w.inventory))
+
+
+def restock_recency(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE) -> DataFrame:
+    """Restock count, newest restock and days since it per store and product."""
+    return K.restock_recency(Warehouse(spark, root).inventory, as_of)

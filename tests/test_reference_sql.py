@@ -27,6 +27,7 @@ KEYS = {
     "store_abc_classes": ["store_key", "product_key"],
     "sales_velocity": ["store_key", "product_key"],
     "stock_availability": ["store_key", "product_key"],
+    "restock_recency": ["store_key", "product_key"],
 }
 # Ordered reports are compared row by row.
 ORDERED = {"top_sellers_today", "job_status", "stock_exceptions", "latest_sales_windows",

@@ -154,3 +154,32 @@ def test_stock_availability_edges(spark, tables):
     assert (p2.units_sold, p2.units_sold_out_of_stock, p2.in_stock_rate) == (12, 0, 0.0)
     p3 = rows[("S1", "P3")]
     assert (p3.days_observed, p3.units_sold, p3.in_stock_rate) == (0, 2, None)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_restock_recency_equals_plain_python(spark, seed):
+    rnd = random.Random(seed)
+    base = T(2026, 3, 28)
+    rows = []
+    for i in range(500):
+        # Store S1 with product P1 is busy and its readings span many hour buckets.
+        key = ("S1", "P1") if rnd.random() < 0.7 else (f"S{rnd.randrange(2, 4)}", "P2")
+        when = base + dt.timedelta(minutes=rnd.randrange(0, 600))   # repeated times make ties
+        when = None if rnd.random() < 0.02 else when                  # readings without a time
+        rows.append((f"i{i:03d}", when.date() if when else None, key[1], key[0],
+                     rnd.randrange(-2, 30), 5, 0, when))
+    inventory = spark.createDataFrame(rows, INVENTORY)
+    got = {(r.store_key, r.product_key): (r.observations, r.restocks, r.stock_on_hand,
+                                          r.last_restock_time, r.days_since_observation)
+           for r in K.restock_recency(inventory, "2026-04-01").collect()}
+    want = {}
+    per = {}
+    for iid, _, product, store, qoh, _, _, when in rows:
+        if when is not None:
+            per.setdefault((store, product), []).append((when, iid, qoh))
+    for key, seq in per.items():
+        seq.sort()
+        restocks = [t for (t, _, q), (_, _, p) in zip(seq[1:], seq) if q > p]
+        want[key] = (len(seq), len(restocks), seq[-1][2], max(restocks) if restocks else None,
+                     (D(2026, 4, 1) - seq[-1][0].date()).days)
+    assert got == want
