@@ -197,11 +197,10 @@ def top_products_with_stock(sales_metrics: DataFrame, stock_metrics: DataFrame,
     Pairs are not all built. Every sales window that has a stock window and a
     product gives at least one pair, and pairs are ordered by their sales window
     first, so the first k pairs come from the first k such sales windows: those
-    are picked with a distributed top-k before the join. Within a sales window
-    pairs run newest stock window first, so only the k newest stock windows of
-    each chosen store and product can appear; the stock side is cut to those
-    (a per-key limit Spark applies before its shuffle), and the join yields at
-    most k * k pairs however many windows a busy key has.
+    are picked with a distributed top-k before the join. The k chosen windows
+    are broadcast, so the stock windows are not shuffled; each stock window
+    meets at most k sales windows, and the pairs stream into a top-k of size k
+    per task, so nothing larger than k rows is held anywhere.
     """
     keys = ["store_id", "product_id"]
     recent = (sales_metrics.where(F.col("window_start") >= as_timestamp(as_of) - F.expr("INTERVAL 1 DAY"))
@@ -215,11 +214,7 @@ def top_products_with_stock(sales_metrics: DataFrame, stock_metrics: DataFrame,
              F.col("store_id").asc_nulls_last(), F.col("product_id").asc_nulls_last()]
     top = (recent.join(stocked, keys, "left_semi").join(sku, "product_id")
            .orderBy(*order).limit(k))
-    newest = Window.partitionBy(*keys).orderBy(F.desc("stock_window_start"))
-    stock_top = (stock.join(F.broadcast(top.select(*keys)), keys, "left_semi")
-                 .withColumn("_n", F.row_number().over(newest))
-                 .where(F.col("_n") <= k).drop("_n"))
-    pairs = top.join(stock_top, keys)
+    pairs = stock.join(F.broadcast(top), keys)
     return (pairs.orderBy(*order, F.desc("stock_window_start"))
             .select("product_name", "category", "store_id", "product_id", "sales_window_start",
                     "total_revenue", "transaction_count", "stock_window_start", "latest_stock",
