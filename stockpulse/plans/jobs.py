@@ -20,18 +20,26 @@ from stockpulse.streaming import jobs as S
 
 
 def unified_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Both main topics as one stream: producer-form sales and movements into window metrics, one
+    alert feed, a tagged audit log and dead letters."""
     return S.unified_stream_job(spark, root, run_dir(spark, "unified_stream_job"))
 
 
 def sales_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot-form sales into window metrics, anomaly scores and spike alerts (last ten amounts
+    per key kept across micro-batches) and an audit log."""
     return S.sales_stream_job(spark, root, run_dir(spark, "sales_stream_job"))
 
 
 def inventory_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stock level snapshots into window metrics, stock alerts (previous level per key kept across
+    micro-batches), turnover windows and an audit log."""
     return S.inventory_stream_job(spark, root, run_dir(spark, "inventory_stream_job"))
 
 
 def warehouse_topic_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Compact-form sales and stock messages appended to warehouse fact tables; unparseable
+    messages go to a dead-letter table."""
     return S.warehouse_topic_ingest(spark, root, run_dir(spark, "warehouse_topic_ingest"))
 
 

@@ -17,25 +17,34 @@ MODEL_VERSION = "1.0.0"
 
 
 def daily_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold per product, store and day with catalog attributes: the demand model's training
+    grain."""
     w = Warehouse(spark, root)
     return FE.daily_demand(w.sales, w.products, w.stores)
 
 
 def demand_features(spark: SparkSession, root: str) -> DataFrame:
+    """Lagged and rolling demand, calendar and price features per product, store and day."""
     return FE.demand_features(daily_demand(spark, root))
 
 
 def stock_features(spark: SparkSession, root: str) -> DataFrame:
+    """Stock and sales aggregates per store and product (mean, spread and low share of stock;
+    units and sales), without pairing rows."""
     w = Warehouse(spark, root)
     return FE.stock_features(w.inventory, w.sales)
 
 
 def train_demand_model(spark: SparkSession, root: str) -> DataFrame:
+    """Trains the random-forest demand model on demand features and returns its held-out
+    predictions."""
     trained = M.train_demand_model(write_table(demand_features(spark, root), "demand_features"))
     return trained.test_predictions
 
 
 def stock_model_training(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Trains the gradient-boosted stock-level model on stock features, saves it and returns its
+    held-out predictions."""
     trained = M.train_stock_model(write_table(stock_features(spark, root), "stock_features"))
     base = out or run_dir(spark, "models")
     M.save_model(trained.model, f"{base}/stock_model")
@@ -101,6 +110,8 @@ def demand_training_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE
 
 def reorder_plan(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE,
                  lead_days: int = 2) -> DataFrame:
+    """Safety stock, reorder point and order quantity per store and product from the next seven
+    days of forecasts and the newest stock."""
     w = Warehouse(spark, root)
     latest = K.latest_inventory(w.inventory_stored)
     return M.reorder_plan(w.predictions, latest, as_of, lead_days)
