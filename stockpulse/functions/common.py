@@ -7,6 +7,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockpulse.session import cut_lineage
+
 # Alert severities, least to most severe; sorting uses this rank, not the text.
 SEVERITY_ORDER = ("INFO", "LOW", "MEDIUM", "HIGH", "CRITICAL")
 
@@ -87,17 +89,15 @@ def dense_rank_desc(df: DataFrame, value: str, name: str, partitions: int | None
     in the same partition), ranked locally, and each partition's local ranks are
     shifted by the number of distinct values in the partitions before it. The
     shift table has one row per partition, so its broadcast is bounded by the
-    partition count. The rows ranked here are per-key aggregates, so by default
-    the partition count is the shuffle setting capped at the task slots: one
-    wave, however large the shuffle setting is for the fact tables.
+    partition count. Range boundaries come from a sample and differ each time the
+    partitioning is planned, so the locally ranked rows are stored once, and both
+    the shifts and the result are read from that copy.
     """
-    spark = df.sparkSession
-    n = partitions or min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                          max(1, spark.sparkContext.defaultParallelism))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(value).desc_nulls_last()
     ranged = df.repartitionByRange(n, order).withColumn("_rank_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local_rank", F.dense_rank().over(Window.partitionBy("_rank_part").orderBy(order)))
+    local = cut_lineage(ranged.withColumn(
+        "_local_rank", F.dense_rank().over(Window.partitionBy("_rank_part").orderBy(order))))
     sizes = local.groupBy("_rank_part").agg(F.max("_local_rank").alias("_distinct"))
     before = Window.orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = sizes.select("_rank_part", F.coalesce(F.sum("_distinct").over(before), F.lit(0))

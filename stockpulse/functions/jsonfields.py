@@ -18,6 +18,8 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # Leading whitespace allowed before a JSON value.
 _JSON_SPACE = " \t\r\n"
 
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+
 
 def payload_text(value: Column | str) -> Column:
     """Message value as UTF-8 text; invalid byte sequences are replaced."""
@@ -91,23 +93,32 @@ def number_text(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "string")
 
 
+def number_literal(text_col: Column, v: Column, name: str) -> Column:
+    """The digits of a top-level number as written in the payload."""
+    written = F.regexp_extract_all(text_col, F.lit(f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    value = F.try_variant_get(v, f"$.{name}", "double")
+    return F.get(F.filter(written, lambda digits: digits.try_cast("double") == value), F.lit(0))
+
+
 def literal_text(text_col: Column, v: Column, name: str) -> Column:
     """A top-level field as text, numbers exactly as written in the payload.
 
     The variant keeps a number's value, not its spelling (``7.0`` reads back as
-    ``7``), so a number's literal is taken from the raw text after its key.
+    ``7``), so a number's literal is taken from the raw text after its key. Nested
+    objects may use the same key; only a literal with the top-level value counts.
     """
     t = json_type(v, name)
     numeric = t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
-    literal = F.regexp_extract(text_col, f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+    literal = number_literal(text_col, v, name)
     return (F.when(t.isNull() | (t == "VOID"), F.lit(None).cast("string"))
             .when(numeric, literal)
             .otherwise(F.try_variant_get(v, f"$.{name}", "string")))
 
 
 def iso_time(text_col: Column) -> Column:
-    """ISO-8601 date-time text without zone, read as UTC; NULL when unparseable."""
-    return F.try_to_timestamp(text_col)
+    """ISO-8601 date-time text without zone, read as UTC; any other text is NULL,
+    also a date alone, a time alone and a time with a zone."""
+    return F.when(text_col.rlike(_ISO_TIME), F.try_to_timestamp(text_col))
 
 
 def timestamp(v: Column, name: str) -> Column:

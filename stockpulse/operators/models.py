@@ -241,13 +241,17 @@ def reorder_plan(predictions: DataFrame, latest_stock: DataFrame, as_of="2026-04
     keys = ["store_key", "product_key"]
     start = as_date(as_of)
     d = (predictions.where((F.col("date_key") >= start) & (F.col("date_key") <= F.date_add(start, 6)))
-         .groupBy(*keys).agg(F.avg("predicted_demand").cast("double").alias("avg_daily_demand")))
+         .groupBy(*keys).agg(F.sum("predicted_demand").cast("double").alias("_total"),
+                             F.count("predicted_demand").alias("_days")))
+    # Every figure is a multiple of the exact sum, divided last, so that a whole number
+    # of units stays whole.
+    d = d.withColumn("avg_daily_demand", F.try_divide("_total", "_days"))
     df = d.join(latest_stock.select(*keys, F.col("quantity_on_hand").alias("current_stock")),
                 keys)
     dd = F.col("avg_daily_demand")
     safety = dd * safety_days
     rop = dd * buffer * lead_days + safety
-    upto = dd * max_days
+    upto = F.try_divide(F.col("_total") * max_days, F.col("_days"))
     need = F.ceil(upto - F.col("current_stock"))
     qty = F.when((F.col("current_stock") <= rop) & (need > 0), need).otherwise(F.lit(0))
     return df.select(*keys, "avg_daily_demand", "current_stock", safety.alias("safety_stock"),

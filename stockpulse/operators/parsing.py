@@ -47,12 +47,10 @@ _KEEP = "_keep"
 def dedupe_messages(df: DataFrame) -> DataFrame:
     """Keep one row per (topic, partition, offset).
 
-    On a stream the state is bounded by a watermark on the broker time; copies
-    of a message carry the same broker time.
+    A stream passes through: its copies are left out where its messages are stored
+    (``PipelineRun.append_messages``), so that no message is lost for being late.
     """
-    if df.isStreaming:
-        return df.dropDuplicatesWithinWatermark(MESSAGE_ID)
-    return df.dropDuplicates(MESSAGE_ID)
+    return df if df.isStreaming else df.dropDuplicates(MESSAGE_ID)
 
 
 def with_payload(messages: DataFrame, topics) -> DataFrame:
@@ -204,8 +202,9 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     cols = [*_envelope_cols(), text.alias("raw_value"), reason.alias("parse_error"),
             _broker_time()]
     not_object = ~F.coalesce(J.is_json_object(text, _v()), F.lit(False))
-    return (select_objects(messages, MAIN_TOPICS, cols, not_object, objects_only=False)
-            .drop("broker_timestamp"))
+    found = select_objects(messages, MAIN_TOPICS, cols, not_object, objects_only=False)
+    # A stream keeps the broker time, by which its messages are stored.
+    return found if found.isStreaming else found.drop("broker_timestamp")
 
 
 def required_field_filter(messages: DataFrame) -> DataFrame:
@@ -253,10 +252,14 @@ def validate_sales(messages: DataFrame) -> DataFrame:
     q = J.try_whole_long(v, "quantity")
     p = J.number(v, "unit_price")
     t = J.number(v, "total_amount")
+    exact_price = J.decimal(v, "unit_price", "decimal(16,6)")
+    exact_total = J.decimal(v, "total_amount", "decimal(16,6)")
     checks = _field_checks(v, SALE_RULES) + [
         (q <= 0, "bad_quantity"),
         (p <= 0, "bad_unit_price"),
-        (F.abs(t - q * p) > 0.01, "total_mismatch"),
+        # Cents are compared exactly; amounts too large for that, as floating point.
+        (F.coalesce(F.abs(exact_total - q * exact_price) > F.lit("0.01").cast("decimal(3,2)"),
+                    F.abs(t - q * p) > 0.01), "total_mismatch"),
     ]
     err = _first_failure(checks)
     cols = [*_envelope_cols(), err.isNull().alias("is_valid"), err.alias("error")]
@@ -305,10 +308,11 @@ def compact_sale_facts(messages: DataFrame) -> DataFrame:
     """Compact-form sales (a ``sale_id`` and a ``price`` key) as sales fact rows.
 
     Compact messages carry one price and no customer: revenue and profit are
-    the price, cost is 0, the customer is '' and payment is 'cash'.
+    the price, cost is 0, the customer is '' and payment is 'cash'. A price that
+    the fact table cannot hold leaves revenue and profit NULL.
     """
     v = _v()
-    price = F.round(J.decimal(v, "price"), 2).cast("decimal(10,2)")
+    price = F.round(J.decimal(v, "price"), 2).try_cast("decimal(10,2)")
     ts = J.timestamp(v, "timestamp")
     cols = [*_envelope_cols(),
             J.text(v, "sale_id").alias("sale_id"),

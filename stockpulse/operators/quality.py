@@ -241,12 +241,12 @@ def late_arrival_report(messages: DataFrame, late_after: float = 60) -> DataFram
     text = J.payload_text(F.col("value"))
     v = J.parse_payload(text)
     obj = J.is_json_object(text, v)
-    # The payload time is the first of these keys present in the object.
-    first = F.coalesce(*[F.when(J.has_key(v, k), J.timestamp(v, k))
-                         for k in ("timestamp", "sale_timestamp", "update_timestamp")])
-    present = F.coalesce(*[F.when(J.has_key(v, k), F.lit(k))
-                           for k in ("timestamp", "sale_timestamp", "update_timestamp")])
-    payload_time = F.when(obj & present.isNotNull(), first)
+    # The payload time is the first of these keys present in the object, NULL if that
+    # one is unreadable.
+    first = (F.when(J.has_key(v, "timestamp"), J.timestamp(v, "timestamp"))
+             .when(J.has_key(v, "sale_timestamp"), J.timestamp(v, "sale_timestamp"))
+             .otherwise(J.timestamp(v, "update_timestamp")))
+    payload_time = F.when(obj, first)
     df = messages.select("topic", "partition", "offset", F.col("timestamp").alias("broker"),
                          payload_time.alias("payload_time"))
     df = dedupe_messages(df)

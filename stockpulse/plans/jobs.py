@@ -76,21 +76,26 @@ def raw_sales_retention(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, day
                         out: str | None = None) -> DataFrame:
     """Expire raw sales older than ``days`` before the day of ``as_of``.
 
-    Expired rows are written to the archive first; only then the live table is
-    rewritten without them, so a failure between the two steps loses nothing.
-    Rerunning with the same inputs gives the same archive and live table.
+    Expired rows are added to the archive first, whole and each once; only then is the
+    live table rewritten with the rows that the archive does not hold, so a failure
+    between the two steps loses nothing. Later runs in the same folder add to the archive.
     """
     sales = P.normalize_sales(Warehouse(spark, root).messages)
     cutoff = F.date_trunc("day", as_timestamp(as_of)) - F.expr(f"INTERVAL {days} DAYS")
-    marked = sales.select("topic", "partition", "offset", F.col("sale_id").alias("transaction_id"),
-                          "sale_timestamp",
-                          F.coalesce(F.col("sale_timestamp") < cutoff, F.lit(False))
-                          .alias("expired"))
+    marked = sales.withColumnRenamed("sale_id", "transaction_id").withColumn(
+        "expired", F.coalesce(F.col("sale_timestamp") < cutoff, F.lit(False)))
     base = out or run_dir(spark, "raw_sales_retention")
     stored = write_table(marked, "retention", f"{base}/_marked")
-    stored.where("expired").write.mode("overwrite").parquet(f"{base}/archive")
-    stored.where("not expired").write.mode("overwrite").parquet(f"{base}/live")
-    return stored
+    archive, expired = f"{base}/archive", stored.where("expired")
+    # Appending nothing creates the archive on the first run.
+    expired.limit(0).write.mode("append").parquet(archive)
+    archived = spark.read.parquet(archive).select(*P.MESSAGE_ID)
+    expired.join(archived, P.MESSAGE_ID, "left_anti").select(stored.columns) \
+        .write.mode("append").parquet(archive)
+    archived = spark.read.parquet(archive).select(*P.MESSAGE_ID)
+    stored.join(archived, P.MESSAGE_ID, "left_anti").select(stored.columns) \
+        .write.mode("overwrite").parquet(f"{base}/live")
+    return stored.select(*P.MESSAGE_ID, "transaction_id", "sale_timestamp", "expired")
 
 
 def data_quality_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, max_lag: float = 300,
@@ -103,7 +108,8 @@ def data_quality_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, max_la
     comp = Q.check_completeness(sales, w.stores, as_of)
     cons = Q.check_consistency(sales, as_of)
     rows = (fresh.select(F.lit("freshness").alias("check_name"),
-                         F.floor("data_lag_seconds").cast("bigint").alias("measured"), "passed",
+                         F.floor("data_lag_seconds").cast("bigint").alias("measured"),
+                         F.coalesce(F.floor("data_lag_seconds") <= max_lag, F.lit(False)).alias("passed"),
                          F.lit(1).alias("ord"))
             .unionByName(comp.agg(F.count_if("missing").alias("measured"))
                          .select(F.lit("completeness").alias("check_name"), "measured",

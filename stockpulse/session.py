@@ -72,6 +72,8 @@ def sizing_conf(input_bytes: int, task_slots: int, shuffle_fraction: float = 0.3
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Apply the settings that can change on a running session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # An object that repeats a key is still an object; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -108,7 +108,7 @@ def unified_stream_job(spark: SparkSession, source: str, run_root: str) -> DataF
     window metrics, one alert feed, a tagged audit log and dead letters."""
     run = PipelineRun(spark, run_root, "unified_stream_job")
     routed = P.route_main_topics(envelope_stream(spark, source))
-    run.append_table(routed, "routed")
+    run.append_messages(routed, "routed")
     r = run.read_stream("routed", routed.schema)
     sales, moves = P.sales_of(r), P.movements_of(r)
     with run.together():
@@ -128,7 +128,7 @@ def sales_stream_job(spark: SparkSession, source: str, run_root: str, z: float =
     (last ten amounts per key kept across micro-batches) and an audit log."""
     run = PipelineRun(spark, run_root, "sales_stream_job")
     sales = P.snapshot_sales(envelope_stream(spark, source))
-    run.append_table(sales, "sales")
+    run.append_messages(sales, "sales")
     s = run.read_stream("sales", sales.schema)
     keep = 10
     order = ["sale_timestamp", "sale_id", "partition", "offset"]
@@ -159,7 +159,7 @@ def inventory_stream_job(spark: SparkSession, source: str, run_root: str) -> Dat
     per key kept across micro-batches), turnover windows and an audit log."""
     run = PipelineRun(spark, run_root, "inventory_stream_job")
     levels = P.stock_snapshots(envelope_stream(spark, source))
-    run.append_table(levels, "levels")
+    run.append_messages(levels, "levels")
     lv = run.read_stream("levels", levels.schema)
     order = ["update_timestamp", "inventory_id", "partition", "offset"]
     alerts = ScoredBatches(KeyedTail(run.path("state", "stock_alerts"), KEYS, order, 1),
@@ -208,19 +208,24 @@ class LedgerState:
             tagged = rows.crossJoin(F.broadcast(watermark))
             late = tagged.where(F.col("event_time") < cut).drop("wm")
             rows = tagged.where(F.col("wm").isNull() | (F.col("event_time") >= cut)).drop("wm")
-            # The stored level enters each key as an opening row placed first.
-            opening = prev.select(
+            # The stored level enters each key as an opening row placed first: no row that
+            # is still applied has an earlier time.
+            opening = prev.crossJoin(F.broadcast(watermark)).select(
                 F.lit("state").alias("topic"), F.lit(-1).alias("partition"),
                 F.lit(-1).cast("bigint").alias("offset"), F.lit("").alias("event_id"),
-                *KEYS, F.col("last_time").alias("event_time"), F.lit(0).alias("change"),
-                F.col("level").cast("int").alias("previous_quantity"), F.lit(0).alias("_seq"))
-            rows = opening.unionByName(rows.select(opening.columns))
+                *KEYS, F.least("last_time", cut).alias("event_time"), F.lit(0).alias("change"),
+                F.col("level").cast("int").alias("previous_quantity"), F.lit(0).alias("_seq"),
+                F.col("last_time").alias("_seen"))
+            rows = opening.unionByName(rows.withColumn("_seen", F.col("event_time"))
+                                       .select(opening.columns))
+        else:
+            rows = rows.withColumn("_seen", F.col("event_time"))
         out = sequence.clamped_running_level(rows, KEYS, order, "event_time", "change",
                                              "previous_quantity", "level")
         levels = out.where(F.col("_seq") == 1)
         newest = out.groupBy(*KEYS).agg(
             F.max_by(F.col("level"), F.struct(*order)).alias("level"),
-            F.max("event_time").alias("last_time"))
+            F.max("_seen").alias("last_time"))
         newest.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
         return levels.select(*LEDGER_COLUMNS), late.select("event_id", *KEYS, "event_time")
 
@@ -231,7 +236,7 @@ def stock_ledger_stream(spark: SparkSession, source: str, run_root: str) -> Data
     kept per key across micro-batches and late rows counted."""
     run = PipelineRun(spark, run_root, "stock_ledger_stream")
     routed = P.route_main_topics(envelope_stream(spark, source))
-    run.append_table(routed, "routed")
+    run.append_messages(routed, "routed")
     r = run.read_stream("routed", routed.schema)
     state = LedgerState(run.path("state", "ledger"))
     cache = {}
@@ -264,8 +269,8 @@ def warehouse_topic_ingest(spark: SparkSession, source: str, run_root: str) -> D
     run = PipelineRun(spark, run_root, "warehouse_topic_ingest")
     env = envelope_stream(spark, source)
     with run.together():
-        run.append_table(P.compact_sale_facts(env), "fact_sales")
-        run.append_table(P.compact_stock_facts(env), "fact_inventory")
-        run.append_table(P.dead_letters(env), "dead_letters")
+        run.append_messages(P.compact_sale_facts(env), "fact_sales")
+        run.append_messages(P.compact_stock_facts(env), "fact_inventory")
+        run.append_messages(P.dead_letters(env), "dead_letters")
     run.write_status()
     return run.read("fact_sales").select(*SALES_FACT_COLUMNS)
