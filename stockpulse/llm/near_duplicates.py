@@ -40,6 +40,9 @@ COORDINATES = 64
 MIN_MATCHES = 34
 #: Documents of a posting list or cluster that are compared in one block.
 BLOCK = 1024
+#: Most cluster members whose ids are sent to every executor (some 50 bytes each) to pick
+#: their texts where they are read; more of them are joined by a shuffle.
+MAX_SENT_MEMBERS = 500_000
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -224,6 +227,8 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent:
 
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
     members = clusters.join(sizes, "component").withColumnRenamed("node", "doc_id")
+    if clusters.count() <= MAX_SENT_MEMBERS:
+        members = F.broadcast(members)
     texts = docs.select("doc_id", "text").join(members, "doc_id")
     sets = texts.select("doc_id", "component", "size", F.pandas_udf(shingles, "array<bigint>")(
         F.col("text").cast("binary")).alias("shingles"))

@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Distinct words whose tokens a worker remembers before it starts afresh.
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 250_000
 #: Texts that are split into words together.
 TEXTS_AT_ONCE = 200
+#: Marks that end a word; tokens never span a letter and one of these.
+_MARKS = ".,;:!?%&$#*|()"
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _UNEVEN_SPACE = re.compile(r" (?=\s|$)")
 
@@ -39,23 +41,30 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
         self.line_end = np.array(self.tokenizer.encode("\n").ids, "<u4")
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the tokens of ``words``. Those without white space are encoded
-        together, one to a line, which is faster than each for itself."""
-        plain = [word for word in words if len(word.split()) == 1 and not word[-1].isspace()
-                 and not word[0].isspace()]
+    def _learn(self, words: set[str]) -> None:
+        """Remember the tokens of ``words``. A word of letters and the marks after it are
+        encoded apart, and words of letters together, one to a line, which is faster than
+        each for itself."""
+        marked = [(word, stem) for word in words if (stem := word.rstrip(_MARKS)).isalpha()]
+        plain = list({stem for _, stem in marked}.difference(self.known))
         for start in range(0, len(plain), 1000):
             part = plain[start:start + 1000]
             ids = np.frombuffer(self._encode([" " + "\n ".join(part)])[0], "<u4")
             ends = np.flatnonzero(ids == self.line_end)
             cuts = zip([0, *(ends + 1)], [*ends, len(ids)])
             self.known.update(zip(part, [ids[a:b].tobytes() for a, b in cuts]))
+        for word, stem in marked:
+            marks = word[len(stem):]
+            if marks not in self.marks:
+                self.marks[marks] = self._encode([marks])[0]
+            self.known[word] = self.known[stem] + self.marks[marks]
         other = [word for word in words if word not in self.known]
         self.known.update(zip(other, self._encode([" " + word for word in other])))
 
@@ -66,7 +75,7 @@ class WordTokens:
         new = set().union(*[words[1:] for words in split])
         if len(self.known) > MAX_REMEMBERED:
             self.known.clear()
-        self._learn(list(new.difference(self.known)))
+        self._learn(new.difference(self.known))
         known = self.known
         return [b"".join([first, *[known[word] for word in words[1:]]])
                 for first, words in zip(self._encode([words[0] for words in split]), split)]

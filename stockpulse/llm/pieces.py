@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Added to the lowest score for a character without a piece.
 UNKNOWN_PENALTY = -10.0
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 300_000
 
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -100,7 +100,7 @@ class PieceCoder:
         return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 
     def decode(self, ids) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids))[1:].decode("utf-8", "replace")
+        return b"".join(map(self.bytes_of.__getitem__, np.asarray(ids).tolist()))[1:].decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)

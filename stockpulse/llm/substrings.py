@@ -67,6 +67,19 @@ def _marked(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeats, first
 
 
+def _dealt(owners: np.ndarray, places: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Places on their way back to the texts they belong to, one row for each bucket of texts."""
+    if len(owners):
+        bucket = owners.view(np.uint64) % np.uint64(buckets)
+        order = np.lexsort((owners, bucket))
+        cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+        parts = np.split(order, cuts)
+        yield pa.RecordBatch.from_pydict({
+            "bucket": [int(bucket[part[0]]) for part in parts],
+            "owners": [owners[part].tobytes() for part in parts],
+            "places": [places[part].tobytes() for part in parts]})
+
+
 def _repeated(rows: DataFrame, hashed: Callable, buckets: int) -> DataFrame:
     """Places whose hash occurs more than once: ``key``, ``places`` (32-bit integers).
 
@@ -108,14 +121,7 @@ def _repeated(rows: DataFrame, hashed: Callable, buckets: int) -> DataFrame:
                 np.concatenate([np.frombuffer(part[i], kind) for part in parts])
                 for i, kind in enumerate((np.uint64, np.int64, np.int32, bool)))
             found = repeats | _marked(hashes)[0]
-            owners, places = owners[found], places[found]
-            if len(owners):
-                order = np.argsort(owners, kind="stable")
-                owners, places = owners[order], places[order]
-                cuts = np.flatnonzero(np.diff(owners)) + 1
-                yield pa.RecordBatch.from_pydict({
-                    "key": owners[np.concatenate([[0], cuts])],
-                    "places": [part.tobytes() for part in np.split(places, cuts)]})
+            yield from _dealt(owners[found], places[found], buckets)
 
         for batch in batches:
             for bucket, *part in zip(*[column.to_pylist() for column in batch.columns]):
@@ -126,13 +132,34 @@ def _repeated(rows: DataFrame, hashed: Callable, buckets: int) -> DataFrame:
         yield from finish()
 
     sent = rows.mapInArrow(send, "bucket bigint, hashes binary, owners binary, places binary, repeats binary")
-    met = sent.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
-        meet, "key bigint, places binary")
-    return met.groupBy("key").agg(F.collect_list("places").alias("places"))
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, parts = None, []
+
+        def finish() -> Iterator[pa.RecordBatch]:
+            if not parts:
+                return
+            owners, places = (np.concatenate([np.frombuffer(part[i], kind) for part in parts])
+                              for i, kind in enumerate((np.int64, np.int32)))
+            order = np.argsort(owners, kind="stable")
+            owners, places = owners[order], places[order]
+            cuts = np.flatnonzero(np.diff(owners)) + 1
+            yield pa.RecordBatch.from_pydict({
+                "key": owners[np.concatenate([[0], cuts])],
+                "places": [part.tobytes() for part in np.split(places, cuts)]})
+
+        for batch in batches:
+            for bucket, *part in zip(*[column.to_pylist() for column in batch.columns]):
+                if bucket != now:
+                    yield from finish()
+                    now, parts = bucket, []
+                parts.append(part)
+        yield from finish()
 
+    def by_bucket(rows: DataFrame) -> DataFrame:
+        return rows.repartition(buckets, "bucket").sortWithinPartitions("bucket")
 
-def _joined(places: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(places if places is not None else []), np.int32)
+    met = by_bucket(sent).mapInArrow(meet, "bucket bigint, owners binary, places binary")
+    return by_bucket(met).mapInArrow(gather, "key bigint, places binary")
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -150,15 +177,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, -(-size // BUCKET_BYTES))
     period, anchor = cover_for(length)
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"),
-                        F.col("text").cast("binary").alias("text"), F.struct("*").alias("row"))
-    texts = keyed.select("key", "text")
+    key = F.xxhash64("doc_id", "text").alias("key")
+    texts = docs.select(key, F.col("text").cast("binary").alias("text"))
 
-    def around(hashes: np.ndarray, anchors: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def around(hashes: np.ndarray, anchors: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Full windows that contain a repeated anchor."""
         windows = window_hashes(hashes, length)
         steps = np.zeros(len(hashes) + 2, np.int32)
-        at = np.unique(_joined(anchors))
+        at = np.unique(np.frombuffer(anchors, np.int32))
         np.add.at(steps, np.maximum(at - (period - 1), 0), 1)
         np.add.at(steps, at + 1, -1)
         starts = np.flatnonzero(np.cumsum(steps)[:len(windows)] > 0)
@@ -175,7 +201,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                 continue
             words = _WORD_AND_SPACE.findall(text)
             steps = np.zeros(len(words) + 1, np.int32)
-            starts = _joined(found)
+            starts = np.frombuffer(found, np.int32)
             np.add.at(steps, starts, 1)
             np.add.at(steps, starts + length, -1)
             keep = np.cumsum(steps[:-1]) == 0
@@ -185,6 +211,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
     cleaned = F.pandas_udf(clean, "text binary, n_words bigint, n_removed bigint")
-    found = keyed.join(windows, "key", "left").select("row", cleaned("text", "places").alias("c"))
+    found = (docs.select(key, F.struct("*").alias("row")).join(windows, "key", "left")
+             .select("row", cleaned(F.col("row.text").cast("binary"), "places").alias("c")))
     return found.select("row", F.struct(F.col("c.text").cast("string").alias("text"), "c.n_words",
                                         "c.n_removed").alias("cleaned"))
