@@ -42,7 +42,8 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur again."""
-    found = substrings.remove_repeated_passages(_documents(spark, sf_dir), length=35)
+    docs = _documents(spark, sf_dir).select("doc_id", "text")
+    found = substrings.remove_repeated_passages(docs, length=35)
     spaced = F.regexp_replace(F.coalesce("cleaned.text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
     return found.select("row.doc_id", "cleaned.n_words", "cleaned.n_removed",
                         F.sha2(F.trim(spaced), 256).alias("kept_sha256"))

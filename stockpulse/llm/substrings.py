@@ -21,10 +21,10 @@ import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockpulse.llm.text import WordHashes, window_hashes
 
@@ -80,23 +80,28 @@ def _dealt(owners: np.ndarray, places: np.ndarray, buckets: int) -> Iterator[pa.
             "places": [places[part].tobytes() for part in parts]})
 
 
+def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
+    """The texts in the ``row`` column as UTF-8 bytes."""
+    return batch.column("row").field("text").cast(pa.binary()).to_pylist()
+
+
 def _repeated(rows: DataFrame, hashed: Callable, buckets: int) -> DataFrame:
     """Places whose hash occurs more than once: ``key``, ``places`` (32-bit integers).
 
-    ``hashed(row values)`` gives the places of one text and their hashes. ``rows``
-    has ``key``, ``text`` and what else ``hashed`` takes.
+    ``hashed(word hashes, others)`` gives the places of one text and their hashes.
+    ``rows`` has ``key``, ``row`` with the ``text`` in it, and what else ``hashed`` takes.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
         for batch in batches:
-            keys, texts, *others = [column.to_pylist() for column in batch.columns]
+            keys, _, *others = batch.columns
             found = [hashed(words.of((text or b"").split()), *other)
-                     for text, *other in zip(texts, *others)]
+                     for text, *other in zip(_texts(batch), *[column.to_pylist() for column in others])]
             if not sum(len(at) for at, _ in found):
                 continue
             hashes = np.concatenate([h for _, h in found])
             places = np.concatenate([at for at, _ in found]).astype(np.int32)
-            owners = np.repeat(np.array(keys, np.int64), [len(at) for at, _ in found])
+            owners = np.repeat(keys.to_numpy(), [len(at) for at, _ in found])
             repeats, first = _marked(hashes)
             # Only the first of its kind must meet its equals from other tasks.
             bucket = np.where(first, hashes, owners.view(np.uint64)) % np.uint64(buckets)
@@ -178,7 +183,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     buckets = max(partitions, -(-size // BUCKET_BYTES))
     period, anchor = cover_for(length)
     key = F.xxhash64("doc_id", "text").alias("key")
-    texts = docs.select(key, F.col("text").cast("binary").alias("text"))
+    # Both joins below take these rows whole, so Spark shuffles them once and reads them twice.
+    rows = docs.select(key, F.struct("*").alias("row"))
 
     def around(hashes: np.ndarray, anchors: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Full windows that contain a repeated anchor."""
@@ -190,28 +196,33 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         starts = np.flatnonzero(np.cumsum(steps)[:len(windows)] > 0)
         return starts, windows[starts]
 
+    texts = docs.select(key, F.struct("text").alias("row"))
     anchors = _repeated(texts, lambda hashes: _places(hashes, anchor, period), buckets)
-    windows = _repeated(texts.join(anchors, "key"), around, buckets)
-
-    def clean(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, found in zip(texts, places):
-            if found is None:
-                rows.append((text, len((text or b"").split()), 0))
-                continue
-            words = _WORD_AND_SPACE.findall(text)
-            steps = np.zeros(len(words) + 1, np.int32)
-            starts = np.frombuffer(found, np.int32)
-            np.add.at(steps, starts, 1)
-            np.add.at(steps, starts + length, -1)
-            keep = np.cumsum(steps[:-1]) == 0
-            lead = text[:len(text) - len(text.lstrip())]
-            rows.append((lead + b"".join([w for w, k in zip(words, keep) if k]), len(words),
-                         int(len(words) - keep.sum())))
-        return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
-
-    cleaned = F.pandas_udf(clean, "text binary, n_words bigint, n_removed bigint")
-    found = (docs.select(key, F.struct("*").alias("row")).join(windows, "key", "left")
-             .select("row", cleaned(F.col("row.text").cast("binary"), "places").alias("c")))
-    return found.select("row", F.struct(F.col("c.text").cast("string").alias("text"), "c.n_words",
-                                        "c.n_removed").alias("cleaned"))
+    windows = _repeated(rows.join(anchors, "key"), around, buckets)
+
+    def cleaned(text: bytes | None, found: bytes | None) -> tuple[bytes | None, int, int]:
+        if found is None:
+            return text, len((text or b"").split()), 0
+        words = _WORD_AND_SPACE.findall(text)
+        steps = np.zeros(len(words) + 1, np.int32)
+        starts = np.frombuffer(found, np.int32)
+        np.add.at(steps, starts, 1)
+        np.add.at(steps, starts + length, -1)
+        keep = np.cumsum(steps[:-1]) == 0
+        lead = text[:len(text) - len(text.lstrip())]
+        return (lead + b"".join([w for w, k in zip(words, keep) if k]), len(words),
+                int(len(words) - keep.sum()))
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                text, n_words, n_removed = zip(*map(cleaned, _texts(batch), batch.column("places").to_pylist()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("row"), pa.array(text, pa.binary()), pa.array(n_words, pa.int64()),
+                     pa.array(n_removed, pa.int64())], ["row", "text", "n_words", "n_removed"])
+
+    schema = (StructType().add("row", rows.schema["row"].dataType).add("text", "binary")
+              .add("n_words", "long").add("n_removed", "long"))
+    found = rows.join(windows, "key", "left").mapInArrow(clean, schema)
+    return found.select("row", F.struct(F.col("text").cast("string").alias("text"), "n_words",
+                                        "n_removed").alias("cleaned"))
