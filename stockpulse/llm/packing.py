@@ -11,74 +11,92 @@ from __future__ import annotations
 
 import os
 import re
+from codecs import charmap_decode
+from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-#: Distinct words whose tokens a worker remembers before it starts afresh.
-MAX_REMEMBERED = 250_000
-#: Texts that are split into words together.
-TEXTS_AT_ONCE = 200
-#: Marks that end a word; tokens never span a letter and one of these.
-_MARKS = ".,;:!?%&$#*|()"
+#: Words whose tokens a worker remembers before it forgets those not seen lately.
+MAX_REMEMBERED = 150_000
+#: Bytes of tokens that a task sends on together.
+PORTION_BYTES = 8 << 20
+
+#: A word of letters, at the start of a line or after a space, with marks after it.
+_PLAIN_WORD = re.compile(
+    r"(\n?)([A-Za-zÀ-ÖØ-öø-ʯΑ-ΡΣ-Ωα-ωА-яЀ-Џѐ-ҁ]+)([.,;:!?%&$#*|()]*)")
 _BEFORE_WORD = re.compile(r" (?=\S)")
-_UNEVEN_SPACE = re.compile(r" (?=\s|$)")
+_LONG_GAP = re.compile(r"\s\s(?:\s|\Z)")
+
+
+def _byte_symbols() -> str:
+    """The characters by which byte-level BPE writes the 256 bytes: visible Latin-1
+    characters stand for themselves, the others for the characters from U+0100 on."""
+    hidden = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+    return "".join(chr(0x100 + hidden.index(byte) if byte in hidden else byte) for byte in range(256))
 
 
-class WordTokens:
-    """Encodes texts word by word, remembering the tokens of words seen before.
+class WordTokens(dict):
+    """Encodes texts word by word and maps each word seen to its tokens.
 
-    Byte-level BPE never merges across the space in front of a word, so the tokens
-    of a text are those of its words (each with its leading space) end to end.
+    Byte-level BPE never merges across the space or line end in front of a word, so
+    the tokens of a text are those of its words end to end. A key is a word without
+    the space before it, or with the line end before it. Nor does it merge letters with
+    marks, so a new word of letters goes straight to the tokenizer's merge rules.
     """
 
     def __init__(self, tokenizer_file: str):
+        super().__init__()
+        self.earlier: dict[str, bytes] = {}
         from tokenizers import Tokenizer
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {"": b""}
-        self.line_end = np.array(self.tokenizer.encode("\n").ids, "<u4")
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember the tokens of ``words``. A word of letters and the marks after it are
-        encoded apart, and words of letters together, one to a line, which is faster than
-        each for itself."""
-        marked = [(word, stem) for word in words if (stem := word.rstrip(_MARKS)).isalpha()]
-        plain = list({stem for _, stem in marked}.difference(self.known))
-        for start in range(0, len(plain), 1000):
-            part = plain[start:start + 1000]
-            ids = np.frombuffer(self._encode([" " + "\n ".join(part)])[0], "<u4")
-            ends = np.flatnonzero(ids == self.line_end)
-            cuts = zip([0, *(ends + 1)], [*ends, len(ids)])
-            self.known.update(zip(part, [ids[a:b].tobytes() for a, b in cuts]))
-        for word, stem in marked:
-            marks = word[len(stem):]
-            if marks not in self.marks:
-                self.marks[marks] = self._encode([marks])[0]
-            self.known[word] = self.known[stem] + self.marks[marks]
-        other = [word for word in words if word not in self.known]
-        self.known.update(zip(other, self._encode([" " + word for word in other])))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as little-endian 32-bit integers."""
-        split = [_BEFORE_WORD.split(text) if _UNEVEN_SPACE.search(text) else text.split(" ")
-                 for text in texts]
-        new = set().union(*[words[1:] for words in split])
-        if len(self.known) > MAX_REMEMBERED:
-            self.known.clear()
-        self._learn(new.difference(self.known))
-        known = self.known
-        return [b"".join([first, *[known[word] for word in words[1:]]])
-                for first, words in zip(self._encode([words[0] for words in split]), split)]
+        self.merge = self.tokenizer.model.tokenize
+        self.symbols = _byte_symbols()
+        self.token_bytes = [number.to_bytes(4, "little") for number in
+                            range(self.tokenizer.get_vocab_size())]
+        self.apart = lru_cache(10_000)(self._encode)
+
+    def _encode(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return b"".join([self.token_bytes[number] for number in ids])
+
+    def _merged(self, letters: str) -> bytes:
+        symbols, _ = charmap_decode(letters.encode(), "strict", self.symbols)
+        return b"".join([self.token_bytes[token.id] for token in self.merge(symbols)])
+
+    def __missing__(self, word: str) -> bytes:
+        tokens = self.earlier.get(word)
+        if tokens is None:
+            tokens = self._learn(word)
+        self[word] = tokens
+        return tokens
+
+    def _learn(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if plain is None:
+            return self._encode(word if word.startswith("\n") else " " + word)
+        line_end, letters, marks = plain.groups()
+        if line_end:
+            tokens = self.apart(line_end) + self._merged(letters)
+        else:
+            tokens = self[letters] if marks else self._merged(" " + letters)
+        return tokens + self.apart(marks) if marks else tokens
+
+    def encode(self, text: str) -> bytes:
+        """Token ids of a text as little-endian 32-bit integers."""
+        if len(self) > MAX_REMEMBERED:
+            self.earlier = dict(self)
+            self.clear()
+        # White space of three characters or more can be one token, so it stays whole.
+        if _LONG_GAP.search(text):
+            first, *words = _BEFORE_WORD.split(text)
+        else:
+            first, *words = text.replace("\n", " \n").split(" ")
+        return self._encode(first) + b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
@@ -93,6 +111,12 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
         1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
 
 
+def _as_batch(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
+    types = [id_type, pa.int64(), pa.int64(), pa.binary(), pa.int64()]
+    return pa.RecordBatch.from_arrays([pa.array(*column) for column in zip(zip(*rows), types)],
+                                      ["doc_id", "start", "length", "tokens", "doc_tokens"])
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_token: int = 1,
                    longest: int = 2048) -> DataFrame:
     """Cut every document of ``docs`` (``doc_id``, ``text``) into training sequences.
@@ -108,33 +132,30 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_token
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    end = np.array([end_token], "<u4").tobytes()
-
-    @F.pandas_udf("array<binary>")
-    def pieces(texts: pd.Series) -> pd.Series:
-        encoder, out = _encoder(path), []
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            portion = [text or "" for text in texts[start:start + TEXTS_AT_ONCE]]
-            for tokens in encoder.encode(portion):
-                tokens += end
-                cuts = np.cumsum([0, *piece_lengths(len(tokens) // 4, longest)]) * 4
-                out.append([tokens[a:b] for a, b in zip(cuts[:-1], cuts[1:])])
-        return pd.Series(out, dtype=object)
-
-    cut = docs.select("doc_id", pieces("text").alias("pieces"))
-    size = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda n, p: n + F.octet_length(p),
-                       lambda n: (n / 4).cast("bigint"))
-    cut = cut.select("doc_id", "pieces", size.alias("doc_tokens"))
-    rows = cut.select("doc_id", "doc_tokens", F.posexplode("pieces").alias("piece", "tokens"))
-    length = (F.octet_length("tokens") / 4).cast("bigint")
-    # Pieces come longest first, so those before one are longer ones: the document's
-    # length with the bits from this piece's length downwards cleared, or whole
-    # pieces of the longest length.
-    start = F.when(length == longest, F.col("piece") * F.lit(longest).cast("bigint")) \
-        .otherwise(F.col("doc_tokens") - F.col("doc_tokens") % (2 * length))
-    return rows.select("doc_id", start.alias("start"), length.alias("length"), "tokens",
-                       "doc_tokens", F.monotonically_increasing_id().alias("sequence_id"),
-                       F.lit(0).cast("bigint").alias("offset"))
+    end = end_token.to_bytes(4, "little")
+
+    schema = (StructType().add("doc_id", docs.schema["doc_id"].dataType).add("start", "long")
+              .add("length", "long").add("tokens", "binary").add("doc_tokens", "long"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(path)
+        for batch in batches:
+            rows, size = [], 0
+            for doc_id, text in zip(*batch.columns):
+                tokens = encoder.encode(text.as_py() or "") + end
+                total, start = len(tokens) // 4, 0
+                for length in piece_lengths(total, longest):
+                    rows.append((doc_id.as_py(), start, length, tokens[4 * start:4 * (start + length)], total))
+                    start += length
+                size += len(tokens)
+                if size > PORTION_BYTES:
+                    yield _as_batch(rows, batch.schema.field(0).type)
+                    rows, size = [], 0
+            if rows:
+                yield _as_batch(rows, batch.schema.field(0).type)
+
+    return docs.select("doc_id", "text").mapInArrow(cut, schema).withColumns({
+        "sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("bigint")})
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:

@@ -64,3 +64,14 @@ def test_encoding_has_the_best_score():
                 best[end] = max(best[end], best[start] + own)
         found = sum(scores.get(coder.bytes_of[i], 0.0) for i in coder.encode(text[1:]).tolist())
         assert found == pytest.approx(best[-1])
+
+
+def test_words_encode_like_whole_texts():
+    encoder = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    parts = [" ", "  ", "\n", "\n", "\t", "\x85", "a", "The", "Don't", "'s", "é", "²", "23", "_", ".", ",,", "|",
+             "<|endoftext|>", "Привет", "漢字", "́", "😀", "Ω"]
+    draw = random.Random(8)
+    for _ in range(5000):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, repr(text)
