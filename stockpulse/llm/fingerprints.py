@@ -1,24 +1,35 @@
 """Document fingerprints that do not depend on paragraph order and can be updated in place.
 
-Each paragraph (line) is hashed to a wide vector of zeros and ones. The fingerprint of
-a document is the sum of its paragraphs' vectors, so
+Each paragraph (line) is cut into runs of a few words, and each run is hashed to a wide
+vector of zeros and ones. The fingerprint of a document is the sum of these vectors, so
 
 * documents with the same paragraphs in any order have the same fingerprint,
-* adding or deleting a paragraph adds or subtracts its vector, without a look at the rest,
-* the angle between two fingerprints tells how many paragraphs two documents share.
+* adding or deleting a paragraph adds or subtracts its vectors, without a look at the rest,
+* the angle between two fingerprints tells how much text two documents share, also where
+  an edit changed a part of a long paragraph.
+
+The words themselves decide where a run ends, so an edit changes only the runs next to it.
 
 Everything is made of built-in column functions. A vector is kept as an array of 64-bit
-integers, the paragraph count first and then two counters of 32 bits in each.
+integers, the number of runs first and then two counters of 32 bits in each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Bits taken from each of the two hashes of a paragraph; a vector has two counters a bit.
+#: A run ends after about one word in so many, and after ``_MOST_WORDS`` words at the latest.
+_WORDS = 5
+_MOST_WORDS = 12
+#: Characters that begin a word without a space before them: tabs, and scripts written without spaces.
+_WORD_STARTS = r"[\t\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}]"
+#: Bits taken from each of the two hashes of a run; a vector has two counters a bit.
 _BITS = 32
 _TWO_COUNTERS = 0x0000000100000001
+_FOUR_COUNTERS = 0x0001000100010001
 _LOW_COUNTER = 0xFFFFFFFF
 #: Counters enter the written fingerprint modulo this power of two.
 _MODULUS = 1 << 16
@@ -28,19 +39,45 @@ def _column(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _summed(paragraphs: Column, seed: int) -> Column:
-    hashes = F.transform(paragraphs, lambda p: F.xxhash64(F.lit(seed), p))
-    return F.transform(F.sequence(F.lit(0), F.lit(_BITS - 1)), lambda bit: F.aggregate(
-        hashes, F.lit(0).cast("bigint"), lambda total, h: total + F.call_function(
-            "shiftrightunsigned", h, bit).bitwiseAND(F.lit(_TWO_COUNTERS))))
+def _runs(text: Column) -> Column:
+    """Runs of words, none of them across a line break; an empty line is one run."""
+    spaced = F.regexp_replace(F.replace(text, F.lit("\n"), F.lit(" \n ")), _WORD_STARTS, " $0")
+    words = F.transform(F.split(spaced, " ", -1), lambda word: F.when(
+        F.pmod(F.xxhash64(word), F.lit(_WORDS)) == 0, F.concat(word, F.lit("\n"))).otherwise(word))
+    # Every word now has a space before it; one right before a line break or the end has no word.
+    marked = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    return F.regexp_extract_all(marked, F.lit(rf"(?: (?!\n|\z)[^ \n]*){{1,{_MOST_WORDS}}}"), F.lit(0))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _summed(hashes: Column) -> Column:
+    """Two counters of 32 bits in each integer. Up to 32,767 hashes are first summed in
+    counters of 16 bits, which takes half the steps."""
+    def sums(last_bit: int, counters: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(last_bit)), lambda bit: F.aggregate(
+            hashes, F.lit(0).cast("bigint"), lambda total, h: total + F.call_function(
+                "shiftrightunsigned", h, bit).bitwiseAND(F.lit(counters))))
+
+    def widened(four: Column) -> Column:
+        return F.concat(*[F.transform(four, lambda v: F.shiftrightunsigned(v, shift).bitwiseAND(
+            F.lit(_TWO_COUNTERS * 0xFFFF))) for shift in (0, _BITS // 2)])
+
+    return F.when(F.size(hashes) <= 0x7FFF, _once(sums(_BITS // 2 - 1, _FOUR_COUNTERS), widened)) \
+        .otherwise(sums(_BITS - 1, _TWO_COUNTERS))
 
 
 def paragraph_sum(text: str | Column) -> Column:
     """Summed vector of the paragraphs of a text; a NULL text counts as empty, and an
     empty text is one empty paragraph."""
-    paragraphs = F.split(F.coalesce(_column(text), F.lit("")), "\n", -1)
-    return F.concat(F.array(F.size(paragraphs).cast("bigint")),
-                    _summed(paragraphs, 1), _summed(paragraphs, 2))
+    def summed(runs: Column) -> Column:
+        return F.concat(F.array(F.size(runs).cast("bigint")), *[
+            _once(F.transform(runs, lambda run: F.xxhash64(F.lit(seed), run)), _summed) for seed in (1, 2)])
+
+    return _once(_runs(F.coalesce(_column(text), F.lit(""))), summed)
 
 
 def with_paragraphs(vector: str | Column, added: str | Column) -> Column:
@@ -54,7 +91,7 @@ def without_paragraphs(vector: str | Column, deleted: str | Column) -> Column:
 
 
 def fingerprint(vector: str | Column) -> Column:
-    """The vector as text: the paragraph count, then every counter modulo 65536, in hexadecimal."""
+    """The vector as text: the number of runs, then every counter modulo 65536, in hexadecimal."""
     def written(value: Column) -> Column:
         return F.lpad(F.hex(value % _MODULUS), 4, "0")
 
@@ -65,10 +102,11 @@ def fingerprint(vector: str | Column) -> Column:
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:
-    """Cosine of two vectors, from 0 (no paragraph in common) to 1 (the same paragraphs).
+    """Cosine of two vectors, from 0 (no run of words in common) to 1 (the same paragraphs).
 
-    Every counter less half the paragraph count is a sum of plus and minus halves, one
-    per paragraph, so products over all counters estimate the shared paragraphs.
+    Every counter less half the number of runs is a sum of plus and minus halves, one
+    per run, so products over all counters estimate the shared runs. A run that occurs
+    n times in both texts counts n * n times.
     Chance moves the result by about a tenth. Equal vectors give exactly 1.
     """
     a, b = _column(a), _column(b)

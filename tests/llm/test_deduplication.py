@@ -105,3 +105,26 @@ def test_fingerprints_ignore_order_and_follow_edits(spark):
                  fingerprints.likeness("a", "other").alias("far")).first()
     assert r.whole == r.turned == r.joined and r.less == r.part != r.whole and r.empty.startswith("1-")
     assert r.same == 1.0 and r.near > 0.7 and r.far < 0.4
+
+
+def test_fingerprints_find_edits_inside_long_lines(spark):
+    def words(a, b):
+        return [f"w{i * 7919 % 10007}" for i in range(a, b)]
+
+    cjk = [chr(0x4E00 + i * 7919 % 10007) for i in range(600)]
+    texts = [(" ".join(words(0, 300)), " ".join(["new"] + words(0, 150) + words(900, 1050)), " ".join(words(2000, 2300))),
+             ("der " * 300, "der " * 150 + " ".join(words(0, 20)), " ".join(words(0, 300))),
+             ("".join(cjk[:300]), "".join(cjk[1:150] + cjk[450:]), "".join(cjk[300:]))]
+    sums = spark.createDataFrame(texts, "a string, edited string, other string").select(
+        *[fingerprints.paragraph_sum(c).alias(c) for c in ("a", "edited", "other")])
+    for r in sums.select(fingerprints.likeness("a", "edited").alias("near"),
+                         fingerprints.likeness("a", "other").alias("far")).collect():
+        assert r.near > 0.3 > r.far
+
+
+def test_fingerprints_of_very_long_texts_add_up(spark):
+    table = spark.range(1).select(F.repeat(F.lit("one\ntwo\n"), 10_000).alias("half"))
+    sums = table.select(fingerprints.paragraph_sum(F.concat("half", F.lit("\n"), "half")).alias("whole"),
+                        fingerprints.paragraph_sum("half").alias("half"))
+    r = sums.select("whole", fingerprints.with_paragraphs("half", "half").alias("added")).first()
+    assert r.whole == r.added and r.whole[0] == 40_002
