@@ -59,3 +59,51 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
         "LICENSE": ("MIT", "own"), "a/b/COPYING": ("CC-BY-NC-4.0", "own"), "a/x.txt": ("MIT", ""),
         "a/b/c/y.txt": ("CC-BY-NC-4.0", "a/b"), "z.txt": ("MIT", ""), None: (None, None),
         "a/b/own.txt": ("Apache-2.0", "own")}
+
+
+def test_licences_of_one_family_are_told_apart(spark):
+    gpl = """/* example.c
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ */
+int main(void) { return 0; }"""
+    bsd = """Copyright (c) 2020, Example Author
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+* Redistributions of source code must retain the above copyright notice, this
+  list of conditions and the following disclaimer.
+
+* Redistributions in binary form must reproduce the above copyright notice,
+  this list of conditions and the following disclaimer in the documentation
+  and/or other materials provided with the distribution.
+%s
+THIS SOFTWARE IS PROVIDED BY THE AUTHOR ``AS IS'' AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
+    names = """
+* Neither the name of the author nor the names of its contributors may be used to
+  endorse or promote products derived from this software without specific prior
+  written permission.
+"""
+    isc = """Permission to use, copy, modify, and distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    expected = {
+        "LICENSE": ("Released under the MIT License.", "MIT"), "gpl2.c": (gpl, "GPL-2.0"),
+        "gpl3.c": (gpl.replace("version 2", "version 3"), "GPL-3.0"),
+        "lgpl.c": (gpl.replace("program", "library").replace("GNU", "GNU Lesser").replace("version 2", "version 2.1"), "LGPL-2.1"),
+        "agpl.c": (gpl.replace("GNU", "GNU Affero").replace("version 2", "version 3"), "AGPL-3.0"),
+        "two/LICENSE": (bsd % "", "BSD-2-Clause"), "two.txt": (bsd % "", "BSD-2-Clause"),
+        "three/LICENSE": (bsd % names, "BSD-3-Clause"), "isc.txt": (isc, "ISC"),
+        "by.md": ("text\n\nThis page is licensed under CC BY 4.0.", "CC-BY-4.0"),
+        "spdx.py": ("# SPDX-License-Identifier: Apache-2.0\nx = 1", "Apache-2.0"),
+        "either.c": ("/* SPDX-License-Identifier: MIT OR GPL-2.0-only */", "MIT OR GPL-2.0-only"),
+        "none.c": ("/* SPDX-License-Identifier: NONE */", "MIT")}
+    table = spark.createDataFrame([(path, text) for path, (text, _) in expected.items()], "path string, text string")
+    assert {r.path: r.license for r in scan_licenses(table).collect()} == {p: name for p, (_, name) in expected.items()}
