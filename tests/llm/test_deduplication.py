@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stockpulse.llm import fingerprints, near_duplicates, substrings
 from stockpulse.llm.components import connected_components
 
@@ -53,6 +54,14 @@ def test_rows_without_id_or_repeated(documents):
     assert near_duplicates.near_duplicate_groups(documents(rows).limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_all_stay(spark, documents):
+    text = "a b c d e f"
+    rows = [(1, "g h i j k l"), (1, text), (1, text), (2, text), (2, "m n o p q r"), (3, None), (None, text), (None, text)]
+    found = corpus_pipeline.drop_near_duplicates(spark, documents(rows), "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in found) == [
+        (0, text), (0, text), (1, text), (1, "g h i j k l"), (2, "m n o p q r"), (3, "")]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 60)] + [(5, 5), (None, 3)]
     found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
