@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm import near_duplicates, packing, pieces, quality, substrings, toxicity
+from stockpulse.llm import (clusters, collocations, near_duplicates, packing, pieces, quality,
+                            quality_classifier, substrings, toxicity)
 from stockpulse.llm.workers import send_package
 
 #: Remainder of a document's id checksum modulo 5 that keeps its label from training.
 HELD_OUT_FOLD = 0
+#: The same modulo 4, for quality labels.
+HELD_OUT_QUALITY_FOLD = 2
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,3 +69,26 @@ def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), pieces.encode_pieces("text").alias("pieces"))
     return encoded.select("doc_id", "pieces", F.size("pieces").cast("bigint").alias("n_pieces"),
                           (pieces.decode_pieces("pieces") == F.col("text")).alias("restored"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_documents(spark, sf_dir))
+
+
+def quality_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability that each document is a good one, learnt from the labels outside the held-out fold."""
+    docs = _documents(spark, sf_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == HELD_OUT_QUALITY_FOLD
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out)
+    model = quality_classifier.train_quality(docs, labels)
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_classifier.quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every embedding, with a checksum of the cluster's centroid."""
+    found = clusters.cluster_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    written = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(written, 256).alias("centroid_sha256"))
