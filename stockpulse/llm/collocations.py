@@ -38,9 +38,9 @@ _PADDING, _PAUSE = 0, 1
 _SIMPLER = bytes.maketrans(b".,;:!?\n\v\f\r\t", b"\n" * 10 + b" ")
 #: Parts that the windows of one pair, and the pairs of one word, are spread over.
 _SPREAD = 16
-_WORDS = ["w1", "w2", "w3"]
-#: Many windows in a row: their words, one to a line, and their counts as 64-bit integers.
-_LISTS = "lang string, part int, third int, w1 string, w2 string, w3 string, n binary"
+_WORDS = ["lang", "w1", "w2", "w3"]
+#: Many windows in a row: their languages and words, one to a line, and their counts as 64-bit integers.
+_LISTS = "part int, third int, lang string, w1 string, w2 string, w3 string, n binary"
 #: Parts in which a language's best phrases are first looked for.
 _RANKING_PARTS = 64
 
@@ -92,7 +92,7 @@ def _windows(words: np.ndarray) -> np.ndarray:
     return ((first << 2 * _BITS) | (second << _BITS) | third)[first != _PAUSE]
 
 
-def _lists(lang: str, parts: np.ndarray, thirds: np.ndarray, words: list[pa.Array], n: np.ndarray) -> pa.RecordBatch:
+def _lists(parts: np.ndarray, thirds: np.ndarray, words: list[pa.Array], n: np.ndarray) -> pa.RecordBatch:
     """A row for each run of equal numbers in ``parts`` and ``thirds``."""
     ends = np.flatnonzero(np.diff(parts * _SPREAD + thirds, append=-1)) + 1
     offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
@@ -100,25 +100,28 @@ def _lists(lang: str, parts: np.ndarray, thirds: np.ndarray, words: list[pa.Arra
     counts = pa.Array.from_buffers(pa.binary(), len(ends), [
         None, pa.py_buffer(sizes), pa.py_buffer(np.ascontiguousarray(n, np.int64))])
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(ends), pa.string()), pa.array(parts[ends - 1], pa.int32()),
-         pa.array(thirds[ends - 1], pa.int32()),
+        [pa.array(parts[ends - 1], pa.int32()), pa.array(thirds[ends - 1], pa.int32()),
          *[pc.binary_join(pa.ListArray.from_arrays(offsets, w), "\n") for w in words], counts],
-        ["lang", "part", "third", *_WORDS, "n"])
+        ["part", "third", *_WORDS, "n"])
 
 
 def _window_counter(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Counts the windows in batches of ``lang`` and ``text`` and deals them to parts."""
     def counted(found: dict[str, list[np.ndarray]], numbers: _Numbers) -> Iterator[pa.RecordBatch]:
+        if not found:
+            return
         names = list(numbers)
         words, hashes = pa.array(names, pa.binary()).cast(pa.string()), WordHashes().of(names)
-        for lang, some in found.items():
-            windows, n = np.unique(np.concatenate(some), return_counts=True)
-            w1, w2, w3 = (windows >> shift & (1 << _BITS) - 1 for shift in (2 * _BITS, _BITS, 0))
-            part = mix(hashes[w1] + hashes[w2] % np.uint64(_SPREAD)) % np.uint64(parts)
-            third = hashes[w3] % np.uint64(_SPREAD)
-            order = np.argsort((part * np.uint64(_SPREAD) + third).astype(np.uint32), kind="stable")
-            yield _lists(lang, part[order].astype(np.int64), third[order].astype(np.int64),
-                         [words.take(pa.array(w[order])) for w in (w1, w2, w3)], n[order])
+        langs, language_hashes = pa.array(list(found), pa.string()), WordHashes().of([lang.encode() for lang in found])
+        each = [np.unique(np.concatenate(some), return_counts=True) for some in found.values()]
+        lang = np.repeat(np.arange(len(each)), [len(windows) for windows, _ in each])
+        windows, n = (np.concatenate(column) for column in zip(*each))
+        w1, w2, w3 = (windows >> shift & (1 << _BITS) - 1 for shift in (2 * _BITS, _BITS, 0))
+        part = mix(language_hashes[lang] + hashes[w1] + hashes[w2] % np.uint64(_SPREAD)) % np.uint64(parts)
+        third = hashes[w3] % np.uint64(_SPREAD)
+        order = np.argsort((part * np.uint64(_SPREAD) + third).astype(np.uint32), kind="stable")
+        columns = [langs.take(pa.array(lang[order])), *[words.take(pa.array(w[order])) for w in (w1, w2, w3)]]
+        yield _lists(part[order].astype(np.int64), third[order].astype(np.int64), columns, n[order])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, found, size = _Numbers(), {}, 0
@@ -154,7 +157,7 @@ def _without_rare(lists: pa.Table, prefix: list[str], least: int) -> pa.Table:
     n = np.frombuffer(b"".join(lists["n"].to_pylist()), np.int64)
     rows = _summed(pa.table([*[pc.list_flatten(pc.split_pattern(lists[w], "\n")) for w in _WORDS], pa.array(n)],
                             [*_WORDS, "n"]))
-    if prefix != _WORDS:
+    if len(prefix) < len(_WORDS):
         totals = rows.group_by(prefix, use_threads=False).aggregate([("n", "sum")])
         rows = rows.join(totals, prefix, use_threads=False)
     rare = pc.less(rows[rows.column_names[-1]], least)
@@ -171,25 +174,25 @@ def phrase_counts(docs: DataFrame, least: int = 10) -> DataFrame:
     def shorten_windows(key: tuple, lists: pa.Table) -> pa.Table:
         rows = _without_rare(lists, _WORDS, least)
         same = np.zeros(len(rows), np.int64)
-        words = [rows[w].combine_chunks() for w in _WORDS]
-        return pa.Table.from_batches([_lists(key[0].as_py(), same + key[1].as_py(), same, words, rows["n"].to_numpy())])
+        columns = [rows[w].combine_chunks() for w in _WORDS]
+        return pa.Table.from_batches([_lists(same + key[0].as_py(), same, columns, rows["n"].to_numpy())])
 
-    def shorten_pairs(key: tuple, lists: pa.Table) -> pa.Table:
-        rows = _without_rare(lists, _WORDS[:2], least)
-        return rows.add_column(0, "lang", pa.array([key[0].as_py()] * len(rows), pa.string()))
+    def shorten_pairs(lists: pa.Table) -> pa.Table:
+        return _without_rare(lists, _WORDS[:3], least)
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lang = F.coalesce("lang", F.lit("und")).alias("lang")
+    # Encoded, a language's name has no line ends.
+    lang = F.url_encode(F.coalesce("lang", F.lit("und"))).alias("lang")
     windows = (docs.select(lang, "text").mapInArrow(_window_counter(parts), _LISTS)
-               .groupBy("lang", "part", "third").applyInArrow(shorten_windows, _LISTS)
-               .groupBy("lang", "part").applyInArrow(shorten_pairs, "lang string, w1 string, w2 string, w3 string, n bigint"))
+               .groupBy("part", "third").applyInArrow(shorten_windows, _LISTS)
+               .groupBy("part").applyInArrow(shorten_pairs, "lang string, w1 string, w2 string, w3 string, n bigint"))
     # ROLLUP leaves out w3, w2, w1 and the language in turn, a binary digit for each.
-    counts = windows.rollup("lang", *_WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
+    counts = windows.rollup(*_WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
     size = F.when(F.col("left_out") == 0, 3).when(F.col("left_out") == 1, 2).when(F.col("left_out") == 3, 1).otherwise(0)
     padded = (size == 3) & (F.col("w3") == "") | (size == 2) & (F.col("w2") == "")
     path = f"{run_dir(spark, 'phrases')}/table"
     (counts.where((F.col("left_out") < 15) & ~F.coalesce(padded, F.lit(False)) & ((size == 0) | (F.col("n") >= least)))
-     .select("lang", F.concat_ws(" ", *_WORDS).alias("phrase"), size.alias("size"), "n").write.parquet(path))
+     .select(F.url_decode("lang").alias("lang"), F.concat_ws(" ", *_WORDS[1:]).alias("phrase"), size.alias("size"), "n").write.parquet(path))
     return spark.read.parquet(path)
 
 

@@ -40,7 +40,7 @@ def made_up_rows():
     random.seed(5)
     words = ["New", "york", "über", "a", "b", "c", "é", "x.", "y,z", "#", " ", "Q\tq", "w\nv", "\x0b"]
     texts = [" ".join(random.choices(words, range(len(words), 0, -1), k=random.randint(0, 60))) for _ in range(300)]
-    odd = [("de", None), ("de", ""), (None, "a a a a a a a a a a a a"), (None, "  . , "), ("fr", "une fois")]
+    odd = [("de", None), ("de", ""), (None, "a a a a a a a a a a a a"), (None, "  . , "), ("fr", "une fois"), ("x\n+ y", "m n " * 11)]
     return [(random.choice(["en", "de"]), t) for t in texts] + odd + [("en", "same text again") for _ in range(12)]
 
 
