@@ -105,3 +105,18 @@ def dense_rank_desc(df: DataFrame, value: str, name: str, partitions: int | None
     return (local.join(F.broadcast(shifts), "_rank_part")
             .withColumn(name, (F.col("_local_rank") + F.col("_shift")).cast("int"))
             .drop("_rank_part", "_local_rank", "_shift"))
+
+
+def rows_before(df: DataFrame, order: Column, name: str) -> DataFrame:
+    """Add ``name`` = number of rows that come strictly before a row in ``order``.
+
+    As in ``dense_rank_desc``, equal values meet in one range of values, each range is
+    ranked by its own task, and a table with one row per range tells how many rows the
+    ranges before it hold."""
+    ranged = cut_lineage(df.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    place = F.rank().over(Window.partitionBy("_range").orderBy(order)) - 1
+    return (ranged.withColumn("_place", place).join(F.broadcast(starts), "_range")
+            .withColumn(name, F.col("_start") + F.col("_place")).drop("_range", "_place", "_start"))

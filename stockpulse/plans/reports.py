@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stockpulse.functions.common import DEFAULT_AS_OF, DEFAULT_AS_OF_DATE
 from stockpulse.operators import dashboard as B
 from stockpulse.operators import kpis as K
+from stockpulse.operators import planning as N
 from stockpulse.operators import quality as Q
 from stockpulse.operators import views as V
 from stockpulse.sources.sinks import append_run
@@ -252,3 +253,20 @@ def stock_availability(spark: SparkSession, root: str) -> DataFrame:
 def restock_recency(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE) -> DataFrame:
     """Restock count, newest restock and days since it per store and product."""
     return K.restock_recency(Warehouse(spark, root).inventory, as_of)
+
+
+def customer_segments(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE) -> DataFrame:
+    """Customers scored 1 to 5 by how recently, how often and for how much they bought."""
+    return N.customer_segments(Warehouse(spark, root).sales, as_of)
+
+
+def forecast_accuracy(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE) -> DataFrame:
+    """Errors of stored demand forecasts against later sales, per model version and product."""
+    w = Warehouse(spark, root)
+    return N.forecast_accuracy(w.predictions, w.sales, as_of)
+
+
+def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every stock count against the one before it less the sales in between, with the value lost."""
+    w = Warehouse(spark, root)
+    return N.stock_reconciliation(w.inventory_stored, w.sales, w.products)

@@ -28,6 +28,8 @@ KEYS = {
     "sales_velocity": ["store_key", "product_key"],
     "stock_availability": ["store_key", "product_key"],
     "restock_recency": ["store_key", "product_key"],
+    "customer_segments": ["customer_id"], "forecast_accuracy": ["model_version", "product_key"],
+    "stock_reconciliation": ["store_key", "product_key", "last_updated"],
 }
 # Ordered reports are compared row by row.
 ORDERED = {"top_sellers_today", "job_status", "stock_exceptions", "latest_sales_windows",
