@@ -363,6 +363,36 @@ def price_changes(messages: DataFrame) -> DataFrame:
                           pid.isNotNull() & pct.isNotNull() & ts.isNotNull())
 
 
+def sale_messages(messages: DataFrame) -> DataFrame:
+    """Sales of the producer form and of the snapshot form as rows of one table."""
+    shared = [*MESSAGE_ID, "sale_id", "store_id", "product_id", "customer_id", "quantity", "unit_price",
+              "total_amount", "sale_timestamp", "payment_method", "broker_timestamp"]
+    return normalize_sales(messages).select(*shared).unionByName(snapshot_sales(messages).select(*shared))
+
+
+def announced_prices(messages: DataFrame) -> DataFrame:
+    """Price-change objects with a text product id, a numeric new price and a time."""
+    v = _v()
+    pid, price, ts = J.text(v, "product_id"), J.number(v, "new_price"), J.timestamp(v, "timestamp")
+    cols = [*_envelope_cols(), J.text(v, "price_change_id").alias("price_change_id"), pid.alias("product_id"),
+            price.alias("new_price"), ts.alias("change_timestamp"), _broker_time()]
+    return select_objects(messages, PRICE_TOPIC, cols, pid.isNotNull() & price.isNotNull() & ts.isNotNull())
+
+
+def raw_events(messages: DataFrame) -> DataFrame:
+    """Producer-form sales and stock movements as rows of one event table; columns of the
+    other kind are NULL."""
+    sales = normalize_sales(messages).select(
+        *MESSAGE_ID, F.lit("SALES").alias("event_type"), F.col("sale_id").alias("event_id"), "store_id", "product_id",
+        "quantity", "unit_price", "total_amount", "customer_id", "payment_method",
+        F.col("sale_timestamp").alias("event_timestamp"), "broker_timestamp")
+    stock = normalize_movements(messages).select(
+        *MESSAGE_ID, F.lit("INVENTORY").alias("event_type"), F.col("inventory_id").alias("event_id"), "store_id",
+        "product_id", "quantity_change", F.col("current_stock").alias("new_quantity"), "reason",
+        F.col("update_timestamp").alias("event_timestamp"), "broker_timestamp")
+    return sales.unionByName(stock, allowMissingColumns=True)
+
+
 SALE_COLUMNS = ["topic", "partition", "offset", "sale_id", "store_id", "product_id",
                 "customer_id", "quantity", "unit_price", "total_amount", "sale_timestamp",
                 "payment_method", "store_region", "product_category", "broker_timestamp"]

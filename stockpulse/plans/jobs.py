@@ -3,6 +3,9 @@ a new run folder under the shared folder, and returns its main result."""
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +15,15 @@ from stockpulse.operators import events as E
 from stockpulse.operators import kpis as K
 from stockpulse.operators import parsing as P
 from stockpulse.operators import quality as Q
+from stockpulse.operators import windows as W
+from stockpulse.operators.fact_load import load_sales_fact
 from stockpulse.session import run_dir
-from stockpulse.sources.sinks import (FailoverWriter, parquet_target, read_json_report,
-                                      write_json_report, write_table)
+from stockpulse.sources.batch_store import BatchStore
+from stockpulse.sources.sinks import read_json_report, stamp_batch, write_json_report, write_table
 from stockpulse.sources.warehouse import Warehouse
 from stockpulse.streaming import jobs as S
+from stockpulse.streaming import stores
+from stockpulse.streaming.pipeline import PipelineRun, envelope_stream
 
 
 def unified_stream_job(spark: SparkSession, root: str) -> DataFrame:
@@ -131,6 +138,17 @@ def stock_ledger_stream(spark: SparkSession, root: str) -> DataFrame:
     return S.stock_ledger_stream(spark, root, run_dir(spark, "stock_ledger_stream"))
 
 
+def raw_event_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed raw sales and stock events in two tables by event date, each message stored once."""
+    return stores.raw_event_store(spark, root, out or run_dir(spark, "raw_event_store"))
+
+
+def sale_context_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each sale with the stock level and announced price in force when it happened, corrected
+    when a message arrives late."""
+    return stores.sale_context_stream(spark, root, out or run_dir(spark, "sale_context_stream"))
+
+
 def event_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Re-publish valid events: written as key/value byte messages to a folder
     (a broker sink takes the same two columns) and returned as text."""
@@ -166,26 +184,50 @@ def monthly_layout_write(spark: SparkSession, root: str, out: str | None = None)
 
 
 def sink_failover_write(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stream the unified alert feed through a failover writer: each non-empty
-    micro-batch is stamped with its batch id and appended to the first target
-    that accepts it. Here the primary target is a path below a regular file, so
-    it always fails and the standby receives the rows; returns the write log.
+    """Stream alerts, sales window metrics and raw events into tables that move to a standby
+    folder when the main one cannot be written.
+
+    Each message counts once, and every micro-batch is stamped with its id and stored once,
+    also when it is repeated. Here the main folder lies below a regular file, so the standby
+    receives all rows. Returns the stored rows of each table per batch.
     """
-    from stockpulse.streaming.pipeline import PipelineRun, envelope_stream
     base = out or run_dir(spark, "sink_failover")
-    not_a_folder = f"{base}/primary_is_a_file"
-    primary = parquet_target(f"{not_a_folder}/unreachable")
-    if "://" not in base:
-        with open(not_a_folder, "w") as fh:
-            fh.write("a regular file, so the primary target cannot be written\n")
-    writer = FailoverWriter([primary, parquet_target(f"{base}/standby")], "unified_alerts")
+    main = f"{base}/main"
+    if "://" not in base and not os.path.exists(main):
+        with open(main, "w") as fh:
+            fh.write("a regular file, so no folder can be made below it\n")
     run = PipelineRun(spark, base, "sink_failover_write")
-    env = envelope_stream(spark, root)
-    feed = A.unified_alerts(P.normalize_sales(env), P.normalize_movements(env))
-    run.run("alerts", feed.writeStream.outputMode("append")
-            .foreachBatch(writer.batch_writer("alerts")))
-    return spark.createDataFrame(writer.attempts, "batch_id long, table_name string, "
-                                                  "target int, outcome string")
+    routed = P.route_main_topics(envelope_stream(spark, root))
+    run.append_messages(routed, "routed")
+    rows = run.read_stream("routed", routed.schema)
+
+    def keep(name: str, tables):
+        store = BatchStore(spark, f"{base}/log/{name}", [f"{main}/tables", f"{base}/standby"])
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            made = {table: stamp_batch(df, name, batch_id) for table, df in tables(batch).items()}
+            store.write(made, batch_id)
+        return write
+
+    with run.together():
+        run.run("events", rows.writeStream.foreachBatch(keep("events", lambda b: {
+            "alerts": A.unified_alerts(P.sales_of(b), P.movements_of(b)), "raw_sales": P.sales_of(b),
+            "raw_movements": P.movements_of(b)})))
+        run.run("metrics", W.sales_window_metrics(P.sales_of(rows)).writeStream.outputMode("update").foreachBatch(
+            keep("metrics", lambda b: {"sales_window_metrics": b})))
+    stored = [BatchStore(spark, f"{base}/log/{name}", [f"{main}/tables", f"{base}/standby"])
+              .read(table, "spark_job_id string").withColumn("table_name", F.lit(table))
+              for name, table in (("events", "alerts"), ("events", "raw_sales"), ("events", "raw_movements"),
+                                  ("metrics", "sales_window_metrics"))]
+    return reduce(DataFrame.unionByName, stored).groupBy("table_name", "batch_id", "spark_job_id").agg(
+        F.count(F.lit(1)).alias("stored_rows"))
+
+
+def sales_fact_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load sale messages into a sales fact by date; returns the fact. Later runs in the same
+    folder add only what it lacks."""
+    w = Warehouse(spark, root)
+    return load_sales_fact(P.sale_messages(w.messages), w.stores, w.products, out or run_dir(spark, "sales_fact"))
 
 
 def json_catalog_load(spark: SparkSession, path: str) -> DataFrame:

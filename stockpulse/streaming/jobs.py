@@ -95,7 +95,6 @@ class ScoredBatches:
 
 
 def _finish(run: PipelineRun, table: str, columns: list[str]) -> DataFrame:
-    run.write_status()
     return latest_revisions(run.spark, run.path("tables", table), WINDOW_KEYS).select(*columns)
 
 
@@ -182,58 +181,54 @@ LEDGER_COLUMNS = ["event_id", "store_id", "product_id", "event_time", "change",
 
 
 class LedgerState:
-    """Newest level per (store, product), stored per batch id.
+    """What the next micro-batch needs to go on with every (store, product), stored per batch id.
 
-    Each micro-batch continues every key from its stored level; a key seen for
-    the first time opens at its first movement's previous quantity. Rows whose
-    event time is more than ``delay`` behind the newest time of earlier batches
-    are set aside and counted instead of being applied out of order.
-    """
+    That is the level after the last event behind the watermark (``delay`` behind the newest
+    time seen), and every event since, with the level that was reported for it. An event that
+    arrives late but ahead of the watermark takes its place among these, and the levels after
+    it are reported again. Events behind the watermark are set aside and counted."""
 
-    def __init__(self, path: str, delay_seconds: int = 300):
-        self.path, self.delay = path, delay_seconds
+    ORDER = ["event_time", "event_id", *P.MESSAGE_ID]
 
-    def previous(self, spark: SparkSession, batch_id: int):
-        return latest_state(spark, self.path, batch_id)
+    def __init__(self, path: str, delay_seconds: int = 300):
+        self.path, self.delay = path, F.expr(f"INTERVAL {delay_seconds} SECONDS")
+        self._levels: DataFrame | None = None
 
     def apply(self, events: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """New and changed levels, and the events that were set aside."""
         spark = events.sparkSession
-        prev = self.previous(spark, batch_id)
-        order = ["_seq", "event_time", "event_id", "topic", "partition", "offset"]
-        rows = events.withColumn("_seq", F.lit(1))
-        late = rows.limit(0)
+        columns = [*self.ORDER, *KEYS, "change", "previous_quantity"]
+        rows, late = events.select(*columns), events.limit(0)
+        prev = latest_state(spark, self.path, batch_id)
+        newest = events.agg(F.max("event_time")).first()[0]
         if prev is not None:
-            watermark = prev.agg(F.max("last_time").alias("wm"))
-            cut = F.col("wm") - F.expr(f"INTERVAL {self.delay} SECONDS")
-            tagged = rows.crossJoin(F.broadcast(watermark))
-            late = tagged.where(F.col("event_time") < cut).drop("wm")
-            rows = tagged.where(F.col("wm").isNull() | (F.col("event_time") >= cut)).drop("wm")
-            # The stored level enters each key as an opening row placed first: no row that
-            # is still applied has an earlier time.
-            opening = prev.crossJoin(F.broadcast(watermark)).select(
-                F.lit("state").alias("topic"), F.lit(-1).alias("partition"),
-                F.lit(-1).cast("bigint").alias("offset"), F.lit("").alias("event_id"),
-                *KEYS, F.least("last_time", cut).alias("event_time"), F.lit(0).alias("change"),
-                F.col("level").cast("int").alias("previous_quantity"), F.lit(0).alias("_seq"),
-                F.col("last_time").alias("_seen"))
-            rows = opening.unionByName(rows.withColumn("_seen", F.col("event_time"))
-                                       .select(opening.columns))
+            seen = prev.agg(F.max("newest")).first()[0]
+            behind = F.col("event_time") < F.lit(seen) - self.delay
+            rows, late = rows.where(~behind), events.where(behind)
+            newest = max(filter(None, (seen, newest)), default=None)
+            rows = prev.select(*columns, F.col("level").alias("reported")).unionByName(rows, allowMissingColumns=True)
         else:
-            rows = rows.withColumn("_seen", F.col("event_time"))
-        out = sequence.clamped_running_level(rows, KEYS, order, "event_time", "change",
-                                             "previous_quantity", "level")
-        levels = out.where(F.col("_seq") == 1)
-        newest = out.groupBy(*KEYS).agg(
-            F.max_by(F.col("level"), F.struct(*order)).alias("level"),
-            F.max("_seen").alias("last_time"))
-        newest.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-        return levels.select(*LEDGER_COLUMNS), late.select("event_id", *KEYS, "event_time")
+            rows = rows.withColumn("reported", F.lit(None).cast("bigint"))
+        levels = sequence.clamped_running_level(rows, KEYS, self.ORDER, "event_time", "change",
+                                                "previous_quantity", "level").persist()
+        if self._levels is not None:
+            self._levels.unpersist()
+        self._levels = levels
+        ahead = F.coalesce(F.col("event_time") >= F.lit(newest) - self.delay, F.lit(False))
+        state = levels.select(*columns, "level").withColumn("newest", F.lit(newest).cast("timestamp"))
+        last = Window.partitionBy(*KEYS).orderBy(*[F.desc(c) for c in self.ORDER])
+        settled = (state.where(~ahead).withColumn("place", F.row_number().over(last)).where("place = 1").drop("place")
+                   .withColumns({"change": F.lit(0), "previous_quantity": F.col("level").cast("int")}))
+        state.where(ahead).unionByName(settled).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        changed = levels.where(~F.col("level").eqNullSafe(F.col("reported")))
+        return changed.select(*P.MESSAGE_ID, *LEDGER_COLUMNS), late.select("event_id", *KEYS, "event_time")
 
 
 def stock_ledger_stream(spark: SparkSession, source: str, run_root: str) -> DataFrame:
     """Running never-negative stock level per store and product from movements
     and producer-form sales (a sale moves ``-quantity``), with the level state
-    kept per key across micro-batches and late rows counted."""
+    kept per key across micro-batches. A late event within five minutes corrects the levels
+    after it; later ones are counted."""
     run = PipelineRun(spark, run_root, "stock_ledger_stream")
     routed = P.route_main_topics(envelope_stream(spark, source))
     run.append_messages(routed, "routed")
@@ -255,8 +250,7 @@ def stock_ledger_stream(spark: SparkSession, source: str, run_root: str) -> Data
         "ledger": lambda b, i: ledger(b, i)["levels"],
         "late_rows": lambda b, i: ledger(b, i)["late"],
     })
-    run.write_status()
-    return run.read("ledger").select(*LEDGER_COLUMNS)
+    return latest_revisions(spark, run.path("tables", "ledger"), P.MESSAGE_ID).select(*LEDGER_COLUMNS)
 
 
 SALES_FACT_COLUMNS = ["sale_id", "date_key", "product_key", "store_key", "quantity", "revenue",
@@ -272,5 +266,4 @@ def warehouse_topic_ingest(spark: SparkSession, source: str, run_root: str) -> D
         run.append_messages(P.compact_sale_facts(env), "fact_sales")
         run.append_messages(P.compact_stock_facts(env), "fact_inventory")
         run.append_messages(P.dead_letters(env), "dead_letters")
-    run.write_status()
     return run.read("fact_sales").select(*SALES_FACT_COLUMNS)

@@ -95,16 +95,19 @@ def test_ingest_keeps_a_backlog_and_survives_a_huge_price(spark, scratch):
         ("s1", 5.0), ("s2", None), ("s3", 7.0)]
 
 
-def test_ledger_keeps_its_level_for_a_late_row_across_the_hour(spark, scratch):
-    def events(*rows):
-        return spark.createDataFrame(
-            [("t", 0, n, f"e{n}", "s", "p", dt.datetime.fromisoformat(at), change, 100)
-             for n, at, change in rows],
-            "topic string, partition int, offset bigint, event_id string, store_id string, "
-            "product_id string, event_time timestamp, change int, previous_quantity int")
-
-    state = jobs.LedgerState(f"{scratch}/state")
-    state.apply(events((1, "2026-03-31T10:01:00", 5)), 0)
-    levels, late = state.apply(events((2, "2026-03-31T09:59:00", -1), (3, "2026-03-31T10:02:00", 2)), 1)
-    assert {r.event_id: r.level for r in levels.collect()} == {"e2": 104, "e3": 106}
-    assert late.count() == 0
+def test_ledger_is_the_same_however_batches_are_cut(spark, scratch):
+    schema = ("topic string, partition int, offset bigint, event_id string, store_id string, product_id string, "
+              "event_time timestamp, change int, previous_quantity int")
+    events = [("t", 0, n, f"e{n}", "s", "p", dt.datetime.fromisoformat(f"2026-03-31T{at}"), change, 100)
+              for n, at, change in ((1, "10:01:00", 5), (2, "09:59:00", -1), (3, "10:02:00", 2),
+                                    (4, "10:01:30", -300), (5, "10:20:00", 7), (6, "10:18:00", -2))]
+    expected = {"e2": 99, "e1": 104, "e4": 0, "e3": 2, "e6": 0, "e5": 7}
+    for size in (6, 3, 1):
+        state, levels = jobs.LedgerState(f"{scratch}/{size}"), {}
+        for batch in range(0, 6, size):
+            found, late = state.apply(spark.createDataFrame(events[batch:batch + size], schema), batch)
+            levels.update({r.event_id: r.level for r in found.collect()})
+            assert late.count() == 0
+        assert levels == expected
+    _, late = state.apply(spark.createDataFrame([events[0][:2] + (9, "e9") + events[0][4:]], schema), 6)
+    assert [r.event_id for r in late.collect()] == ["e9"]

@@ -13,6 +13,7 @@ from stockpulse.operators import windows as W
 from stockpulse.sources.sinks import latest_revisions
 from stockpulse.sources.warehouse import Warehouse
 from stockpulse.streaming import jobs as S
+from stockpulse.streaming.pipeline import PipelineRun
 
 KEYS = ["window_start", "store_id", "product_id"]
 
@@ -107,7 +108,21 @@ def test_unified_stream_equals_batch(spark, split_source, tmp_path):
     assert alerts.count() == A.unified_alerts(P.normalize_sales(whole),
                                               P.normalize_movements(whole)).count()
     status = spark.read.parquet(os.path.join(run_root, "tables", "job_runs"))
-    assert status.where("status = 'COMPLETED'").count() == status.count() > 0
+    states = {r.job_id: r.states for r in status.groupBy("job_id").agg(F.sort_array(F.collect_list("status")).alias("states")).collect()}
+    assert states and all(s == ["COMPLETED", "RUNNING"] for s in states.values())
+
+
+def test_failed_run_leaves_a_status_row(spark, tmp_path):
+    run = PipelineRun(spark, str(tmp_path), "job")
+
+    def fail(batch, batch_id):
+        raise ValueError("made to fail")
+
+    with pytest.raises(Exception, match="made to fail"):
+        run.run("q", spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().writeStream.foreachBatch(fail))
+    rows = {r.status: r for r in run.read("job_runs").collect()}
+    assert set(rows) == {"RUNNING", "FAILED"} and "made to fail" in rows["FAILED"].error_message
+    assert PipelineRun(spark, str(tmp_path), "job").run_id != run.run_id
 
 
 def test_ledger_stream_keeps_levels_across_batches(spark, split_source, tmp_path):
