@@ -1,17 +1,20 @@
 """Document fingerprints that do not depend on paragraph order and can be updated in place.
 
-Each paragraph (line) is cut into runs of a few words, and each run is hashed to a wide
-vector of zeros and ones. The fingerprint of a document is the sum of these vectors, so
+Each paragraph (line) is hashed to a wide vector of 32-bit numbers. It is also cut into runs of a
+few words, and each run is hashed to a vector of zeros and ones. The fingerprint of a document
+is the sum of these vectors, so
 
 * documents with the same paragraphs in any order have the same fingerprint,
 * adding or deleting a paragraph adds or subtracts its vectors, without a look at the rest,
 * the angle between two fingerprints tells how much text two documents share, also where
   an edit changed a part of a long paragraph.
 
-The words themselves decide where a run ends, so an edit changes only the runs next to it.
+The words themselves decide where a run ends, so an edit changes only the runs next to it. The
+numbers of whole paragraphs tell apart texts that have the same runs in another order.
 
 Everything is made of built-in column functions. A vector is kept as an array of 64-bit
-integers, the number of runs first and then two counters of 32 bits in each.
+integers: the number of runs, then two counters of 32 bits in each for the runs, then a sum in
+each for the paragraphs.
 """
 
 from __future__ import annotations
@@ -31,7 +34,9 @@ _BITS = 32
 _TWO_COUNTERS = 0x0000000100000001
 _FOUR_COUNTERS = 0x0001000100010001
 _LOW_COUNTER = 0xFFFFFFFF
-#: Counters enter the written fingerprint modulo this power of two.
+#: Hashes of a paragraph; each gives two numbers of 32 bits.
+_PARAGRAPH_SEEDS = (3, 4, 5, 6)
+#: Counters of runs enter the written fingerprint modulo this power of two.
 _MODULUS = 1 << 16
 
 
@@ -70,6 +75,16 @@ def _summed(hashes: Column) -> Column:
         .otherwise(sums(_BITS - 1, _TWO_COUNTERS))
 
 
+def _paragraphs(text: Column) -> Column:
+    """Sums of the paragraphs' numbers."""
+    def summed(hashes: Column) -> Column:
+        return F.array(*[F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, h: total + half(h)) for half in (
+            lambda h: F.shiftrightunsigned(h, 32), lambda h: h.bitwiseAND(F.lit(_LOW_COUNTER)))])
+
+    return _once(F.split(text, "\n", -1), lambda lines: F.concat(*[
+        _once(F.transform(lines, lambda line: F.xxhash64(F.lit(seed), line)), summed) for seed in _PARAGRAPH_SEEDS]))
+
+
 def paragraph_sum(text: str | Column) -> Column:
     """Summed vector of the paragraphs of a text; a NULL text counts as empty, and an
     empty text is one empty paragraph."""
@@ -77,7 +92,8 @@ def paragraph_sum(text: str | Column) -> Column:
         return F.concat(F.array(F.size(runs).cast("bigint")), *[
             _once(F.transform(runs, lambda run: F.xxhash64(F.lit(seed), run)), _summed) for seed in (1, 2)])
 
-    return _once(_runs(F.coalesce(_column(text), F.lit(""))), summed)
+    text = F.coalesce(_column(text), F.lit(""))
+    return F.concat(_once(_runs(text), summed), _paragraphs(text))
 
 
 def with_paragraphs(vector: str | Column, added: str | Column) -> Column:
@@ -91,14 +107,17 @@ def without_paragraphs(vector: str | Column, deleted: str | Column) -> Column:
 
 
 def fingerprint(vector: str | Column) -> Column:
-    """The vector as text: the number of runs, then every counter modulo 65536, in hexadecimal."""
+    """The vector as text, in hexadecimal: the number of runs, then every counter modulo 65536,
+    then the sums over paragraphs modulo 2 to the 32nd."""
     def written(value: Column) -> Column:
         return F.lpad(F.hex(value % _MODULUS), 4, "0")
 
     vector = _column(vector)
     counters = F.transform(F.slice(vector, 2, 2 * _BITS), lambda v: F.concat(
         written(F.shiftrightunsigned(v, 32)), written(v.bitwiseAND(F.lit(_LOW_COUNTER)))))
-    return F.concat(F.hex(vector[0]), F.lit("-"), F.array_join(counters, ""))
+    whole = F.transform(F.slice(vector, 2 * _BITS + 2, 2 * len(_PARAGRAPH_SEEDS)),
+                        lambda v: F.lpad(F.hex(v.bitwiseAND(F.lit(_LOW_COUNTER))), 8, "0"))
+    return F.concat(F.hex(vector[0]), F.lit("-"), F.array_join(counters, ""), F.lit("-"), F.array_join(whole, ""))
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:

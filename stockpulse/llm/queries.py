@@ -55,9 +55,8 @@ def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, by models of the labelled documents outside the held-out fold."""
     docs = _documents(spark, sf_dir)
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == HELD_OUT_FOLD
-    model = toxicity.train_toxicity(docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id"))
+    model = toxicity.train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"),
                          toxicity.toxicity_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

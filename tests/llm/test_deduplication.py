@@ -137,3 +137,10 @@ def test_fingerprints_of_very_long_texts_add_up(spark):
                         fingerprints.paragraph_sum("half").alias("half"))
     r = sums.select("whole", fingerprints.with_paragraphs("half", "half").alias("added")).first()
     assert r.whole == r.added and r.whole[0] == 40_002
+
+
+def test_fingerprints_see_the_order_inside_a_paragraph(spark):
+    texts = ["w1 w2 w0 w4 w5 w3", "w4 w5 w3 w1 w2 w0", "w1 w2 w0\nw4 w5 w3", "w4 w5 w3\nw1 w2 w0", "w1 w2 w0 w4 w5 w3"]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [r[0] for r in table.select(fingerprints.fingerprint(fingerprints.paragraph_sum("text"))).collect()]
+    assert len(set(found[:3])) == 3 and found[2] == found[3] and found[0] == found[4]
