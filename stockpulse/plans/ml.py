@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from stockpulse.operators import features as FE
 from stockpulse.operators import kpis as K
 from stockpulse.operators import models as M
 from stockpulse.session import cut_lineage, run_dir
-from stockpulse.sources.sinks import write_table
+from stockpulse.operators import recommendations as R
+from stockpulse.sources.sinks import append_run, write_json_report, write_table
 from stockpulse.sources.warehouse import Warehouse
 
 MODEL_VERSION = "1.0.0"
@@ -36,9 +39,10 @@ def stock_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_demand_model(spark: SparkSession, root: str) -> DataFrame:
-    """Trains the random-forest demand model on demand features and returns its held-out
+    """Trains the random-forest demand model on demand features, saves it and returns its held-out
     predictions."""
     trained = M.train_demand_model(write_table(demand_features(spark, root), "demand_features"))
+    M.save_model(trained.model, f"{run_dir(spark, 'models')}/demand_model")
     return trained.test_predictions
 
 
@@ -51,7 +55,14 @@ def stock_model_training(spark: SparkSession, root: str, out: str | None = None)
     return trained.test_predictions
 
 
-def _train_all(spark: SparkSession, root: str, base: str, version: str):
+def _lasting(out: str | None, table: str) -> str | None:
+    """Where all runs keep a table: below ``out``, or by default in the shared folder."""
+    return f"{out}/{table}" if out else None
+
+
+def _train_all(spark: SparkSession, root: str, version: str, out: str | None):
+    """Train and save both models in a folder of this run, and add them to the registry."""
+    base = f"{out}/runs/{uuid.uuid4().hex}" if out else run_dir(spark, "training")
     feats = write_table(demand_features(spark, root), "demand_features", f"{base}/demand_features")
     stock = write_table(stock_features(spark, root), "stock_features", f"{base}/stock_features")
     demand = M.train_demand_model(feats)
@@ -59,50 +70,54 @@ def _train_all(spark: SparkSession, root: str, base: str, version: str):
     paths = {}
     for t in (demand, stockm):
         paths[t.model_type] = M.save_model(t.model, f"{base}/models/{t.model_type.lower()}")
-    registry = M.registry_row(spark, demand, paths[demand.model_type], version).unionByName(
+    rows = M.registry_row(spark, demand, paths[demand.model_type], version).unionByName(
         M.registry_row(spark, stockm, paths[stockm.model_type], version))
-    registry.write.mode("append").parquet(f"{base}/model_registry")
-    return feats, demand, stockm, paths
+    return feats, demand, paths, append_run(rows, "model_registry", _lasting(out, "model_registry")), stockm
 
 
 def model_registration(spark: SparkSession, root: str, version: str = MODEL_VERSION,
                        out: str | None = None) -> DataFrame:
-    """Train both models, save them and append one registry row per model."""
-    base = out or run_dir(spark, "training")
-    _train_all(spark, root, base, version)
-    return spark.read.parquet(f"{base}/model_registry")
+    """Train both models, save them and add one row per model to the registry, which keeps the
+    rows and models of earlier runs; returns the new rows."""
+    return _train_all(spark, root, version, out)[3]
+
+
+def _store_forecast(spark: SparkSession, root: str, feats: DataFrame, path: str, rmse: float, as_of, horizon: int,
+                    version: str, out: str | None) -> DataFrame:
+    """Forecast with a saved demand model and add the rows to the predictions table."""
+    latest = K.latest_inventory(Warehouse(spark, root).inventory_stored)
+    forecast = M.forecast_demand(M.load_model(path), daily_demand(spark, root), feats, latest, rmse,
+                                 as_of, version, horizon, checkpoint=cut_lineage)
+    return append_run(forecast, "fact_ml_predictions", _lasting(out, "fact_ml_predictions"))
 
 
 def demand_forecast_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE,
                         horizon: int = 7, version: str = MODEL_VERSION,
                         out: str | None = None) -> DataFrame:
-    """Forecast the next ``horizon`` days with the saved demand model and append
-    the forecasts to the predictions table."""
-    w = Warehouse(spark, root)
-    base = out or run_dir(spark, "forecast")
+    """Forecast the next ``horizon`` days with the saved demand model and add the forecasts to
+    the predictions table, which keeps those of earlier runs; returns the new ones."""
+    base = f"{out}/runs/{uuid.uuid4().hex}" if out else run_dir(spark, "forecast")
     feats = write_table(demand_features(spark, root), "demand_features", f"{base}/features")
     trained = M.train_demand_model(feats)
     path = M.save_model(trained.model, f"{base}/models/demand_forecasting")
-    model = M.load_model(path)
-    latest = K.latest_inventory(w.inventory_stored)
-    forecast = M.forecast_demand(model, daily_demand(spark, root), feats, latest, trained.rmse,
-                                 as_of, version, horizon, checkpoint=cut_lineage)
-    forecast.write.mode("append").parquet(f"{base}/fact_ml_predictions")
-    return spark.read.parquet(f"{base}/fact_ml_predictions")
+    return _store_forecast(spark, root, feats, path, trained.rmse, as_of, horizon, version, out)
+
+
+def store_recommendations(spark: SparkSession, root: str, count: int = 10, out: str | None = None) -> DataFrame:
+    """For every store the products it has never sold that fit it best, learnt from what all stores sell."""
+    base = out or run_dir(spark, "recommendations")
+    pairs = write_table(R.units_sold(Warehouse(spark, root).sales), "units_sold", f"{base}/units_sold")
+    write_json_report(R.held_out_error(pairs), f"{base}/held_out_error")
+    model = M.save_model(R.fit_recommender(pairs), f"{base}/model")
+    return R.recommend(M.load_model(model), pairs, count)
 
 
 def demand_training_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE,
                         version: str = MODEL_VERSION, out: str | None = None) -> DataFrame:
     """Weekly training: both models trained, saved, registered, and the next
     seven days forecast; returns row counts and held-out error per model."""
-    w = Warehouse(spark, root)
-    base = out or run_dir(spark, "training")
-    feats, demand, stockm, paths = _train_all(spark, root, base, version)
-    model = M.load_model(paths[demand.model_type])
-    latest = K.latest_inventory(w.inventory_stored)
-    forecast = M.forecast_demand(model, daily_demand(spark, root), feats, latest, demand.rmse,
-                                 as_of, version, 7, checkpoint=cut_lineage)
-    forecast.write.mode("append").parquet(f"{base}/fact_ml_predictions")
+    feats, demand, paths, _, stockm = _train_all(spark, root, version, out)
+    _store_forecast(spark, root, feats, paths[demand.model_type], demand.rmse, as_of, 7, version, out)
     rows = [(t.model_type, t.train_rows, t.test_rows, t.rmse) for t in (demand, stockm)]
     return spark.createDataFrame(rows, "model_type string, train_rows bigint, test_rows bigint, "
                                        "rmse double")
