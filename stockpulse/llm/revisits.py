@@ -70,7 +70,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .alias("response_id"), F.lit("no earlier response").alias("outcome"), "headers")
 
     def agrees(name: str) -> Column:
-        return F.col(name).isNull() | F.col(name).eqNullSafe(F.col(f"found.{name}"))
+        # A weak ETag (W/"x") validates the response that was sent with "x".
+        own, found = (F.regexp_replace(c, "^\\s*W/", "") if name == "etag" else F.col(c) for c in (name, f"found.{name}"))
+        return own.isNull() | own.eqNullSafe(found)
 
     valid = (agrees("etag") & agrees("last_modified")
              & (F.col("etag").isNotNull() | F.col("last_modified").isNotNull()))

@@ -38,14 +38,16 @@ def test_revisits_take_the_latest_earlier_response(spark):
             record(3, "2025-03-01", "revisit", "e1", ("date", "3"), ("Server", "new")),
             record(4, "2025-06-01", "revisit", "e1"), record(5, "2025-06-02", "revisit", "e1"),
             record(6, "2024-01-01", "revisit", "e1"), record(7, None, "revisit", "e1"),
-            record(8, "2025-07-01", "revisit", None), record(9, "2025-07-01", "revisit", "e1", url=None)]
+            record(8, "2025-07-01", "revisit", None), record(9, "2025-07-01", "revisit", "e1", url=None),
+            record(10, "2025-07-01", "revisit", "W/e2")]
     table = spark.createDataFrame(rows, "record_id bigint, url string, t string, kind string, etag string, "
                                   "last_modified string, headers array<struct<name: string, value: string>>") \
         .selectExpr("*", "cast(t as timestamp) as captured_at")
     found = {r.record_id: r for r in resolve_revisits(table).collect()}
     assert {i: (r.outcome, r.response_id) for i, r in found.items()} == {
         3: ("resolved", 1), 4: ("resolved", 1), 5: ("validators differ", None), 6: ("no earlier response", None),
-        7: ("no earlier response", None), 8: ("validators differ", None), 9: ("no earlier response", None)}
+        7: ("no earlier response", None), 8: ("validators differ", None), 9: ("no earlier response", None),
+        10: ("resolved", 2)}
     assert {(h.name, h.value) for h in found[3].headers} == {("Server", "s"), ("date", "3")}
 
 
