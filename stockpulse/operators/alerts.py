@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions.common import (DEFAULT_AS_OF, as_timestamp, money_text)
 from stockpulse.operators import sequence
+from stockpulse.operators.parsing import RESTOCK_TOPIC
 
 KEYS = ["store_id", "product_id"]
 ALERT_COLS = ["alert_id", "alert_type", "alert_severity", "store_id", "product_id",
@@ -147,11 +148,28 @@ def unified_alerts(sales: DataFrame, movements: DataFrame, limit: float = 1000,
 def restock_alerts(movements: DataFrame, as_of=DEFAULT_AS_OF, low: int = 10,
                    high_at: int = 5, delivery_days: int = 2) -> DataFrame:
     """Store-product pairs whose latest movement level is at most ``low``."""
+    return _low_stock(movements, as_of, low, high_at, delivery_days).drop("inventory_id")
+
+
+def restock_messages(movements: DataFrame, as_of=DEFAULT_AS_OF, low: int = 10) -> DataFrame:
+    """Restock alerts as versioned JSON messages keyed by store, so that a store's alerts stay
+    together; NULL fields are written as JSON null."""
+    alerts = _low_stock(movements, as_of, low)
+    value = F.struct(
+        F.col("inventory_id").alias("alert_id"), *KEYS, "current_quantity", F.lit(low).alias("reorder_point"),
+        "supplier", "alert_type", "severity",
+        F.date_format("last_update", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
+        F.lit("restock_alert").alias("event_type"), F.lit("1.0").alias("event_version"))
+    return alerts.select(F.lit(RESTOCK_TOPIC).alias("topic"), F.col("store_id").alias("message_key"), "product_id",
+                         F.to_json(value, {"ignoreNullFields": "false"}).alias("value"))
+
+
+def _low_stock(movements: DataFrame, as_of, low: int, high_at: int = 5, delivery_days: int = 2) -> DataFrame:
     t = as_timestamp(as_of)
     df = movements.where(F.col("current_stock").isNotNull()
                          & (F.col("update_timestamp") <= t))
     latest = df.groupBy(*KEYS).agg(F.max_by(
-        F.struct("current_stock", "update_timestamp"),
+        F.struct("current_stock", "update_timestamp", "inventory_id"),
         F.struct("update_timestamp", "inventory_id", "offset")).alias("l"))
     q = F.col("l.current_stock")
     return (latest.where(q <= low)
@@ -159,7 +177,7 @@ def restock_alerts(movements: DataFrame, as_of=DEFAULT_AS_OF, low: int = 10,
                     F.when(q <= high_at, "high").otherwise("medium").alias("severity"),
                     F.lit("Auto-Restock System").alias("supplier"),
                     (t + F.expr(f"INTERVAL {delivery_days} DAYS")).alias("expected_delivery"),
-                    F.col("l.update_timestamp").alias("last_update")))
+                    F.col("l.update_timestamp").alias("last_update"), "l.inventory_id"))
 
 
 def apply_price_changes(changes: DataFrame, products: DataFrame) -> DataFrame:

@@ -152,13 +152,24 @@ def sale_context_stream(spark: SparkSession, root: str, out: str | None = None)
 def event_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Re-publish valid events: written as key/value byte messages to a folder
     (a broker sink takes the same two columns) and returned as text."""
-    msgs = E.publish_events(Warehouse(spark, root).messages)
-    base = out or run_dir(spark, "event_publish")
+    return _publish(E.publish_events(Warehouse(spark, root).messages), out or run_dir(spark, "event_publish"))
+
+
+def restock_alert_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish an alert for every store and product that is low on stock, keyed by store, in the
+    same form as ``event_publish``."""
+    movements = P.normalize_movements(Warehouse(spark, root).messages)
+    return _publish(A.restock_messages(movements), out or run_dir(spark, "restock_alert_publish"))
+
+
+def _publish(msgs: DataFrame, base: str) -> DataFrame:
+    """Write messages as bytes by topic and read them back as text."""
+    others = [c for c in msgs.columns if c not in ("topic", "message_key", "value")]
     encoded = msgs.select("topic", F.encode("message_key", "UTF-8").alias("key"),
-                          F.encode("value", "UTF-8").alias("value"))
+                          F.encode("value", "UTF-8").alias("value"), *others)
     encoded.write.mode("overwrite").partitionBy("topic").parquet(base)
-    back = spark.read.parquet(base)
-    return back.select("topic", F.decode("key", "UTF-8").alias("message_key"),
+    back = msgs.sparkSession.read.parquet(base)
+    return back.select("topic", F.decode("key", "UTF-8").alias("message_key"), *others,
                        F.decode("value", "UTF-8").alias("value"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from decimal import Decimal
 
@@ -56,3 +57,19 @@ def test_failover_stores_each_alert_once(spark, odd_dir, scratch):
         stored = {r.table_name: r.stored_rows for r in found.collect()}
         assert stored["alerts"] == expected and stored["raw_sales"] == P.normalize_sales(messages).count()
         assert stored["sales_window_metrics"] > 0
+
+
+def test_restock_alerts_are_published_by_store(spark, odd_dir, scratch):
+    movements = P.normalize_movements(Warehouse(spark, odd_dir).messages)
+    alerts = {(r.store_id, r.product_id): r for r in A.restock_alerts(movements).collect()}
+    found = jobs.restock_alert_publish(spark, odd_dir, out=scratch).collect()
+    assert len(found) == len(alerts) > 0
+    ids = {r.inventory_id: (r.store_id, r.product_id, r.current_stock) for r in movements.collect()}
+    for r in found:
+        value, alert = json.loads(r.value), alerts[r.message_key, r.product_id]
+        assert r.topic == "restock-alerts" and value["severity"] == alert.severity and value["reorder_point"] == 10
+        assert value["timestamp"] == alert.last_update.isoformat(timespec="microseconds")
+        assert ids[value["alert_id"]] == (value["store_id"], value["product_id"], value["current_quantity"])
+        assert set(value) == {"alert_id", "store_id", "product_id", "current_quantity", "reorder_point", "supplier",
+                              "alert_type", "severity", "timestamp", "event_type", "event_version"}
+    assert dict(spark.read.parquet(scratch).dtypes)["value"] == "binary"
