@@ -29,15 +29,17 @@ from stockpulse.session import run_dir
 
 #: Bits of a word's number inside a task; three numbers make a window.
 _BITS = 21
-#: Words whose windows are counted before a task passes them on.
-_MOST_WINDOWS = 1 << 23
+#: Windows that a task holds before it counts them and passes them on.
+_MOST_WINDOWS = 1 << 20
 #: Bytes of text that are cut into words at a time.
 _MOST_BYTES = 1 << 21
 _PADDING, _PAUSE = 0, 1
 #: A text pauses at . , ; : ! ? and at line ends.
 _SIMPLER = bytes.maketrans(b".,;:!?\n\v\f\r\t", b"\n" * 10 + b" ")
-#: Parts that the windows of one pair, and the pairs of one word, are spread over.
-_SPREAD = 16
+#: Lists that the windows of one pair are spread over, and parts for the pairs of one word.
+_SPREAD, _PAIR_SPREAD = 4, 16
+#: Parts for each shuffle partition; a task holds one part at a time.
+_PARTS = 4
 _WORDS = ["lang", "w1", "w2", "w3"]
 #: Many windows in a row: their languages and words, one to a line, and their counts as 64-bit integers.
 _LISTS = "part int, third int, lang string, w1 string, w2 string, w3 string, n binary"
@@ -117,7 +119,7 @@ def _window_counter(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         lang = np.repeat(np.arange(len(each)), [len(windows) for windows, _ in each])
         windows, n = (np.concatenate(column) for column in zip(*each))
         w1, w2, w3 = (windows >> shift & (1 << _BITS) - 1 for shift in (2 * _BITS, _BITS, 0))
-        part = mix(language_hashes[lang] + hashes[w1] + hashes[w2] % np.uint64(_SPREAD)) % np.uint64(parts)
+        part = mix(language_hashes[lang] + hashes[w1] + hashes[w2] % np.uint64(_PAIR_SPREAD)) % np.uint64(parts)
         third = hashes[w3] % np.uint64(_SPREAD)
         order = np.argsort((part * np.uint64(_SPREAD) + third).astype(np.uint32), kind="stable")
         columns = [langs.take(pa.array(lang[order])), *[words.take(pa.array(w[order])) for w in (w1, w2, w3)]]
@@ -162,7 +164,9 @@ def _without_rare(lists: pa.Table, prefix: list[str], least: int) -> pa.Table:
         rows = rows.join(totals, prefix, use_threads=False)
     rare = pc.less(rows[rows.column_names[-1]], least)
     rest = {w: pc.if_else(rare, "", rows[w]) for w in _WORDS[len(prefix) - 1:]}
-    return _summed(pa.table({w: rest.get(w, rows[w]) for w in _WORDS} | {"n": rows["n"]}))
+    rows = _summed(pa.table({w: rest.get(w, rows[w]) for w in _WORDS} | {"n": rows["n"]}))
+    pa.default_memory_pool().release_unused()
+    return rows
 
 
 def phrase_counts(docs: DataFrame, least: int = 10) -> DataFrame:
@@ -180,7 +184,7 @@ def phrase_counts(docs: DataFrame, least: int = 10) -> DataFrame:
     def shorten_pairs(lists: pa.Table) -> pa.Table:
         return _without_rare(lists, _WORDS[:3], least)
 
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = _PARTS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Encoded, a language's name has no line ends.
     lang = F.url_encode(F.coalesce("lang", F.lit("und"))).alias("lang")
     windows = (docs.select(lang, "text").mapInArrow(_window_counter(parts), _LISTS)
