@@ -23,7 +23,7 @@ from stockpulse.sources.sinks import read_json_report, stamp_batch, write_json_r
 from stockpulse.sources.warehouse import Warehouse
 from stockpulse.streaming import jobs as S
 from stockpulse.streaming import stores
-from stockpulse.streaming.pipeline import PipelineRun, envelope_stream
+from stockpulse.streaming.pipeline import PipelineRun, envelope_stream, write_broker_hours
 
 
 def unified_stream_job(spark: SparkSession, root: str) -> DataFrame:
@@ -44,6 +44,14 @@ def inventory_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return S.inventory_stream_job(spark, root, run_dir(spark, "inventory_stream_job"))
 
 
+def stream_watermark_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that came late, and those left out of windows, per windowed output and hour of a
+    replay of all stored messages."""
+    base = run_dir(spark, "stream_watermark_drops")
+    write_broker_hours(Warehouse(spark, root).table("broker_messages"), f"{base}/hours")
+    return S.watermark_drops_stream(spark, f"{base}/hours", f"{base}/run")
+
+
 def warehouse_topic_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Compact-form sales and stock messages appended to warehouse fact tables; unparseable
     messages go to a dead-letter table."""

@@ -13,6 +13,8 @@ stops; started again on the same folder it resumes from its checkpoints.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ from stockpulse.operators import parsing as P
 from stockpulse.operators import sequence
 from stockpulse.operators import windows as W
 from stockpulse.sources.sinks import latest_revisions
-from stockpulse.streaming.pipeline import PipelineRun, envelope_stream
+from stockpulse.streaming.lateness import WindowedOutput
+from stockpulse.streaming.pipeline import MESSAGE_ID, PipelineRun, envelope_stream
 
 WINDOW_KEYS = ["window_start", "store_id", "product_id"]
 KEYS = ["store_id", "product_id"]
@@ -107,9 +110,12 @@ def unified_stream_job(spark: SparkSession, source: str, run_root: str) -> DataF
     window metrics, one alert feed, a tagged audit log and dead letters."""
     run = PipelineRun(spark, run_root, "unified_stream_job")
     routed = P.route_main_topics(envelope_stream(spark, source))
-    run.append_messages(routed, "routed")
+    run.append_messages(routed, "routed", [
+        WindowedOutput("sales_window_metrics", "kind = 'SALE'", "event_time", delay=60, slide=60),
+        WindowedOutput("movement_window_metrics", "kind = 'MOVEMENT'", "event_time", delay=120, slide=120)])
     r = run.read_stream("routed", routed.schema)
-    sales, moves = P.sales_of(r), P.movements_of(r)
+    sales = P.sales_of(run.on_time("routed", routed.schema, "sales_window_metrics"))
+    moves = P.movements_of(run.on_time("routed", routed.schema, "movement_window_metrics"))
     with run.together():
         run.upsert_windows(W.sales_window_metrics(sales), "sales_window_metrics")
         run.upsert_windows(W.movement_window_metrics(moves), "movement_window_metrics")
@@ -127,7 +133,8 @@ def sales_stream_job(spark: SparkSession, source: str, run_root: str, z: float =
     (last ten amounts per key kept across micro-batches) and an audit log."""
     run = PipelineRun(spark, run_root, "sales_stream_job")
     sales = P.snapshot_sales(envelope_stream(spark, source))
-    run.append_messages(sales, "sales")
+    run.append_messages(sales, "sales", [
+        WindowedOutput("sales_window_metrics", "true", "sale_timestamp", delay=60, slide=60)])
     s = run.read_stream("sales", sales.schema)
     keep = 10
     order = ["sale_timestamp", "sale_id", "partition", "offset"]
@@ -138,7 +145,8 @@ def sales_stream_job(spark: SparkSession, source: str, run_root: str, z: float =
         return b.where(F.col("sale_timestamp").isNotNull())
 
     with run.together():
-        run.upsert_windows(W.sales_window_metrics(s), "sales_window_metrics")
+        run.upsert_windows(W.sales_window_metrics(run.on_time("sales", sales.schema, "sales_window_metrics")),
+                           "sales_window_metrics")
         run.append_outputs(s, "appends", {
             "anomaly_scores": lambda b, i: scores.get(dated(b), i),
             "alerts": lambda b, i: A.sales_spike_alerts(scores.get(dated(b), i)),
@@ -158,7 +166,9 @@ def inventory_stream_job(spark: SparkSession, source: str, run_root: str) -> Dat
     per key kept across micro-batches), turnover windows and an audit log."""
     run = PipelineRun(spark, run_root, "inventory_stream_job")
     levels = P.stock_snapshots(envelope_stream(spark, source))
-    run.append_messages(levels, "levels")
+    run.append_messages(levels, "levels", [
+        WindowedOutput("stock_window_metrics", "true", "update_timestamp", delay=120, slide=120),
+        WindowedOutput("turnover_windows", "true", "update_timestamp", delay=300, slide=300)])
     lv = run.read_stream("levels", levels.schema)
     order = ["update_timestamp", "inventory_id", "partition", "offset"]
     alerts = ScoredBatches(KeyedTail(run.path("state", "stock_alerts"), KEYS, order, 1),
@@ -168,8 +178,10 @@ def inventory_stream_job(spark: SparkSession, source: str, run_root: str) -> Dat
         return b.where(F.col("update_timestamp").isNotNull() & F.col("current_stock").isNotNull())
 
     with run.together():
-        run.upsert_windows(W.stock_window_metrics(lv), "stock_window_metrics")
-        run.upsert_windows(W.turnover_window_metrics(lv), "turnover_windows")
+        run.upsert_windows(W.stock_window_metrics(run.on_time("levels", levels.schema, "stock_window_metrics")),
+                           "stock_window_metrics")
+        run.upsert_windows(W.turnover_window_metrics(run.on_time("levels", levels.schema, "turnover_windows")),
+                           "turnover_windows")
         run.append_outputs(lv, "appends", {
             "stock_alerts": lambda b, i: alerts.get(dated(b), i),
             "audit_log": lambda b, _: E.level_audit_rows(b),
@@ -177,6 +189,39 @@ def inventory_stream_job(spark: SparkSession, source: str, run_root: str) -> Dat
     return _finish(run, "stock_window_metrics", STOCK_WINDOW_COLUMNS)
 
 
+#: Windowed outputs of a replay by the hour, each from the messages of one form.
+REPLAY_OUTPUTS = (
+    WindowedOutput("sales_windows", "form = 'SALE'", "sale_timestamp", delay=60, slide=60),
+    WindowedOutput("movement_windows", "form = 'MOVEMENT'", "update_timestamp", delay=120, slide=120),
+    WindowedOutput("snapshot_sales_windows", "form = 'SALE_SNAPSHOT'", "sale_timestamp", delay=60, slide=60),
+    WindowedOutput("stock_windows", "form = 'STOCK_SNAPSHOT'", "update_timestamp", delay=120, slide=120),
+    WindowedOutput("turnover_windows", "form = 'STOCK_SNAPSHOT'", "update_timestamp", delay=300, slide=300))
+
+
+def watermark_drops_stream(spark: SparkSession, source: str, run_root: str) -> DataFrame:
+    """Replay stored messages hour by hour into five window tables, and tell per output and
+    hour how many messages came late and how many its windows lack for that.
+
+    ``source`` has one file per hour of broker time (see ``write_broker_hours``). The counts
+    are read from the status rows that every micro-batch stores."""
+    run = PipelineRun(spark, run_root, "watermark_drops_stream")
+    messages = envelope_stream(spark, source, "*.parquet", max_files_per_trigger=1)
+    forms = {"SALE": P.normalize_sales, "MOVEMENT": P.normalize_movements,
+             "SALE_SNAPSHOT": P.parse_sale_snapshots, "STOCK_SNAPSHOT": P.parse_stock_snapshots}
+    events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                    [parse(messages).withColumn("form", F.lit(form)) for form, parse in forms.items()])
+    run.append_messages(events, "events", REPLAY_OUTPUTS, ids=[*MESSAGE_ID, "form"], whole_hours=True)
+    metrics = (W.sales_window_metrics, W.movement_window_metrics, W.sales_window_metrics,
+               W.stock_window_metrics, W.turnover_window_metrics)
+    with run.together():
+        for output, windows in zip(REPLAY_OUTPUTS, metrics):
+            rows = run.on_time("events", events.schema, output.name).where(output.rows)
+            run.upsert_windows(windows(rows), output.name)
+    status = run.read("events_lateness")
+    return status.select("output", F.date_trunc("hour", F.timestamp_micros("first_micros")).alias("batch_hour"),
+                         "input_rows", "late_rows", "dropped_rows")
+
+
 LEDGER_COLUMNS = ["event_id", "store_id", "product_id", "event_time", "change", "level"]
 
 
