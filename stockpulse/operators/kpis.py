@@ -144,19 +144,33 @@ def store_ranking(sales: DataFrame, stores: DataFrame, exact: bool = True) -> Da
     )
 
 
-def top_products(ranking: DataFrame, k: int = 10) -> DataFrame:
+def _top_by_revenue(totals: DataFrame, k: int) -> DataFrame:
+    """Rows with one of the ``k`` highest revenues, and its dense rank.
+
+    The k values are found without ranking all rows, and being k rows they can be sent to
+    every task. A missing revenue comes last."""
+    best = totals.select("total_revenue").distinct().orderBy(F.desc_nulls_last("total_revenue")).limit(k)
+    ranks = best.select(F.col("total_revenue").alias("_revenue"), F.row_number().over(
+        Window.orderBy(F.desc_nulls_last("total_revenue"))).alias("revenue_rank"))
+    return totals.join(F.broadcast(ranks), F.col("total_revenue").eqNullSafe(F.col("_revenue"))).drop("_revenue")
+
+
+def top_products(sales: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """Products with revenue rank <= k, ties at the cut included."""
-    return (ranking.where(F.col("revenue_rank") <= k)
-            .select("product_key", "product_name", "total_revenue", "total_quantity_sold",
-                    "revenue_rank")
+    totals = sales.groupBy("product_key").agg(
+        F.sum("revenue").alias("total_revenue"), F.sum("quantity").cast("bigint").alias("total_quantity_sold"))
+    return (_top_by_revenue(totals, k).join(products.select("product_key", "product_name"), "product_key", "left")
+            .select("product_key", "product_name", "total_revenue", "total_quantity_sold", "revenue_rank")
             .orderBy(F.desc("total_revenue"), "product_key"))
 
 
-def top_stores(ranking: DataFrame, k: int = 5) -> DataFrame:
+def top_stores(sales: DataFrame, stores: DataFrame, k: int = 5) -> DataFrame:
     """Stores with revenue rank <= k, ties at the cut included."""
-    return (ranking.where(F.col("revenue_rank") <= k)
-            .select("store_key", "store_name", "total_revenue", "revenue_per_sqft",
-                    "revenue_rank")
+    totals = sales.groupBy("store_key").agg(F.sum("revenue").alias("total_revenue"))
+    return (_top_by_revenue(totals, k)
+            .join(stores.select("store_key", "store_name", "square_footage"), "store_key", "left")
+            .select("store_key", "store_name", "total_revenue",
+                    ratio("total_revenue", "square_footage").alias("revenue_per_sqft"), "revenue_rank")
             .orderBy(F.desc("total_revenue"), "store_key"))
 
 

@@ -16,6 +16,8 @@ payload is parsed exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,11 +84,19 @@ def _broker_time() -> Column:
 
 
 def select_objects(messages: DataFrame, topics, columns: list[Column],
-                   keep: Column | None = None, objects_only: bool = True) -> DataFrame:
+                   keep: Column | None = None, objects_only: bool = True,
+                   recent: Callable[[Column], Column] | None = None) -> DataFrame:
     """One row per distinct message of ``topics``: ``columns`` computed from the
     parsed payload, keeping rows whose payload is an object (when
-    ``objects_only``) and where ``keep`` holds."""
+    ``objects_only``) and where ``keep`` holds.
+
+    ``recent`` tests a payload before copies are removed, so that a report on the last
+    hour does not shuffle every message ever stored. Copies have equal payloads, so the
+    result is the same. The test takes the payload as a lambda's argument: an older
+    message is then parsed once, however often the test reads from it."""
     df = with_payload(messages, topics)
+    if recent is not None:
+        df = df.where(F.exists(F.array(_v()), recent))
     cond = J.is_json_object(F.col(_TEXT), _v()) if objects_only else F.lit(True)
     if keep is not None:
         cond = cond & keep
@@ -107,26 +117,33 @@ def _sale_fields(id_field: str, time_field: str) -> list[Column]:
             J.text(v, "payment_method").alias("payment_method")]
 
 
-def normalize_sales(messages: DataFrame) -> DataFrame:
+def _not_before(since: Column | None, time_field: str) -> Callable[[Column], Column] | None:
+    """A test for payloads whose event time is ``since`` or later; none without ``since``."""
+    return None if since is None else lambda payload: J.timestamp(payload, time_field) >= since
+
+
+def normalize_sales(messages: DataFrame, since: Column | None = None) -> DataFrame:
     """Producer-form sales as typed rows named ``sale_id`` and ``sale_timestamp``.
 
     Input rows are sales-topic JSON objects with a non-null ``transaction_id``.
     Text comes only from JSON strings, ``quantity`` only from whole numbers and
     the amounts from any number; anything else is NULL. Text is kept as sent.
+    With ``since``, only sales made then or later.
     """
     v = _v()
     cols = [*_envelope_cols(), *_sale_fields("transaction_id", "timestamp"),
             J.text(v, "store_region").alias("store_region"),
             J.text(v, "product_category").alias("product_category"), _broker_time()]
-    return select_objects(messages, SALES_TOPIC, cols, J.is_present(v, "transaction_id"))
+    return select_objects(messages, SALES_TOPIC, cols, J.is_present(v, "transaction_id"),
+                          recent=_not_before(since, "timestamp"))
 
 
-def normalize_movements(messages: DataFrame) -> DataFrame:
+def normalize_movements(messages: DataFrame, since: Column | None = None) -> DataFrame:
     """Inventory-topic objects with a non-null ``inventory_id`` as movement rows.
 
     ``current_stock`` is the message's ``new_quantity`` and ``update_timestamp``
     its ``timestamp``. Snapshot and compact messages appear with the movement
-    fields they lack as NULL.
+    fields they lack as NULL. With ``since``, only movements made then or later.
     """
     v = _v()
     cols = [*_envelope_cols(),
@@ -139,7 +156,8 @@ def normalize_movements(messages: DataFrame) -> DataFrame:
             J.text(v, "reason").alias("reason"),
             J.timestamp(v, "timestamp").alias("update_timestamp"),
             _broker_time()]
-    return select_objects(messages, INVENTORY_TOPIC, cols, J.is_present(v, "inventory_id"))
+    return select_objects(messages, INVENTORY_TOPIC, cols, J.is_present(v, "inventory_id"),
+                          recent=_not_before(since, "timestamp"))
 
 
 def _snapshot_sale_cols() -> list[Column]:
@@ -182,11 +200,13 @@ def parse_stock_snapshots(messages: DataFrame) -> DataFrame:
                           J.is_present(_v(), "inventory_id"))
 
 
-def stock_snapshots(messages: DataFrame) -> DataFrame:
-    """Level snapshots only: an ``inventory_id`` and an ``update_timestamp`` key."""
+def stock_snapshots(messages: DataFrame, since: Column | None = None) -> DataFrame:
+    """Level snapshots only: an ``inventory_id`` and an ``update_timestamp`` key. With ``since``,
+    only snapshots taken then or later."""
     v = _v()
     return select_objects(messages, INVENTORY_TOPIC, _stock_snapshot_cols(),
-                          J.is_present(v, "inventory_id") & J.has_key(v, "update_timestamp"))
+                          J.is_present(v, "inventory_id") & J.has_key(v, "update_timestamp"),
+                          recent=_not_before(since, "update_timestamp"))
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:

@@ -32,6 +32,24 @@ def normalize_sales(spark, root):
     return P.normalize_sales(_messages(spark, root))
 
 
+def _before(as_of, span: str):
+    return as_timestamp(as_of) - F.expr(f"INTERVAL {span}")
+
+
+def recent_sales(spark, root, as_of=DEFAULT_AS_OF, span: str = "1 hour"):
+    """Producer-form sales made at most ``span`` before ``as_of``."""
+    return P.normalize_sales(_messages(spark, root), _before(as_of, span))
+
+
+def _recent_sales_windows(spark, root, as_of, span: str = "1 hour"):
+    """Sales window metrics, complete for windows that start at most ``span`` before ``as_of``."""
+    return W.sales_window_metrics(recent_sales(spark, root, as_of, span), exact=True)
+
+
+def _recent_stock_windows(spark, root, as_of, span: str = "1 hour"):
+    return W.stock_window_metrics(P.stock_snapshots(_messages(spark, root), _before(as_of, span)))
+
+
 def normalize_movements(spark, root):
     """Inventory-topic objects with a non-null ``inventory_id`` as movement rows."""
     return P.normalize_movements(_messages(spark, root))
@@ -212,7 +230,8 @@ def active_stock_alerts(spark, root, as_of=DEFAULT_AS_OF):
 def streaming_active_alerts(spark, root, as_of=DEFAULT_AS_OF):
     """High-value sale alerts and stock threshold alerts in one feed, duplicates kept."""
     w = Warehouse(spark, root)
-    feed = A.unified_alerts(P.normalize_sales(w.messages), P.normalize_movements(w.messages))
+    since = _before(as_of, "1 hour")
+    feed = A.unified_alerts(P.normalize_sales(w.messages, since), P.normalize_movements(w.messages, since))
     df = _named_alerts(feed, w.stores, w.products, as_of)
     return (df.orderBy(F.desc(severity_rank("alert_severity")), F.desc("alert_timestamp"),
                        "alert_id")
@@ -223,16 +242,15 @@ def streaming_active_alerts(spark, root, as_of=DEFAULT_AS_OF):
 
 def streaming_dashboard(spark, root, as_of=DEFAULT_AS_OF):
     """Last hour of sales and stock window metrics in one feed."""
-    return B.streaming_dashboard(sales_window_metrics(spark, root),
-                                 stock_window_metrics(spark, root), as_of)
+    return B.streaming_dashboard(_recent_sales_windows(spark, root, as_of),
+                                 _recent_stock_windows(spark, root, as_of), as_of)
 
 
 def event_data_quality(spark, root, as_of="2026-03-31 23:59:59"):
     """Per event type for the day of the as-of time: audit rows, valid and empty payloads, first
     and last event, mean broker lag."""
-    audit = event_audit_log(spark, root)
-    day = F.date_trunc("day", as_timestamp(as_of))
-    today = audit.where(F.col("event_timestamp") >= day)
+    messages, day = _messages(spark, root), F.date_trunc("day", as_timestamp(as_of))
+    today = E.audit_log(P.normalize_sales(messages, day), P.normalize_movements(messages, day))
     ok = F.col("payload").isNotNull() & (F.col("payload") != "")
     lag = (F.unix_micros("broker_timestamp") - F.unix_micros("event_timestamp")) / 1e6
     return today.groupBy("event_type").agg(
@@ -256,47 +274,46 @@ def stock_exceptions(spark, root, k: int = 10):
 
 def hourly_store_sales(spark, root, as_of=DEFAULT_AS_OF):
     """Per store over the last hour of sales windows, highest revenue first."""
-    return B.hourly_store_sales(sales_window_metrics(spark, root), as_of)
+    return B.hourly_store_sales(_recent_sales_windows(spark, root, as_of), as_of)
 
 
 def store_stock_status(spark, root, as_of=DEFAULT_AS_OF):
     """Per store over the last hour of stock windows."""
-    return B.store_stock_status(stock_window_metrics(spark, root), as_of)
+    return B.store_stock_status(_recent_stock_windows(spark, root, as_of), as_of)
 
 
 def top_products_with_stock(spark, root, as_of=DEFAULT_AS_OF, k: int = 20):
     """The k highest-revenue sales windows of the last day with the stock windows of the same
     store and product."""
     w = Warehouse(spark, root)
-    return B.top_products_with_stock(sales_window_metrics(spark, root),
+    return B.top_products_with_stock(_recent_sales_windows(spark, root, as_of, "1 day"),
                                      stock_window_metrics(spark, root), w.products, as_of, k)
 
 
 def hourly_business_report(spark, root, as_of=DEFAULT_AS_OF):
     """The hourly report, appended to the hourly report table."""
-    return append_run(B.hourly_business_report(normalize_sales(spark, root), as_of),
+    return append_run(B.hourly_business_report(recent_sales(spark, root, as_of), as_of),
                       "hourly_reports")
 
 
 def check_freshness(spark, root, as_of=DEFAULT_AS_OF):
     """Recent volume, active stores, newest event and its lag behind ``as_of``."""
-    return Q.check_freshness(normalize_sales(spark, root), as_of)
+    return Q.check_freshness(recent_sales(spark, root, as_of), as_of)
 
 
 def check_completeness(spark, root, as_of=DEFAULT_AS_OF):
     """Per catalog store, last-hour sale count with first and last record."""
-    w = Warehouse(spark, root)
-    return Q.check_completeness(P.normalize_sales(w.messages), w.stores, as_of)
+    return Q.check_completeness(recent_sales(spark, root, as_of), Warehouse(spark, root).stores, as_of)
 
 
 def check_consistency(spark, root, as_of=DEFAULT_AS_OF):
     """Last-hour sales with non-positive quantity, price or total."""
-    return Q.check_consistency(normalize_sales(spark, root), as_of)
+    return Q.check_consistency(recent_sales(spark, root, as_of), as_of)
 
 
 def quality_report(spark, root, as_of=DEFAULT_AS_OF, out: str | None = None):
     """The last-hour profile, saved as a JSON report and returned."""
-    report = Q.quality_report(normalize_sales(spark, root), as_of)
+    report = Q.quality_report(recent_sales(spark, root, as_of), as_of)
     path = out or f"{run_dir(spark, 'quality_report')}/report"
     write_json_report(report, path)
     return read_json_report(spark, path, report.schema)
@@ -304,7 +321,7 @@ def quality_report(spark, root, as_of=DEFAULT_AS_OF, out: str | None = None):
 
 def recent_activity(spark, root, as_of=DEFAULT_AS_OF, span: str = "1 hour"):
     """Liveness summary: recent sales and recent metric windows."""
-    sales = normalize_sales(spark, root)
+    sales = recent_sales(spark, root, as_of, span)
     return Q.recent_activity(sales, W.sales_window_metrics(sales), as_of, span)
 
 

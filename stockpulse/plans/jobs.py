@@ -118,7 +118,8 @@ def data_quality_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, max_la
     """Freshness, completeness and consistency checks over the last hour of raw
     sales, with a profile, saved as a JSON report; returns one row per check."""
     w = Warehouse(spark, root)
-    sales = write_table(P.normalize_sales(w.messages), "raw_sales")
+    since = as_timestamp(as_of) - F.expr("INTERVAL 1 HOUR")
+    sales = write_table(P.normalize_sales(w.messages, since), "raw_sales")
     fresh = Q.check_freshness(sales, as_of, max_lag)
     comp = Q.check_completeness(sales, w.stores, as_of)
     cons = Q.check_consistency(sales, as_of)

@@ -48,12 +48,14 @@ def store_ranking(spark: SparkSession, root: str, exact: bool = True) -> DataFra
 
 def top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Products with revenue rank <= k, ties at the cut included."""
-    return K.top_products(product_ranking(spark, root), k)
+    w = Warehouse(spark, root)
+    return K.top_products(w.sales, w.products, k)
 
 
 def top_stores(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Stores with revenue rank <= k, ties at the cut included."""
-    return K.top_stores(store_ranking(spark, root), k)
+    w = Warehouse(spark, root)
+    return K.top_stores(w.sales, w.stores, k)
 
 
 def batch_result_record(spark: SparkSession, root: str, period: str = "DAILY_REPORT") -> DataFrame:
@@ -70,7 +72,7 @@ def daily_sales_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def current_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every observation tied at the newest ``last_updated`` of its (store, product)."""
-    return V.current_inventory(Warehouse(spark, root).inventory)
+    return V.current_inventory(Warehouse(spark, root).inventory_stored)
 
 
 def product_performance(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE,
@@ -90,7 +92,7 @@ def store_performance(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE,
 def low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Current rows at or below their reorder point, with names and a level."""
     w = Warehouse(spark, root)
-    return V.low_stock_alerts(V.current_inventory(w.inventory), w.stores, w.products)
+    return V.low_stock_alerts(V.current_inventory(w.inventory_stored), w.stores, w.products)
 
 
 def ml_predictions_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE) -> DataFrame:
@@ -193,7 +195,7 @@ def scoped_sales(spark: SparkSession, root: str, principal: str | None = None) -
 def inventory_health(spark: SparkSession, root: str) -> DataFrame:
     """Per store name: current rows and how many are LOW or CRITICAL."""
     w = Warehouse(spark, root)
-    return B.inventory_health(V.current_inventory(w.inventory), w.stores)
+    return B.inventory_health(V.current_inventory(w.inventory_stored), w.stores)
 
 
 def customer_insights(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF_DATE,

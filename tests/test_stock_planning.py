@@ -183,3 +183,22 @@ def test_restock_recency_equals_plain_python(spark, seed):
         want[key] = (len(seq), len(restocks), seq[-1][2], max(restocks) if restocks else None,
                      (D(2026, 4, 1) - seq[-1][0].date()).days)
     assert got == want
+
+
+def test_top_stores_keep_ties_and_put_missing_revenue_last(spark):
+    from stockpulse.operators import kpis as K
+    sales = spark.createDataFrame([("a", 5.0), ("a", 5.0), ("b", 10.0), ("c", 7.0), ("d", 1.0), ("e", None)],
+                                  "store_key string, revenue double")
+    stores = spark.createDataFrame([("a", "A", 2), ("b", "B", 0), ("c", "C", None)],
+                                   "store_key string, store_name string, square_footage int")
+    ranks = {k: [(r.store_key, r.revenue_rank, r.revenue_per_sqft) for r in K.top_stores(sales, stores, k).collect()]
+             for k in (2, 9)}
+    assert ranks[2] == [("a", 1, 5.0), ("b", 1, None), ("c", 2, None)]
+    assert ranks[9] == ranks[2] + [("d", 3, None), ("e", 4, None)]
+
+
+def test_top_products_equal_the_full_ranking(spark, odd_dir):
+    from stockpulse.plans import reports
+    top = reports.top_products(spark, odd_dir, 7)
+    full = reports.product_ranking(spark, odd_dir).where("revenue_rank <= 7").select(*top.columns)
+    assert sorted(map(str, top.collect())) == sorted(map(str, full.collect()))
