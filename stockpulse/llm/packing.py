@@ -53,7 +53,9 @@ class WordTokens(dict):
         self.earlier: dict[str, bytes] = {}
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        named = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Texts that name one of the tokenizer's own tokens, such as an end-of-text mark.
+        self.named_token = re.compile("|".join(named) or r"(?!)")
         self.merge = self.tokenizer.model.tokenize
         self.symbols = _byte_symbols()
         self.token_bytes = [number.to_bytes(4, "little") for number in
@@ -87,7 +89,12 @@ class WordTokens(dict):
         return tokens + self.apart(marks) if marks else tokens
 
     def encode(self, text: str) -> bytes:
-        """Token ids of a text as little-endian 32-bit integers."""
+        """Token ids of a text as little-endian 32-bit integers.
+
+        The tokenizer cuts a text at tokens that it finds by name before it looks for
+        words, so the rare text that has one goes to the tokenizer whole."""
+        if self.named_token.search(text):
+            return self._encode(text)
         if len(self) > MAX_REMEMBERED:
             self.earlier = dict(self)
             self.clear()

@@ -6,12 +6,17 @@ at its start plus its own. The best way to the end of the text is the encoding.
 
 A piece never runs on from a letter into the next word, so words are encoded one by
 one and remembered. Characters without a piece are written as their UTF-8 bytes.
+
+A model made by merging pairs has ranks instead of probabilities. They are turned into
+such, so the ids can differ from those that merging in order gives; the text is the same.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -38,6 +43,7 @@ class PieceCoder:
         self.byte_ids = {}
         self.automaton = ahocorasick.Automaton()
         lowest, by_word = 0.0, True
+        weigh = self._weights(model)
         for number in range(model.vocab_size()):
             piece = model.id_to_piece(number)
             if model.is_byte(number):
@@ -47,7 +53,7 @@ class PieceCoder:
             elif model.is_control(number) or model.is_unknown(number):
                 self.bytes_of.append(b"")
             else:
-                score = model.get_score(number)
+                score = weigh(model.get_score(number))
                 self.automaton.add_word(piece, (len(piece), score, number))
                 self.bytes_of.append(piece.replace(SPACE, " ").encode())
                 lowest = min(lowest, score)
@@ -57,6 +63,16 @@ class PieceCoder:
         self.words = _WORD.findall if by_word else lambda text: [text]
         self.known: dict[str, list[int]] = {}
 
+    @staticmethod
+    def _weights(model) -> Callable[[float], float]:
+        """Scores as log-probabilities. A model made by merging scores a piece with minus its
+        rank, and sums of ranks say little. By Zipf's law a piece's share falls with its rank."""
+        scores = [model.get_score(number) for number in range(model.vocab_size())]
+        if not all(map(float.is_integer, scores)):
+            return float
+        total = math.log(sum(1 / rank for rank in range(1, len(scores) + 1)))
+        return lambda score: -math.log(1 - score) - total
+
     def best(self, text: str) -> list[int]:
         """Ids of the pieces of the best way through ``text``."""
         size = len(text)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from stockpulse.llm import packing, pieces
@@ -18,7 +20,6 @@ ODD = [None, "", " ", "  two  spaces ", "a\n \nb\t c  \n\n  d", "don't stop, 12!
 def test_sequences_are_whole_documents_in_powers_of_two(documents):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = list(enumerate(ODD)) + [(2, " "), (None, "no id")]
     found = packing.pack_documents(documents(rows), longest=64).collect()
     assert len({r.sequence_id for r in found}) == len(found) and {r.offset for r in found} == {0}
@@ -75,3 +76,10 @@ def test_words_encode_like_whole_texts():
         text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
         ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, repr(text)
+
+
+def test_nearly_as_few_pieces_as_merging_gives():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, coder = sentencepiece.SentencePieceProcessor(model_file=path), pieces.PieceCoder(path)
+    text = " ".join(re.sub(r"[^a-z ]", "", (packing.__doc__ + pieces.__doc__).lower().replace("\n", " ")).split())
+    assert len(coder.encode(text)) <= 1.02 * len(model.encode(text))
