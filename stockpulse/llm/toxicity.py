@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from stockpulse.session import run_dir
 
-#: Most labelled toxic texts that are learnt from; three times as many ordinary ones.
-MAX_TOXIC_TEXTS = 6000
+#: Most labels that are sent to where the texts are read; with more, the texts are shuffled.
+MAX_SENT_LABELS = 5_000_000
 #: Taken off every count.
 DISCOUNT = 3.0
 #: Log-likelihood difference, either way, from which a word counts as evidence.
@@ -68,7 +68,9 @@ def _word_weights(texts: DataFrame) -> dict[str, float]:
         return pairs.map(lambda found: [{"word": a, "before": b} for a, b in found])
 
     udf = F.pandas_udf(followed, "array<struct<word: string, before: string>>")
-    pairs = texts.select("toxic", F.explode(udf("text")).alias("pair")).select("toxic", "pair.*")
+    # The words before only need telling apart, and a hash is shorter to move.
+    pairs = (texts.select("toxic", F.explode(udf("text")).alias("pair"))
+             .select("toxic", "pair.word", F.hash("pair.before").alias("before")))
     counts = (pairs.distinct().groupBy("word")
               .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")))
     path = f"{run_dir(texts.sparkSession, 'words')}/table"
@@ -92,44 +94,40 @@ def _word_weights(texts: DataFrame) -> dict[str, float]:
     return dict(zip(rows["word"], rows["weight"]))
 
 
-def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Logistic slope and intercept by Newton steps, held back a little from extremes."""
+def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tuple[float, float]:
+    """Logistic slope and intercept by Newton steps, held back a little from extremes, for the
+    number of ``texts`` and of ``toxic`` ones among them at each level of ``evidence``."""
     at = np.column_stack([evidence, np.ones(len(evidence))])
     weights, pull = np.zeros(2), np.array([0.02, 0.001])
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(at @ weights, -30, 30)))
-        bend = (at * (chance * (1 - chance))[:, None]).T @ at + np.diag(pull)
-        weights += np.clip(np.linalg.solve(bend, at.T @ (toxic - chance) - pull * weights), -3, 3)
+        bend = (at * (texts * chance * (1 - chance))[:, None]).T @ at + np.diag(pull)
+        weights += np.clip(np.linalg.solve(bend, at.T @ (toxic - texts * chance) - pull * weights), -3, 3)
     return max(float(weights[0]), 0.0), float(weights[1])
 
 
-def _chosen(labels: DataFrame, most: dict[int, int]) -> DataFrame:
-    """At most so many labels of each class, those whose ids have the smallest hashes."""
-    known = labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("bigint").alias("toxic"))
-    toxic, ordinary = (known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(number)
-                       for kind, number in most.items())
-    return toxic.unionByName(ordinary)
-
-
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_toxic_texts: int = MAX_TOXIC_TEXTS) -> ToxicityModel:
-    """Fit both models on the ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``
+def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit both models on all ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``
     0 or 1) names.
 
-    Uses at most ``max_toxic_texts`` toxic and three times as many ordinary documents. Only their
-    ids go to the executors, where the texts are read. Seven tenths of them, by a hash of the
-    text, are for the models and the others for the curve, so copies of a text are on one side.
-    Rows without an id, text or label are left out. Without texts of both classes every text
-    has the same score, below one half.
+    Seven tenths of them, by a hash of the text, are for the models and the others for the
+    curve, so copies of a text are on one side. The curve is fitted on the number of texts at
+    each hundredth of evidence. Rows without an id, text or label are left out. Without texts
+    of both classes every text has the same score, below one half.
     """
-    chosen = _chosen(labels, {1: max_toxic_texts, 0: 3 * max_toxic_texts})
-    known = (docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("bigint").alias("toxic"))
+    if known.limit(MAX_SENT_LABELS + 1).count() <= MAX_SENT_LABELS:
+        known = F.broadcast(known)
+    known = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(known, "doc_id")
     for_models = F.pmod(F.xxhash64("text"), F.lit(10)) < 7
     model = ToxicityModel(_word_weights(known.where(for_models)))
-    rows = known.where(~for_models).select("toxic", _per_text(model, "evidence")("text").alias("evidence")).toPandas()
-    if not model.weights or rows["toxic"].nunique() < 2:
+    if not model.weights:
+        return model
+    levels = (known.where(~for_models).groupBy(F.round(_per_text(model, "evidence")("text"), 2).alias("evidence"))
+              .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts")).toPandas().sort_values("evidence"))
+    if not 0 < levels["toxic"].sum() < levels["texts"].sum():
         return model
-    rows = rows.sort_values(["evidence", "toxic"])
-    return ToxicityModel(model.weights, *_fit_curve(rows["evidence"].to_numpy(), rows["toxic"].to_numpy()))
+    return ToxicityModel(model.weights, *_fit_curve(*(levels[c].to_numpy(float) for c in ("evidence", "toxic", "texts"))))
 
 
 def _per_text(model: ToxicityModel, method: str):
@@ -143,7 +141,6 @@ def toxicity_score(model: ToxicityModel, text: str | Column = "text") -> Column:
 
     Reads the whole text and nothing else, so equal texts have equal scores. A NULL
     or empty text, or one without letters, has the score of a text without evidence.
-    The model that goes to the executors holds only words that are evidence, out of a
-    training sample of bounded size.
+    The model that goes to the executors holds only words that are evidence.
     """
     return _per_text(model, "score")(text)

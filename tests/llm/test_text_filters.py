@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import Counter
 
@@ -76,3 +77,19 @@ def test_ordinary_words_speak_against_toxicity(spark):
     model = toxicity.train_toxicity(table, table)
     assert model.weights["nitwit"] > 0 > model.weights["gladly"]
     assert model.score("ak gladly") < model.score("ak bl") < model.score("ak nitwit")
+
+
+def _many_insulting_texts(spark):
+    """Made-up texts with labels, 6,400 of them insulting. The 400 whose ids have the greatest
+    hashes use an insult of their own."""
+    ids = [r.id for r in spark.range(6400).orderBy(F.xxhash64("id")).collect()]
+    words = ["".join(pair) for pair in itertools.product("bdfgk", "aeiou")]
+    insulting = [(doc_id, f"{words[n % 25]} {'grunk' if n < 6000 else 'zorb'} {words[n // 25 % 25]}", 1)
+                 for n, doc_id in enumerate(ids)]
+    ordinary = [(10_000 + n, f"{words[n % 25]} {words[n // 25 % 25]} and {words[n % 7]}", 0) for n in range(600)]
+    return spark.createDataFrame(insulting + ordinary, "doc_id long, text string, toxic int")
+
+
+def test_toxicity_learns_from_every_label(spark):
+    table = _many_insulting_texts(spark)
+    assert {"grunk", "zorb"} <= set(toxicity.train_toxicity(table, table).weights)
