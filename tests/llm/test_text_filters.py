@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stockpulse.llm import quality, toxicity
 
 
@@ -93,3 +94,10 @@ def _many_insulting_texts(spark):
 def test_toxicity_learns_from_every_label(spark):
     table = _many_insulting_texts(spark)
     assert {"grunk", "zorb"} <= set(toxicity.train_toxicity(table, table).weights)
+
+
+def test_corpus_filter_learns_from_every_label(spark, tmp_path):
+    table = _many_insulting_texts(spark)
+    table.select("doc_id", "toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.drop_toxic(spark, table, str(tmp_path))
+    assert kept.where("text like '%zorb%'").count() == 0 and kept.where("toxic = 0").count() == 600
