@@ -32,6 +32,23 @@ def test_recommendations_are_new_to_the_store_and_sold_by_many(spark, sf_small,
     assert 0 < spark.read.json(f"{scratch}/held_out_error").first()["rmse"] < 1
 
 
+def test_blocks_give_the_best_of_all_pairs(spark, monkeypatch):
+    for name, size in (("_STORES", 3), ("_PRODUCTS", 7), ("_SCORES", 14)):
+        monkeypatch.setattr(R, name, size)
+    rows = [(f"S{s}", f"P{p}", float(1 + s * p % 5)) for s in range(8) for p in range(30) if (s * 7 + p * p) % 4 == 0]
+    pairs = spark.createDataFrame(rows, "store_key string, product_key string, units double")
+    model = R.fit_recommender(pairs, traits=4)
+    everything = pairs.select("store_key").distinct().crossJoin(pairs.select("product_key").distinct())
+    scored = model.transform(everything.join(pairs, R.PAIR, "left_anti")).collect()
+    wanted = defaultdict(list)
+    for r in scored:
+        wanted[r.store_key].append((-r.prediction, r.product_key))
+    found = R.recommend(model, pairs, 5)
+    assert sorted(map(tuple, found.collect())) == sorted(
+        (store, rank, product, -score) for store, best in wanted.items()
+        for rank, (score, product) in enumerate(sorted(best)[:5], 1))
+
+
 def test_registry_keeps_earlier_runs(spark, sf_tiny, scratch):
     first, second = (ml.model_registration(spark, sf_tiny, version=v, out=scratch).collect() for v in ("1", "2"))
     assert {r.model_version for r in first} == {"1"} and {r.model_version for r in second} == {"2"}
