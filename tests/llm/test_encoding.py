@@ -67,6 +67,16 @@ def test_encoding_has_the_best_score():
         assert found == pytest.approx(best[-1])
 
 
+def test_words_encoded_together_are_encoded_as_alone():
+    coder = pieces.PieceCoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    draw = random.Random(5)
+    words = [pieces.SPACE + "".join(draw.choices(["the", "an", "r", "ing", "é", "П", "\n", "\0", "7"], k=draw.randint(0, 9)))
+             for _ in range(3000)]
+    words = [words[place] for place in coder.table.taken(words)]
+    together = [np.frombuffer(ids, np.int32).tolist() for ids in coder.table.best(words)]
+    assert len(words) > 1000 and together == list(map(coder.best, words))
+
+
 def test_words_encode_like_whole_texts():
     encoder = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     parts = [" ", "  ", "\n", "\n", "\t", "\x85", "a", "The", "Don't", "'s", "é", "²", "23", "_", ".", ",,", "|",
