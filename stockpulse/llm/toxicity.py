@@ -16,17 +16,23 @@ models have not seen, turns this into a probability.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockpulse.llm.text import in_portions
 from stockpulse.session import run_dir
 
 #: Most labels that are sent to where the texts are read; with more, the texts are shuffled.
 MAX_SENT_LABELS = 5_000_000
+#: Bytes of text whose words a task holds together.
+PORTION_BYTES = 1 << 20
 #: Taken off every count.
 DISCOUNT = 3.0
 #: Log-likelihood difference, either way, from which a word counts as evidence.
@@ -60,17 +66,30 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(at, -50, 50))))
 
 
+def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words with the word before them, empty for the first of a text, and whether the text is toxic.
+
+    Texts are taken in portions, and each portion names a pair of a class once."""
+    for batch in batches:
+        classes = iter(batch.column("toxic").to_pylist())
+        for portion in in_portions((text.as_py() for text in batch.column("text").cast(pa.binary())), PORTION_BYTES):
+            found = [["", *_words(text.decode())] for text in portion]
+            toxic = np.repeat([next(classes) for _ in found], list(map(len, found)))
+            words = pa.array(chain.from_iterable(found), pa.string()).dictionary_encode()
+            at, names = words.indices.to_numpy().astype(np.int64), words.dictionary
+            # The first name is the empty one, which stands before each text.
+            follows = np.flatnonzero(at)
+            pairs = np.unique((at[follows] * len(names) + at[follows - 1]) * 2 + toxic[follows])
+            word, before = np.divmod(pairs // 2, len(names))
+            yield pa.RecordBatch.from_pydict({
+                "toxic": pairs % 2, "word": names.take(pa.array(word)), "before": names.take(pa.array(before))})
+
+
 def _word_weights(texts: DataFrame) -> dict[str, float]:
     """Log-likelihood differences beyond the margin, less the margin."""
-    def followed(column: pd.Series) -> pd.Series:
-        pairs = column.map(lambda text: {(after, before) for words in [_words(text)]
-                                         for before, after in zip([""] + words, words)})
-        return pairs.map(lambda found: [{"word": a, "before": b} for a, b in found])
-
-    udf = F.pandas_udf(followed, "array<struct<word: string, before: string>>")
     # The words before only need telling apart, and a hash is shorter to move.
-    pairs = (texts.select("toxic", F.explode(udf("text")).alias("pair"))
-             .select("toxic", "pair.word", F.hash("pair.before").alias("before")))
+    pairs = (texts.select("text", "toxic").mapInArrow(_word_pairs, "toxic bigint, word string, before string")
+             .select("toxic", "word", F.hash("before").alias("before")))
     counts = (pairs.distinct().groupBy("word")
               .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")))
     path = f"{run_dir(texts.sparkSession, 'words')}/table"

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import itertools
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -62,6 +64,27 @@ def test_toxicity_learns_insults_and_leaves_clean_texts(spark):
     assert all(0 <= r.s < 0.5 for r in odd.select(toxicity.toxicity_score(model).alias("s")).collect())
 
 
+def test_memory_for_word_pairs_does_not_grow_with_the_batch(monkeypatch):
+    monkeypatch.setattr(toxicity, "PORTION_BYTES", 20_000)
+    texts = [" ".join(a + b for b in "abcdefghij") * 20 for a in "klmnopqrst"]
+    expected = {(n % 2, word, before) for n, text in enumerate(texts)
+                for words in [toxicity._words(text)] for before, word in zip(["", *words], words)}
+
+    def peak(times):
+        batch = pa.RecordBatch.from_pydict({"text": texts * times, "toxic": [0, 1] * 5 * times})
+        found = set()
+        tracemalloc.start()
+        for part in toxicity._word_pairs(iter([batch])):
+            found.update(zip(*part.to_pydict().values()))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found == expected
+        return most
+
+    peak(1)
+    assert peak(100) < 2 * peak(10)
+
+
 def test_toxicity_without_labels_finds_nothing(spark):
     none = spark.createDataFrame([], "doc_id int, text string, toxic int")
     model = toxicity.train_toxicity(none, none)
