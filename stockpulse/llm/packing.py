@@ -16,18 +16,24 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockpulse.llm.text import in_portions
+
 #: Words whose tokens a worker remembers before it forgets those not seen lately.
 MAX_REMEMBERED = 150_000
-#: Bytes of tokens that a task sends on together.
+#: Bytes of text that a task encodes and sends on together.
 PORTION_BYTES = 8 << 20
 
-#: A word of letters, at the start of a line or after a space, with marks after it.
-_PLAIN_WORD = re.compile(
-    r"(\n?)([A-Za-zÀ-ÖØ-öø-ʯΑ-ΡΣ-Ωα-ωА-яЀ-Џѐ-ҁ]+)([.,;:!?%&$#*|()]*)")
+#: Marks that may follow a word.
+_MARKS = ".,;:!?%&$#*|()"
+#: Letters, at the start of a line or after a space.
+_LETTERS = re.compile(r"\n?[A-Za-zÀ-ÖØ-öø-ʯΑ-ΡΣ-Ωα-ωА-яЀ-Џѐ-ҁ]+")
+#: Stands between words; texts that have it themselves are not cut.
+_CUT = "\0"
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _LONG_GAP = re.compile(r"\s\s(?:\s|\Z)")
 
@@ -39,17 +45,17 @@ def _byte_symbols() -> str:
     return "".join(chr(0x100 + hidden.index(byte) if byte in hidden else byte) for byte in range(256))
 
 
-class WordTokens(dict):
-    """Encodes texts word by word and maps each word seen to its tokens.
+class WordTokens:
+    """Encodes texts word by word and remembers the tokens of each word seen.
 
     Byte-level BPE never merges across the space or line end in front of a word, so
-    the tokens of a text are those of its words end to end. A key is a word without
+    the tokens of a text are those of its words end to end. A word is kept without
     the space before it, or with the line end before it. Nor does it merge letters with
-    marks, so a new word of letters goes straight to the tokenizer's merge rules.
+    marks, so new words of letters go straight to the tokenizer's merge rules.
     """
 
     def __init__(self, tokenizer_file: str):
-        super().__init__()
+        self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -66,44 +72,74 @@ class WordTokens(dict):
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return b"".join([self.token_bytes[number] for number in ids])
 
-    def _merged(self, letters: str) -> bytes:
-        symbols, _ = charmap_decode(letters.encode(), "strict", self.symbols)
-        return b"".join([self.token_bytes[token.id] for token in self.merge(symbols)])
-
-    def __missing__(self, word: str) -> bytes:
-        tokens = self.earlier.get(word)
-        if tokens is None:
-            tokens = self._learn(word)
-        self[word] = tokens
-        return tokens
-
-    def _learn(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if plain is None:
-            return self._encode(word if word.startswith("\n") else " " + word)
-        line_end, letters, marks = plain.groups()
-        if line_end:
-            tokens = self.apart(line_end) + self._merged(letters)
-        else:
-            tokens = self[letters] if marks else self._merged(" " + letters)
-        return tokens + self.apart(marks) if marks else tokens
-
-    def encode(self, text: str) -> bytes:
-        """Token ids of a text as little-endian 32-bit integers.
+    def _merged(self, parts: list[str]) -> list[bytes]:
+        """Tokens of runs of letters, each with or without a space before it."""
+        if not parts:
+            return []
+        symbols, _ = charmap_decode("\n".join(parts).encode(), "strict", self.symbols)
+        token_bytes, merge = self.token_bytes, self.merge
+        return [b"".join([token_bytes[token.id] for token in merge(part)]) for part in symbols.split(self.symbols[10])]
+
+    def _learn(self, words: set[str]) -> None:
+        known, apart, letters, marked, after_line = self.known, self.apart, set(), [], []
+        for word in words:
+            run = word.rstrip(_MARKS)
+            if not (run.isascii() and run.isalpha() or _LETTERS.fullmatch(run)):
+                known[word] = self._encode(word if word.startswith("\n") else " " + word)
+            elif run.startswith("\n"):
+                after_line.append(word)
+            else:
+                if run not in known:
+                    letters.add(run)
+                if len(run) < len(word):
+                    marked.append(word)
+        known.update(zip(letters, self._merged([" " + run for run in letters])))
+        for word in marked:
+            run = word.rstrip(_MARKS)
+            known[word] = known[run] + apart(word[len(run):])
+        runs = [word[1:].rstrip(_MARKS) for word in after_line]
+        for word, run, tokens in zip(after_line, runs, self._merged(runs)):
+            known[word] = apart("\n") + tokens + apart(word[1 + len(run):])
+
+    def _remember(self, words: set[str]) -> None:
+        """Make sure that the tokens of all ``words`` are known."""
+        if len(self.known) > MAX_REMEMBERED:
+            self.known, self.earlier = {}, self.known
+        missing = words.difference(self.known)
+        new = missing.difference(self.earlier)
+        again = missing - new
+        self.known.update(zip(again, map(self.earlier.__getitem__, again)))
+        self._learn(new)
+
+    def _cut(self, text: str) -> tuple[str, str | None]:
+        """The text up to the first word after a space, and the words from there on with ``_CUT`` between them.
 
         The tokenizer cuts a text at tokens that it finds by name before it looks for
-        words, so the rare text that has one goes to the tokenizer whole."""
-        if self.named_token.search(text):
-            return self._encode(text)
-        if len(self) > MAX_REMEMBERED:
-            self.earlier = dict(self)
-            self.clear()
+        words, so the rare text that has one stays whole."""
+        if _CUT in text or self.named_token.search(text):
+            return text, None
         # White space of three characters or more can be one token, so it stays whole.
         if _LONG_GAP.search(text):
-            first, *words = _BEFORE_WORD.split(text)
+            text = _BEFORE_WORD.sub(_CUT, text)
         else:
-            first, *words = text.replace("\n", " \n").split(" ")
-        return self._encode(first) + b"".join(map(self.__getitem__, words))
+            text = text.replace(" ", _CUT).replace("\n", _CUT + "\n")
+        first, cut, words = text.partition(_CUT)
+        return first, words if cut else None
+
+    def encode(self, text: str) -> bytes:
+        """Token ids of a text as little-endian 32-bit integers."""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text; a word is looked up once for all of them."""
+        cut = list(map(self._cut, texts))
+        lists = pc.split_pattern(pa.array([words for _, words in cut], pa.string()), _CUT)
+        words = lists.flatten().dictionary_encode()
+        names = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._remember(set(names))
+        tokens = pa.array(map(self.known.__getitem__, names), pa.large_binary()).take(words.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), pa.scalar(b"", pa.large_binary()))
+        return [self._encode(first) + rest.as_py() for (first, _), rest in zip(cut, joined)]
 
 
 @lru_cache(maxsize=1)
@@ -147,18 +183,15 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_token
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(path)
         for batch in batches:
-            rows, size = [], 0
-            for doc_id, text in zip(*batch.columns):
-                tokens = encoder.encode(text.as_py() or "") + end
-                total, start = len(tokens) // 4, 0
-                for length in piece_lengths(total, longest):
-                    rows.append((doc_id.as_py(), start, length, tokens[4 * start:4 * (start + length)], total))
-                    start += length
-                size += len(tokens)
-                if size > PORTION_BYTES:
-                    yield _as_batch(rows, batch.schema.field(0).type)
-                    rows, size = [], 0
-            if rows:
+            ids = iter(batch.column(0).to_pylist())
+            for texts in in_portions((text.as_py() for text in batch.column(1).cast(pa.binary())), PORTION_BYTES):
+                rows = []
+                for tokens in encoder.encode_all([text.decode() for text in texts]):
+                    tokens += end
+                    doc_id, total, start = next(ids), len(tokens) // 4, 0
+                    for length in piece_lengths(total, longest):
+                        rows.append((doc_id, start, length, tokens[4 * start:4 * (start + length)], total))
+                        start += length
                 yield _as_batch(rows, batch.schema.field(0).type)
 
     return docs.select("doc_id", "text").mapInArrow(cut, schema).withColumns({

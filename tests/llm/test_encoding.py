@@ -88,6 +88,18 @@ def test_words_encode_like_whole_texts():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, repr(text)
 
 
+def test_texts_encoded_together_learn_a_word_once(monkeypatch):
+    monkeypatch.setattr(packing, "MAX_REMEMBERED", 5)
+    encoder = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    merged, merge = [], encoder.merge
+    encoder.merge = lambda part: merged.append(part) or merge(part)
+    words = [a + b for a in "bdfgk" for b in ("arn", "olt", "ёж", "ims")]
+    texts = [" ".join(["So", *words[k:], *words[:k]]) + mark for k in range(20) for mark in (".", "", ",   ", "\0 a", "\n")]
+    whole = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in [*texts, ""]]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all([*texts, ""])] == whole
+    assert len(merged) == len(set(merged)) == len(words)
+
+
 def test_nearly_as_few_pieces_as_merging_gives():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model, coder = sentencepiece.SentencePieceProcessor(model_file=path), pieces.PieceCoder(path)
