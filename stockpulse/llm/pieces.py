@@ -25,7 +25,7 @@ from itertools import chain, groupby
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,6 +52,15 @@ def _words(text: str) -> list[str]:
     return [word[1:] for word in _WORD.findall(spaced)] if "  " in spaced else text.split(" ")
 
 
+def _end_to_end(parts: Iterable[bytes | np.ndarray]) -> tuple[np.ndarray, pa.Buffer]:
+    """The bytes of all parts behind each other, and where each part begins and the last one ends."""
+    data, ends = bytearray(), [0]
+    for part in parts:
+        data.extend(memoryview(part))
+        ends.append(len(data))
+    return np.array(ends), pa.py_buffer(data)
+
+
 class WordTable:
     """The automaton as arrays, for many words at once.
 
@@ -163,6 +172,7 @@ class PieceCoder:
         self.words = _words if by_word else lambda text: [text]
         self.table = WordTable(dict(self.automaton.items()), self.unknown, self.byte_ids)
         self.known: dict[str, bytes] = {}
+        self.latest: tuple[pa.Array, pa.Array] | None = None
 
     @staticmethod
     def _weights(model) -> Callable[[float], float]:
@@ -235,9 +245,29 @@ class PieceCoder:
     def encode(self, text: str) -> np.ndarray:
         return next(self.encode_all([text]))
 
+    def encode_column(self, texts: pa.Array) -> pa.Array:
+        """Piece ids of each text of a batch; NULL has none.
+
+        Spark asks twice for the ids of a batch when they are both returned and decoded, so
+        they are kept until they are asked for again or the next batch comes."""
+        latest, self.latest = self.latest, None
+        if latest and latest[0].equals(texts):
+            return latest[1]
+        del latest
+        ends, data = _end_to_end(self.encode_all(text.as_py() or "" for text in texts))
+        ids = pa.Array.from_buffers(pa.int32(), ends[-1] // 4, [None, data])
+        lists = pa.ListArray.from_arrays(pa.array(ends // 4, pa.int32()), ids)
+        self.latest = texts, lists
+        return lists
+
     def decode(self, ids) -> str:
         return b"".join(map(self.bytes_of.__getitem__, np.asarray(ids).tolist()))[1:].decode("utf-8", "replace")
 
+    def decode_column(self, lists: pa.Array) -> pa.Array:
+        """Text of each list of ids of a batch; NULL gives an empty text."""
+        ends, data = _end_to_end(self.decode(ids.values).encode() if ids.is_valid else b"" for ids in lists)
+        return pa.StringArray.from_buffers(len(lists), pa.py_buffer(ends.astype(np.int32)), data)
+
 
 @lru_cache(maxsize=1)
 def _coder(model_file: str) -> PieceCoder:
@@ -256,10 +286,9 @@ def encode_pieces(text: str | Column, model_file: str | None = None) -> Column:
     piece for every byte."""
     path = _model_file(model_file)
 
-    def encode(texts: pd.Series) -> pd.Series:
-        coder = _coder(path)
-        return pd.Series(list(coder.encode_all(text or "" for text in texts)), dtype=object)
-    return F.pandas_udf(encode, "array<int>")(text)
+    def encode(texts: pa.Array) -> pa.Array:
+        return _coder(path).encode_column(texts)
+    return F.arrow_udf(encode, "array<int>")(text)
 
 
 def decode_pieces(ids: str | Column, model_file: str | None = None) -> Column:
@@ -267,7 +296,6 @@ def decode_pieces(ids: str | Column, model_file: str | None = None) -> Column:
     which stands for a space in pieces comes back as a space. NULL gives an empty text."""
     path = _model_file(model_file)
 
-    def decode(arrays: pd.Series) -> pd.Series:
-        coder = _coder(path)
-        return pd.Series([coder.decode(ids) if ids is not None else "" for ids in arrays], dtype=object)
-    return F.pandas_udf(decode, "string")(ids)
+    def decode(lists: pa.Array) -> pa.Array:
+        return _coder(path).decode_column(lists)
+    return F.arrow_udf(decode, "string")(ids)

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -77,6 +78,22 @@ def test_words_encoded_together_are_encoded_as_alone():
     assert len(words) > 1000 and together == list(map(coder.best, words))
 
 
+def test_a_batch_is_encoded_once_for_its_ids_and_its_decoding(monkeypatch):
+    coder = pieces.PieceCoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded, encode_all = [], coder.encode_all
+    monkeypatch.setattr(coder, "encode_all", lambda texts: encode_all(encoded.append(text) or text for text in texts))
+    batch = pa.array(["before", *ODD, "after"])
+    for texts in (batch[1:-1], batch[2:], batch[:0]):
+        ids, again = coder.encode_column(texts), coder.encode_column(texts)
+        expected = [text or "" for text in texts.to_pylist()]
+        assert ids.to_pylist() == again.to_pylist() == [coder.best(pieces.SPACE + text.replace(" ", pieces.SPACE))
+                                                        if text else [] for text in expected]
+        assert coder.decode_column(again).to_pylist() == expected == encoded
+        assert coder.decode_column(ids[1:]).to_pylist() == expected[1:] and coder.latest is None
+        encoded.clear()
+    assert coder.decode_column(pa.array([None, []], pa.list_(pa.int32()))).to_pylist() == ["", ""]
+
+
 def test_words_encode_like_whole_texts():
     encoder = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     parts = [" ", "  ", "\n", "\n", "\t", "\x85", "a", "The", "Don't", "'s", "é", "²", "23", "_", ".", ",,", "|",
