sale_context_stream: read stored events a few times per batch

Symptom: A micro-batch scanned the stored events about 14 times to look up the stock level and price of each sale.
Evidence: Each lookup computed its left side twice, and so did the one built on it; new sales were found by joining the batch with its own stored copy. On 1,015,113 messages (0.07 GB) the job read 10,225,142 rows and shuffled 414 MB in a plan with 45 exchanges.
Fix: A lookup takes the values carried between time buckets from the events alone, so sales are computed once. New sales come straight from the batch, and only events of earlier batches are searched for sales to correct; the first batch has none.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1337 -> 1125 s, shuffle 4.24 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.10 GB, longest task 47 -> 54 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 5046 -> 4763 s, shuffle 25.21 -> 14.33 GB, spill 0.00 -> 0.00 GB, read 29.53 -> 18.52 GB, longest task 63 -> 78 s, peak JVM execution memory of a task 574 -> 470 MB; with hot keys, at 1 GB of input CPU 1414 -> 1151 s, shuffle 4.24 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.10 GB, longest task 52 -> 52 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -35,33 +35,32 @@ def context_events(messages: DataFrame) -> DataFrame:
     return sales.unionByName(stock).unionByName(prices)
 
 
-def touched_sales(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """The sales in ``history`` that are in ``changes`` or that happened at or after one of its
+def touched_sales(earlier: DataFrame, changes: DataFrame) -> DataFrame:
+    """The sales in ``changes``, and those in ``earlier`` that happened at or after one of its
     movements (of their store and product) or price changes (of their product)."""
-    first = (changes.where("product_id is not null").groupBy("product_id", "kind", "store_id")
-             .agg(F.min("event_time").alias("since")))
-    stock = first.where("kind = 'STOCK'").select("product_id", "store_id", F.col("since").alias("stock_since"))
-    price = first.where("kind = 'PRICE'").groupBy("product_id").agg(F.min("since").alias("price_since"))
-    new = changes.where("kind = 'SALE'").select("partition", "offset", F.lit(True).alias("new"))
-    sales = (history.where("kind = 'SALE'").join(stock, ["product_id", "store_id"], "left")
-             .join(price, "product_id", "left").join(new, ["partition", "offset"], "left"))
-    touched = F.col("new") | (F.col("event_time") >= F.least("stock_since", "price_since"))
-    return sales.where(touched).select(*EVENT_COLUMNS)
+    def since(kind: str, keys: list[str]) -> DataFrame:
+        return changes.where(F.col("kind") == kind).groupBy(*keys).agg(F.min("event_time").alias(f"{kind}_since"))
+
+    store_keys = ["product_id", "store_id"]
+    late = (earlier.where("kind = 'SALE'").join(since("STOCK", store_keys), store_keys, "left")
+            .join(since("PRICE", ["product_id"]), "product_id", "left")
+            .where(F.col("event_time") >= F.least("STOCK_since", "PRICE_since")))
+    return changes.where("kind = 'SALE'").select(*EVENT_COLUMNS).unionByName(late.select(*EVENT_COLUMNS))
 
 
 def sales_in_context(sales: DataFrame, events: DataFrame) -> DataFrame:
     """``sales`` with the latest stock level of their store and product and the latest announced
     price of their product, up to the moment of the sale; NULL where there is none.
 
-    Of several at one time the one with the greatest id, then partition and offset counts."""
-    def latest(value: str):
-        return F.struct("event_time", "event_id", "partition", "offset", value)
+    Of several at one time the one with the greatest id, then partition and offset counts.
+    ``events`` holds the sales too."""
+    def latest(kind: str, value: str):
+        return F.when(F.col("kind") == kind, F.struct("event_time", "event_id", "partition", "offset", value))
 
-    stock, prices = events.where("kind = 'STOCK'"), events.where("kind = 'PRICE'")
-    rows = sequence.up_to(sales, stock, ["product_id", "store_id"], "event_time", "event_time", latest("quantity"),
-                          "stock", bucket_seconds=_BUCKET)
-    rows = sequence.up_to(rows, prices, ["product_id"], "event_time", "event_time", latest("unit_price"), "price",
-                          bucket_seconds=_BUCKET)
+    rows = sequence.up_to(sales, events, ["product_id", "store_id"], "event_time", "event_time",
+                          latest("STOCK", "quantity"), "stock", bucket_seconds=_BUCKET, holds_left=True)
+    rows = sequence.up_to(rows, events, ["product_id"], "event_time", "event_time",
+                          latest("PRICE", "unit_price"), "price", bucket_seconds=_BUCKET, holds_left=True)
     return rows.select(
         "partition", "offset", F.col("event_id").alias("sale_id"), "store_id", "product_id", "quantity", "unit_price",
         F.col("event_time").alias("sale_timestamp"), F.col("stock.quantity").alias("stock_level"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockpulse.functions.common import as_timestamp
 from stockpulse.operators import context as C
@@ -82,19 +83,22 @@ def sale_context_stream(spark: SparkSession, source: str, root: str) -> DataFram
     Messages of all three topics are first stored, each once. A batch then works out its own
     sales and, again, those stored sales that its movements and price changes come before;
     of the rows written for a sale the newest counts. So any order of arrival gives what one
-    join over all messages would. A batch reads the stored events of its products."""
+    join over all messages would. A batch also reads the earlier events of its products; the
+    first batch has none."""
     run = PipelineRun(spark, root, "sale_context_stream")
     events = C.context_events(envelope_stream(spark, source))
     run.append_messages(events, "events")
     target = run.path("tables", "sale_context")
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        stored = run.read("events")
-        products = batch.select("product_id").distinct()
-        history = stored.join(products, "product_id", "left_semi")
-        sales = C.touched_sales(history, batch).unionByName(
-            batch.where((F.col("kind") == "SALE") & F.col("product_id").isNull()).select(*C.EVENT_COLUMNS))
-        append_revisions(C.sales_in_context(sales, history), batch_id, target)
-
-    run.run("context", run.read_stream("events", events.schema).writeStream.outputMode("append").foreachBatch(correct))
+        stored = run.read("events").select(*batch.columns)
+        # Events are stored in whole folders, numbered in order, and a batch has all new ones.
+        earlier = (stored.where(F.col("batch_id") < batch.agg(F.min("batch_id")).first()[0]) if batch_id
+                   else stored.limit(0))
+        earlier = earlier.join(batch.select("product_id").distinct(), "product_id", "left_semi")
+        sales = C.touched_sales(earlier, batch)
+        append_revisions(C.sales_in_context(sales, batch.unionByName(earlier)), batch_id, target)
+
+    stored_schema = T.StructType([*events.schema.fields, T.StructField("batch_id", T.LongType())])
+    run.run("context", run.read_stream("events", stored_schema).writeStream.outputMode("append").foreachBatch(correct))
     return latest_revisions(spark, target, ["partition", "offset"]).select(*C.CONTEXT_COLUMNS)

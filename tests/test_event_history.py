@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from stockpulse.operators import context as C
 from stockpulse.operators import parsing as P
 from stockpulse.operators import quality as Q
 from stockpulse.sources.batch_store import BatchStore
@@ -67,6 +68,26 @@ def test_sales_in_context_equal_a_plain_loop(spark, arrivals, tmp_path):
                       for r in found.collect()) == expected
 
 
+def test_context_of_odd_sales_reads_events_few_times(spark, tmp_path):
+    """Sales without a store or product, a repeated sale id, events at one time, and a product that
+    nothing else is known of. Each lookup reads the events twice, and the sales are read once."""
+    rows = [(0, "SALE", "a", "S1", "P1", 10, 1), (1, "SALE", "a", "S1", "P1", 90_000, 2),
+            (2, "SALE", "b", None, "P1", 90_000, 3), (3, "SALE", None, "S1", None, 90_000, 4),
+            (4, "SALE", "c", "S1", "P2", 90_000, 5), (5, "STOCK", "m", "S1", "P1", 20, 7),
+            (6, "STOCK", "n", "S1", "P1", 20, 8), (7, "STOCK", "o", None, "P1", 20, 9),
+            (8, "PRICE", None, None, "P1", 10, None), (9, "PRICE", "p", None, "P1", 90_001, None)]
+    events = spark.createDataFrame(rows, "offset bigint, kind string, event_id string, store_id string, "
+                                         "product_id string, second bigint, quantity int")
+    events.select(F.lit(0).alias("partition"), "*", F.timestamp_seconds("second").alias("event_time"),
+                  F.when(F.col("kind") == "PRICE", F.col("offset").cast("double")).alias("unit_price")
+                  ).write.parquet(str(tmp_path / "events"))
+    events = spark.read.parquet(str(tmp_path / "events"))
+    found = C.sales_in_context(events.where("kind = 'SALE'").select(*C.EVENT_COLUMNS), events)
+    assert sorted((r.offset, r.stock_level, r.announced_price) for r in found.collect()) == [
+        (0, None, 8.0), (1, 8, 8.0), (2, None, 8.0), (3, None, None), (4, None, None)]
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 5
+
+
 def test_raw_events_are_stored_once_by_date(spark, arrivals, tmp_path):
     folder, messages = arrivals
     watched, root = tmp_path / "in", str(tmp_path / "run")

@@ -62,6 +62,17 @@ def test_framed_equals_plain_window(spark, bucket, preceding):
             assert (a[c] is None and b[c] is None) or abs(a[c] - b[c]) < 1e-6
 
 
+@pytest.mark.parametrize("bucket", [60, 3600])
+def test_up_to_is_the_same_when_right_holds_left(spark, bucket):
+    df = spark.createDataFrame(_rows(bucket), SCHEMA).withColumn("counted", F.col("offset") % 3 == 0)
+    left, keys = df.where("not counted"), ["store_id", "product_id"]
+    for summary in (F.max, F.sum):
+        plain = sequence.up_to(left, df.where("counted"), keys, "ts", "ts", F.col("change"), "found", summary, bucket)
+        whole = sequence.up_to(left, df, keys, "ts", "ts", F.when(F.col("counted"), F.col("change")), "found",
+                               summary, bucket, holds_left=True)
+        assert sorted(map(str, whole.collect())) == sorted(map(str, plain.collect()))
+
+
 def _ledger_loop(rows):
     """Brute force: apply level = max(0, level + change) in order per key."""
     out = {}
