@@ -51,6 +51,8 @@ def test_framed_equals_plain_window(spark, bucket, preceding):
                 "prev": F.lag("amount", 1).over(w), "n": F.count(F.lit(1)).over(frame)}
 
     got = sequence.framed(df, keys, order, "ts", preceding, compute, bucket)
+    # The rows are computed once, not again for the frames that cross a bucket edge.
+    assert got._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
     plain = df.withColumns(compute(Window.partitionBy(*keys).orderBy(*order)))
     cols = ["offset", "avg_a", "sd", "prev", "n"]
     g = sorted(got.select(cols).collect())
