sale_context_stream: skip old sales that a batch cannot change

Symptom: Reading the events once per lookup also brought every earlier sale of a batch's products into the lookups.
Evidence: Spark's event log of two arrivals, 876,551 messages and then 40,284 more: the second batch shuffled 42.6 MB and took 21.0 CPU seconds; with the code from before both changes 30.5 MB and 18.7 s.
Fix: Earlier sales from before the first movement or price change of their product in the batch are left out when the stored events are read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1337 -> 1125 s, shuffle 4.24 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.10 GB, longest task 47 -> 54 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 5046 -> 4763 s, shuffle 25.21 -> 14.33 GB, spill 0.00 -> 0.00 GB, read 29.53 -> 18.52 GB, longest task 63 -> 78 s, peak JVM execution memory of a task 574 -> 470 MB; with hot keys, at 1 GB of input CPU 1414 -> 1151 s, shuffle 4.24 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.10 GB, longest task 52 -> 52 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -35,6 +35,14 @@ def context_events(messages: DataFrame) -> DataFrame:
     return sales.unionByName(stock).unionByName(prices)
 
 
+def related_events(earlier: DataFrame, changes: DataFrame) -> DataFrame:
+    """The events in ``earlier`` of the products in ``changes``. Sales from before the first movement
+    or price change that ``changes`` has of their product are left out, as they stay as they are."""
+    since = F.min(F.when(F.col("kind") != "SALE", F.col("event_time"))).alias("since")
+    return (earlier.join(changes.groupBy("product_id").agg(since), "product_id")
+            .where((F.col("kind") != "SALE") | (F.col("event_time") >= F.col("since"))).select(*earlier.columns))
+
+
 def touched_sales(earlier: DataFrame, changes: DataFrame) -> DataFrame:
     """The sales in ``changes``, and those in ``earlier`` that happened at or after one of its
     movements (of their store and product) or price changes (of their product)."""

@@ -95,7 +95,7 @@ def sale_context_stream(spark: SparkSession, source: str, root: str) -> DataFram
         # Events are stored in whole folders, numbered in order, and a batch has all new ones.
         earlier = (stored.where(F.col("batch_id") < batch.agg(F.min("batch_id")).first()[0]) if batch_id
                    else stored.limit(0))
-        earlier = earlier.join(batch.select("product_id").distinct(), "product_id", "left_semi")
+        earlier = C.related_events(earlier, batch)
         sales = C.touched_sales(earlier, batch)
         append_revisions(C.sales_in_context(sales, batch.unionByName(earlier)), batch_id, target)
 

@@ -88,6 +88,16 @@ def test_context_of_odd_sales_reads_events_few_times(spark, tmp_path):
     assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 5
 
 
+def test_only_sales_that_a_batch_can_change_are_read_again(spark):
+    schema = "id int, kind string, product_id string, event_time int"
+    changes = spark.createDataFrame([(0, "STOCK", "P1", 50), (0, "PRICE", "P1", 60), (0, "SALE", "P1", 10),
+                                     (0, "SALE", "P2", 10), (0, "STOCK", None, 10)], schema)
+    earlier = spark.createDataFrame([(1, "SALE", "P1", 49), (2, "SALE", "P1", 50), (3, "STOCK", "P1", 1),
+                                     (4, "SALE", "P2", 90), (5, "PRICE", "P2", 1), (6, "SALE", None, 90),
+                                     (7, "PRICE", "P3", 90)], schema)
+    assert sorted(r.id for r in C.related_events(earlier, changes).collect()) == [2, 3, 5]
+
+
 def test_raw_events_are_stored_once_by_date(spark, arrivals, tmp_path):
     folder, messages = arrivals
     watched, root = tmp_path / "in", str(tmp_path / "run")
